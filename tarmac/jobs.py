@@ -11,17 +11,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac import workspace
+from tarmac import schemas, workspace
 from tarmac.functions import first_token as first_word_of, string_prefix as prefix_of
-from tarmac.plans import cleaning, dashboards, facts, quality
+from tarmac.plans import cleaning, dashboards, facts, quality, refresh
+from tarmac.plans.refresh import RawInputs
+from tarmac.sources.csv import csv_scan_declared, csv_write
 from tarmac.sources.parquet import parquet_scan, parquet_write, read_table
 from tarmac.sources.tables import ensure_database, quote_ident, table_overwrite
 
 
+def _database(spark: SparkSession) -> str:
+    """The catalog database of published tables, created in the shared work folder if missing."""
+    ensure_database(spark, workspace.DEFAULT_DATABASE, f"{workspace.work_root(spark)}/{workspace.DEFAULT_DATABASE}.db")
+    return workspace.DEFAULT_DATABASE
+
+
 def _publish(spark: SparkSession, df: DataFrame, job: str, table: str) -> DataFrame:
     """Replace table ``airline.<table>`` with ``df`` and return the published rows."""
     root = workspace.job_dir(spark, job)
-    ensure_database(spark, workspace.DEFAULT_DATABASE, f"{workspace.work_root(spark)}/{workspace.DEFAULT_DATABASE}.db")
+    _database(spark)
     name = f"{quote_ident(workspace.DEFAULT_DATABASE)}.{quote_ident(table)}"
     table_overwrite(df, name, f"{root}/{table}")
     return spark.read.table(name)
@@ -244,3 +252,35 @@ def first_token(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_customer").select(
         "customer_id", "first_name", first_word_of("first_name").alias("first_word")
     )
+
+
+# --- sources, sinks and full refreshes ------------------------------------------------------
+
+def csv_write_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write raw flights as headered text, replacing the folder, and read them back checked.
+
+    The read checks every file's header against the raw flight columns and fails on a row
+    that does not fit their types.
+    """
+    path = f"{workspace.job_dir(spark, 'csv_write_round_trip')}/flights_csv"
+    csv_write(read_table(spark, data_dir, "raw_flight"), path)
+    return csv_scan_declared(spark, path, schemas.RAW_FLIGHT, multi_line=True)
+
+
+def refresh_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full refresh through six staged datasets; returns the mart read from the four tables."""
+    root = workspace.job_dir(spark, "refresh_staged")
+    return refresh.refresh_staged(RawInputs.from_parquet(spark, data_dir), f"{root}/stage", _database(spark), f"{root}/tables")
+
+
+def refresh_direct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full refresh without staging; returns the mart read from the four tables."""
+    root = workspace.job_dir(spark, "refresh_direct")
+    return refresh.refresh_direct(RawInputs.from_parquet(spark, data_dir), _database(spark), f"{root}/tables")
+
+
+def publish_staged_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the datasets from the raw tables, then replace the four tables; rows per table."""
+    root = workspace.job_dir(spark, "publish_staged_tables")
+    refresh.stage_datasets(RawInputs.from_parquet(spark, data_dir), f"{root}/stage")
+    return refresh.publish_staged_tables(spark, f"{root}/stage", _database(spark), f"{root}/tables")
