@@ -284,3 +284,9 @@ def publish_staged_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     root = workspace.job_dir(spark, "publish_staged_tables")
     refresh.stage_datasets(RawInputs.from_parquet(spark, data_dir), f"{root}/stage")
     return refresh.publish_staged_tables(spark, f"{root}/stage", _database(spark), f"{root}/tables")
+
+
+def countries_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country table from the stored code pages, published as table ``country``."""
+    pages = read_table(spark, data_dir, "country_html")
+    return _publish(spark, cleaning.countries_from_pages(pages), "countries_from_pages", "country")

@@ -11,6 +11,7 @@ from tarmac import schemas
 from tarmac.functions import iso2_code, parse_timestamp, sentinel_to_null, to_nullable_long
 from tarmac.operators.filters import columns_differ, in_category_band
 from tarmac.operators.projections import drop_columns, normalize_column_names
+from tarmac.sources.html_tables import html_table_extract
 
 GEO_ID_COLUMNS = ("city_name_geo_name_id", "country_name_geo_name_id")
 
@@ -80,3 +81,24 @@ def clean_countries(raw: DataFrame) -> DataFrame:
     """
     df = normalize_column_names(raw).withColumnsRenamed({"iso_codes": "iso_code_2_digits"})
     return df.select("country", iso2_code("iso_code_2_digits").alias("iso_code_2_digits"))
+
+
+def latest_fetch_per_url(pages: DataFrame) -> DataFrame:
+    """Keep each url's latest fetch: larger ``fetched_at``, then larger ``page_id``.
+
+    Only the small key columns are aggregated; the pages themselves meet the winners in a
+    semi-join, so page bodies are not shuffled for the aggregation.
+    """
+    latest = pages.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("_latest"))
+    winners = latest.select(F.col("_latest.page_id").alias("page_id"))
+    return pages.join(winners, "page_id", "left_semi")
+
+
+def countries_from_pages(pages: DataFrame) -> DataFrame:
+    """The country table built from stored code pages instead of the landed list.
+
+    The first table of each url's latest fetch is read; its ``COUNTRY`` and ``ISO CODES``
+    cells go through :func:`clean_countries`. Equal rows on different pages stay separate.
+    """
+    rows = html_table_extract(latest_fetch_per_url(pages), ["COUNTRY", "ISO CODES"], keep=["page_id"])
+    return clean_countries(rows.select("COUNTRY", "ISO CODES"))
