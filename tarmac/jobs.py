@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac import schemas, workspace
 from tarmac.functions import first_token as first_word_of, string_prefix as prefix_of
-from tarmac.plans import cleaning, dashboards, facts, quality, refresh
+from tarmac.plans import cleaning, dashboards, facts, generate, quality, refresh
 from tarmac.plans.refresh import RawInputs
 from tarmac.sources.csv import csv_scan_declared, csv_write
 from tarmac.sources.parquet import parquet_scan, parquet_write, read_table
@@ -290,3 +290,48 @@ def countries_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country table from the stored code pages, published as table ``country``."""
     pages = read_table(spark, data_dir, "country_html")
     return _publish(spark, cleaning.countries_from_pages(pages), "countries_from_pages", "country")
+
+
+# --- synthetic data at the size of the landed tables ----------------------------------------
+
+def _generated(spark: SparkSession, df: DataFrame, job: str, file: str, schema) -> DataFrame:
+    path = f"{workspace.job_dir(spark, job)}/{file}"
+    csv_write(df, path)
+    return csv_scan_declared(spark, path, schema, multi_line=True)
+
+
+def generate_flights(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """As many synthetic flights as the landed flight table has rows, written as a headered file."""
+    n = read_table(spark, data_dir, "raw_flight").count()
+    flights_df = generate.generate_flights(spark, read_table(spark, data_dir, "raw_airport"), seed, n)
+    return _generated(spark, flights_df, "generate_flights", "flight.csv", schemas.FLIGHT)
+
+
+def generate_customers(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """As many synthetic customers as the landed customer table has rows, written as a headered file."""
+    n = read_table(spark, data_dir, "raw_customer").count()
+    customers_df = generate.generate_customers(spark, read_table(spark, data_dir, "raw_country"), seed, n)
+    return _generated(spark, customers_df, "generate_customers", "customer.csv", schemas.CUSTOMER)
+
+
+def generate_dataset(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """The five raw input files at the size of the landed tables; one row per file with its rows.
+
+    Bookings refer to the first 5% of flight ids and 10% of customer ids, the proportions of
+    the generator's default sizes.
+    """
+    n_flights = read_table(spark, data_dir, "raw_flight").count()
+    n_customers = read_table(spark, data_dir, "raw_customer").count()
+    n_bookings = read_table(spark, data_dir, "raw_booking").count()
+    return generate.generate_dataset(
+        spark,
+        read_table(spark, data_dir, "raw_airport"),
+        read_table(spark, data_dir, "raw_country"),
+        f"{workspace.job_dir(spark, 'generate_dataset')}/raw",
+        seed,
+        n_flights,
+        n_customers,
+        n_bookings,
+        booking_flight_ids=max(1, round(n_flights * 0.05)),
+        booking_customer_ids=max(1, round(n_customers * 0.10)),
+    )
