@@ -17,7 +17,8 @@ from tarmac.plans import cleaning, dashboards, facts, generate, quality, refresh
 from tarmac.plans.refresh import RawInputs
 from tarmac.sources.csv import csv_scan_declared, csv_write
 from tarmac.sources.parquet import parquet_scan, parquet_write, read_table
-from tarmac.sources.tables import ensure_database, quote_ident, table_overwrite
+from tarmac.sources.tables import ensure_database, quote_ident, register_table, table_overwrite
+from tarmac.streaming import jobs as streams
 
 
 def _database(spark: SparkSession) -> str:
@@ -335,3 +336,64 @@ def generate_dataset(spark: SparkSession, data_dir: str, seed: int = 0) -> DataF
         booking_flight_ids=max(1, round(n_flights * 0.05)),
         booking_customer_ids=max(1, round(n_customers * 0.10)),
     )
+
+
+# --- streams over the landed raw files ------------------------------------------------------
+
+def _landed(data_dir: str, table: str) -> str:
+    """Glob naming the landed Parquet file(s) of a raw table, as a stream source."""
+    return f"{data_dir.rstrip('/')}/{table}[.]parquet"
+
+
+def _stream_table(spark: SparkSession, state: str, table: str, path: str) -> DataFrame:
+    """Name a stream's output dataset in the stream's own database."""
+    database = f"{workspace.DEFAULT_DATABASE}_stream_{state.rsplit('/', 1)[-1]}"
+    ensure_database(spark, database, f"{state}/{database}.db")
+    return register_table(spark, f"{quote_ident(database)}.{quote_ident(table)}", path)
+
+
+def _static_flights(spark: SparkSession, data_dir: str, state: str) -> DataFrame:
+    """Clean flights staged once as the static side of the booking streams."""
+    path = f"{state}/clean_flights"
+    parquet_write(flights(spark, data_dir), path)
+    return parquet_scan(spark, path)
+
+
+def flight_clean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream raw flights into the clean flight dataset; resumes from its checkpoint."""
+    source = _landed(data_dir, "raw_flight")
+    state = workspace.state_dir(spark, "flight_clean_stream", source)
+    streams.flight_clean_stream(spark, source, f"{state}/flights", f"{state}/checkpoint")
+    return _stream_table(spark, state, "clean_flights", f"{state}/flights")
+
+
+def booking_fact_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream bookings onto clean flights and append the fact rows to ``booking_with_flight``."""
+    source = _landed(data_dir, "raw_booking")
+    state = workspace.state_dir(spark, "booking_fact_stream", source)
+    streams.booking_fact_stream(
+        spark, source, _static_flights(spark, data_dir, state), f"{state}/fact", f"{state}/checkpoint"
+    )
+    return _stream_table(spark, state, "booking_with_flight", f"{state}/fact")
+
+
+def _mart_stream(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
+    source = _landed(data_dir, "raw_booking")
+    state = workspace.state_dir(spark, job, source)
+    streams.booking_mart_stream(
+        spark, source, _static_flights(spark, data_dir, state), airports(spark, data_dir),
+        countries(spark, data_dir), customers(spark, data_dir), f"{state}/mart", f"{state}/checkpoint",
+    )
+    return state, f"{state}/mart"
+
+
+def booking_mart_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream bookings through every lookup and append the rows to the mart table."""
+    state, path = _mart_stream(spark, data_dir, "booking_mart_stream")
+    return _stream_table(spark, state, "booking_mart", path)
+
+
+def revenue_by_route_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running bookings, seats and revenue per airport pair, fed by the mart stream."""
+    state, mart_path = _mart_stream(spark, data_dir, "revenue_by_route_stream")
+    return streams.revenue_by_route_stream(spark, mart_path, f"{state}/routes", f"{state}/routes_checkpoint")

@@ -110,3 +110,13 @@ MART_COLUMNS: list[str] = [
     *FACT_COLUMNS,
     "first_name", "last_name", "email", "phone", "cus_country_code", "country",
 ]
+
+MART = _schema([
+    ("dep_airport_name", T.StringType()), ("dep_city_name", T.StringType()), ("dep_country_code", T.StringType()),
+    ("des_airport_name", T.StringType()), ("des_city_name", T.StringType()), ("des_country_code", T.StringType()),
+    ("dep_country", T.StringType()), ("des_country", T.StringType()),
+    *[(f.name, f.dataType) for f in FLIGHT.fields],
+    *[(f.name, f.dataType) for f in BOOKING.fields if f.name != "flight_id"],
+    ("first_name", T.StringType()), ("last_name", T.StringType()), ("email", T.StringType()),
+    ("phone", T.StringType()), ("cus_country_code", T.StringType()), ("country", T.StringType()),
+])

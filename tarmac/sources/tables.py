@@ -47,3 +47,9 @@ def parquet_load_tables(
         table_overwrite(parquet_scan(spark, path), name, f"{table_dir.rstrip('/')}/{table}")
         loaded.append((table, spark.read.table(name).count()))
     return loaded
+
+
+def register_table(spark: SparkSession, table: str, path: str, fmt: str = "parquet") -> DataFrame:
+    """Name the dataset at ``path`` as ``table`` if no such table exists; returns its rows."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING {fmt} LOCATION '" + path.replace("'", "\\'") + "'")
+    return spark.read.table(table)

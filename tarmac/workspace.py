@@ -7,6 +7,8 @@ as well. Nothing is ever placed in a machine-local temporary folder.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 DEFAULT_DATABASE = "airline"
@@ -27,3 +29,13 @@ def work_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str) -> str:
     """A fixed folder for one job's outputs; every run of the job replaces what it wrote."""
     return f"{work_root(spark)}/{job}"
+
+
+def state_dir(spark: SparkSession, job: str, source: str) -> str:
+    """A job's folder for one input source: its checkpoint and outputs live here.
+
+    A stream's progress belongs to the source it reads, so a rerun on the same source
+    resumes where it stopped, while another source starts from nothing.
+    """
+    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+    return f"{job_dir(spark, job)}/{digest}"
