@@ -27,12 +27,15 @@ def filter_columns_differ(df: DataFrame, left: str, right: str) -> DataFrame:
 def in_category_band(category: str, value: str, bands: Mapping[str, tuple[int, int]]) -> Column:
     """True when ``value`` lies inside the inclusive band of the row's ``category``.
 
-    The category is matched exactly; an unknown or null category, or a null value, is false.
+    The category is matched exactly. An unknown category is false; a null category or
+    value gives null, which a filter treats as false. The plain OR of comparisons is kept
+    so Parquet can skip row groups by their min/max statistics; wrap it in
+    ``coalesce(..., false)`` before negating it.
     """
     tests = [
         (F.col(category) == F.lit(k)) & F.col(value).between(lo, hi) for k, (lo, hi) in bands.items()
     ]
-    return F.coalesce(reduce(lambda a, b: a | b, tests), F.lit(False))
+    return reduce(lambda a, b: a | b, tests)
 
 
 def filter_category_bands(

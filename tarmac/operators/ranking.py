@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.operators.joins import bounded_broadcast
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
@@ -56,7 +55,8 @@ def rank_desc_within(
     cuts = hist.groupBy(*groups).agg(
         F.percentile_approx(value, qs, 10 * buckets).alias("_cuts")
     )
-    hist = join_null_safe(hist, bounded_broadcast(cuts), groups, "left")
+    # One row of cut points per group: adaptive execution broadcasts it once measured.
+    hist = join_null_safe(hist, cuts, groups, "left")
     hist = hist.withColumn(
         "_b", F.size(F.filter("_cuts", lambda x: x < F.col(value)))
     ).drop("_cuts")

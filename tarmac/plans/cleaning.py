@@ -17,12 +17,21 @@ GEO_ID_COLUMNS = ("city_name_geo_name_id", "country_name_geo_name_id")
 
 
 def flight_is_valid(bands: Mapping[str, tuple[int, int]] = schemas.FARE_BANDS):
-    """A route between two different, known airports and a price inside the class's band."""
+    """A route between two different, known airports and a price inside the class's band.
+
+    Null (never true) when class or price is null; use :func:`flight_is_valid_flag` where
+    the predicate is negated or stored.
+    """
     return columns_differ("departure_airport", "destination_airport") & in_category_band(
         "flight_class", "price_baht", bands
     )
 
 
+def flight_is_valid_flag(bands: Mapping[str, tuple[int, int]] = schemas.FARE_BANDS):
+    """:func:`flight_is_valid` as a non-null boolean."""
+    return F.coalesce(flight_is_valid(bands), F.lit(False))
+
+
 def type_flights(raw: DataFrame) -> DataFrame:
     """Raw flights with ``departing_timestamp`` parsed; no row is removed."""
     return raw.withColumn("departing_timestamp", parse_timestamp("departing_timestamp")).select(

@@ -122,33 +122,19 @@ def stage_reconciliation(raw_bookings: DataFrame, fact: DataFrame, mart: DataFra
     )
 
 
-def approx_distinct_customers_by_airport(fact: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Approximate distinct customers per departure airport.
-
-    A HyperLogLog++ sketch per airport (``rsd`` relative standard deviation) is merged
-    across tasks, so only sketches are shuffled. Small counts, where a sketch can be off by
-    one, are made exact: airports whose estimate is below ``exact_below`` get an exact
-    distinct count over their own rows only. Airports with only null customers give 0.
-    The list of small airports is an aggregate; adaptive execution broadcasts it for the
-    semi-join once its measured size is known.
+def approx_distinct_customers_by_airport(fact: DataFrame, lg_nominal_entries: int = 14) -> DataFrame:
+    """Approximate distinct customers per departure airport, from Theta sketches.
+
+    A Theta sketch keeps every customer hash while it has fewer than
+    ``2 ** lg_nominal_entries`` of them, so small counts are exact; beyond that it keeps
+    the smallest hashes and its relative standard error is about
+    ``1 / sqrt(2 ** lg_nominal_entries)`` (0.8% at the default). Partial sketches are merged
+    across tasks, so only sketches are shuffled and a hub airport costs one sketch per task.
+    Airports whose customer ids are all null give 0.
     """
-    rows = fact.select("departure_airport", "customer_id")
-    approx = rows.groupBy("departure_airport").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("approx")
-    )
-    small = approx.where(F.col("approx") < exact_below).select("departure_airport")
-    exact = (
-        rows.where(F.col("customer_id").isNotNull())
-        .join(small, "departure_airport", "left_semi")
-        .groupBy("departure_airport")
-        .agg(F.countDistinct("customer_id").alias("exact"))
-    )
-    return approx.join(exact, "departure_airport", "left").select(
-        "departure_airport",
-        F.when(F.col("approx") < exact_below, F.coalesce("exact", F.lit(0)))
-        .otherwise(F.col("approx"))
-        .cast("bigint")
-        .alias("customers"),
+    sketch = F.theta_sketch_agg("customer_id", lg_nominal_entries)
+    return fact.groupBy("departure_airport").agg(
+        F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias("customers")
     )
 
 

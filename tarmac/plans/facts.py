@@ -33,7 +33,7 @@ def airports_with_country(airports: DataFrame, countries: DataFrame) -> DataFram
     """
     return join_dimension(
         airports.select("airport_code", "airport_name", "city_name", "country_code"),
-        bounded_broadcast(countries),
+        countries,
         "country_code",
         "iso_code_2_digits",
         {"country": "country"},
@@ -41,13 +41,17 @@ def airports_with_country(airports: DataFrame, countries: DataFrame) -> DataFram
 
 
 def customers_with_country(customers: DataFrame, countries: DataFrame) -> DataFrame:
-    """Each customer row paired with every country whose code equals its country_code."""
+    """Each customer row paired with every country whose code equals its country_code.
+
+    ``countries`` should already be marked for broadcast (it is a bounded list), so the
+    customer side is looked up map-side before its shuffle to the fact.
+    """
     return join_dimension(
         customers.select(
             "customer_id", "first_name", "last_name", "email", "phone",
             F.col("country_code").alias("cus_country_code"),
         ),
-        bounded_broadcast(countries),
+        countries,
         "cus_country_code",
         "iso_code_2_digits",
         {"country": "country"},
@@ -65,6 +69,7 @@ def booking_mart(fact: DataFrame, airports: DataFrame, countries: DataFrame, cus
     dimension grows with the data, so that lookup is one shuffle join on ``customer_id``;
     its country is attached on the customer side first, so the fact is shuffled only once.
     """
+    countries = bounded_broadcast(countries.select("country", "iso_code_2_digits"))
     geo = bounded_broadcast(airports_with_country(airports, countries))
     out = join_dimension(
         fact, geo, "departure_airport", "airport_code",

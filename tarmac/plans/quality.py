@@ -11,7 +11,7 @@ from tarmac import schemas
 from tarmac.functions import parse_timestamp
 from tarmac.operators.aggregates import keys_with_versions, repeated_keys_with_values
 from tarmac.operators.joins import bounded_broadcast
-from tarmac.plans.cleaning import flight_is_valid
+from tarmac.plans.cleaning import flight_is_valid_flag
 
 KNOWN_CLASSES = tuple(schemas.FARE_BANDS)
 
@@ -31,7 +31,7 @@ def flight_rejects(raw: DataFrame, bands: Mapping[str, tuple[int, int]] = schema
         .when(price.isNull(), "missing_price")
         .otherwise("price_out_of_band")
     )
-    return raw.where(~flight_is_valid(bands)).select(
+    return raw.where(~flight_is_valid_flag(bands)).select(
         "flight_id", "departure_airport", "destination_airport", "flight_class", "price_baht",
         reason.alias("reason"),
     )
@@ -39,7 +39,7 @@ def flight_rejects(raw: DataFrame, bands: Mapping[str, tuple[int, int]] = schema
 
 def flight_summary(raw_flights: DataFrame, bands: Mapping[str, tuple[int, int]] = schemas.FARE_BANDS) -> DataFrame:
     """Per flight id: whether any raw row is valid, and the latest valid departure time."""
-    valid = flight_is_valid(bands)
+    valid = flight_is_valid_flag(bands)
     return (
         raw_flights.where(F.col("flight_id").isNotNull())
         .select("flight_id", valid.alias("_valid"), parse_timestamp("departing_timestamp").alias("_dep"))
