@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from tarmac.plans.cleaning import countries_from_pages
 from tarmac.sources.html_tables import html_table_extract
@@ -65,4 +64,3 @@ def test_countries_from_latest_fetches(spark):
 def test_no_python_in_plan(spark):
     plan = countries_from_pages(_pages(spark))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert F is not None
