@@ -315,6 +315,21 @@ def generate_customers(spark: SparkSession, data_dir: str, seed: int = 0) -> Dat
     return _generated(spark, customers_df, "generate_customers", "customer.csv", schemas.CUSTOMER)
 
 
+def generate_bookings(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """As many synthetic bookings as the landed booking table has rows, written as a headered file.
+
+    Flight and customer ids are drawn from the first 5% of flight ids and 10% of customer
+    ids, at the landed tables' sizes.
+    """
+    n = read_table(spark, data_dir, "raw_booking").count()
+    n_flights = read_table(spark, data_dir, "raw_flight").count()
+    n_customers = read_table(spark, data_dir, "raw_customer").count()
+    bookings_df = generate.generate_bookings(
+        spark, seed, n, flight_ids=max(1, round(n_flights * 0.05)), customer_ids=max(1, round(n_customers * 0.10))
+    )
+    return _generated(spark, bookings_df, "generate_bookings", "booking.csv", schemas.BOOKING)
+
+
 def generate_dataset(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """The five raw input files at the size of the landed tables; one row per file with its rows.
 
