@@ -65,12 +65,14 @@ def repeated_keys_with_values(
     )
 
 
-def group_share(df: DataFrame, count_col: str, share_col: str) -> DataFrame:
-    """Add ``share_col``: each group's count over the total of all groups.
+def group_share(df: DataFrame, count_col: str, share_col: str, total: Column | None = None) -> DataFrame:
+    """Add ``share_col``: each group's count over ``total`` (by default the sum over groups).
 
-    ``df`` is already aggregated, one row per group, so the total is a small aggregate.
+    Pass ``total`` as a scalar over the ungrouped rows (``rows.agg(count).scalar()``) when the
+    grouped frame is costly, so the grouping is not run a second time for its sum.
     """
-    total = df.agg(F.sum(count_col)).scalar()
+    if total is None:
+        total = df.agg(F.sum(count_col)).scalar()
     return df.withColumn(share_col, F.col(count_col).cast("double") / total)
 
 

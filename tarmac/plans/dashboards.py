@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions import hours_between
+from tarmac.workspace import materialize
 from tarmac.operators.aggregates import booking_metrics, group_share, revenue
 from tarmac.operators.ranking import rank_desc_within, top_k_with_ties
 
@@ -30,7 +31,7 @@ def revenue_by_customer_country(mart: DataFrame) -> DataFrame:
 
 def top_routes_by_revenue(mart: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` airport pairs with the highest revenue; ties at the cut are all kept."""
-    routes = revenue_by_route(mart).select("departure_airport", "destination_airport", "revenue_baht")
+    routes = materialize(revenue_by_route(mart).select("departure_airport", "destination_airport", "revenue_baht"))
     top = top_k_with_ties(routes, "revenue_baht", k)
     return top.select("rank", "departure_airport", "destination_airport", "revenue_baht")
 
@@ -64,12 +65,13 @@ def customer_spend_rank(mart: DataFrame) -> DataFrame:
 
     A home country may hold a third of all customers, so the rank is computed by the
     skew-safe :func:`tarmac.operators.ranking.rank_desc_within` rather than one window per
-    country.
+    country. The per-customer spend feeds several branches of that plan, so it is written
+    once to the shared checkpoint folder first.
     """
-    spend = mart.groupBy("customer_id", "cus_country_code").agg(
+    spend = materialize(mart.groupBy("customer_id", "cus_country_code").agg(
         F.count(F.lit(1)).alias("bookings"),
         F.coalesce(F.sum(revenue()), F.lit(0)).cast("bigint").alias("spend_baht"),
-    )
+    ))
     return rank_desc_within(spend, ["cus_country_code"], "spend_baht", "rank_in_country")
 
 
@@ -79,7 +81,8 @@ def busiest_departure_airports(flights: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("flights"),
         F.countDistinct("destination_airport").alias("destinations"),
     )
-    return group_share(per_airport, "flights", "share")
+    total = flights.agg(F.count(F.lit(1))).scalar()
+    return group_share(per_airport, "flights", "share", total)
 
 
 def seats_sold_per_flight(fact: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_DATABASE = "airline"
 
@@ -39,3 +39,14 @@ def state_dir(spark: SparkSession, job: str, source: str) -> str:
     """
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
     return f"{job_dir(spark, job)}/{digest}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+
+    Used where a derived table feeds several branches of one plan: each branch then reads
+    the copy instead of recomputing the joins behind it, and a lost executor costs a re-read
+    rather than a recomputation of the whole lineage.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
