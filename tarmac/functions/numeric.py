@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,3 +38,13 @@ def to_nullable_long(c: Column | str, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.NullType):
         return F.lit(None).cast("bigint")
     return x.try_cast("bigint")
+
+
+def cast_nullable_int(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Convert the named columns to bigint in place, keeping only exact whole numbers.
+
+    Text such as ``'201.0'`` becomes 201, ``'12.5'`` or letters become null, and doubles
+    convert only when whole. Absent columns are ignored.
+    """
+    present = {f.name: f.dataType for f in df.schema.fields}
+    return df.withColumns({c: to_nullable_long(c, present[c]) for c in columns if c in present})

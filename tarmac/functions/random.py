@@ -87,3 +87,16 @@ def invented_email(seed: int, tag: str, row_id: Column | str) -> Column:
     local = F.lower(invented_word(seed, f"{tag}:local", row_id))
     digits = random_int(seed, f"{tag}:num", row_id, 0, 10_000).cast("string")
     return F.concat(local, digits, F.lit("@"), random_choice(seed, f"{tag}:domain", row_id, EXAMPLE_DOMAINS))
+
+
+def synthetic_identity(seed: int, row_id: Column | str) -> Column:
+    """An invented person: ``struct(first_name, last_name, email)``, each drawn independently.
+
+    Names are single invented words and the address is at a reserved example domain, so
+    no real person is described and the email is unrelated to the names.
+    """
+    return F.struct(
+        invented_word(seed, "first_name", row_id).alias("first_name"),
+        invented_word(seed, "last_name", row_id).alias("last_name"),
+        invented_email(seed, "email", row_id).alias("email"),
+    )

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac import schemas
-from tarmac.functions import iso2_code, parse_timestamp, sentinel_to_null, to_nullable_long
-from tarmac.operators.filters import columns_differ, in_category_band
-from tarmac.operators.projections import drop_columns, normalize_column_names
+from tarmac.functions import cast_nullable_int, iso2_code, parse_timestamp, sentinel_to_null
+from tarmac.operators.filters import columns_differ, drop_null_keys, in_category_band
+from tarmac.operators.projections import (
+    derive_columns, drop_columns, normalize_column_names, rename_columns, select_columns,
+)
 from tarmac.sources.html_tables import html_table_extract
 
 GEO_ID_COLUMNS = ("city_name_geo_name_id", "country_name_geo_name_id")
@@ -69,17 +71,10 @@ def clean_airports(raw: DataFrame) -> DataFrame:
     """
     df = normalize_column_names(raw)
     df = drop_columns(df, ["coordinates", "country_name"])
-    df = df.where(F.col("country_code").isNotNull())
-    types = dict(df.dtypes)
-    exprs = {}
-    for name in GEO_ID_COLUMNS:
-        if name not in types:
-            continue
-        c = F.col(name)
-        if name == "city_name_geo_name_id" and types[name] == "string":
-            c = sentinel_to_null(c, "\\N")
-        exprs[name] = to_nullable_long(c, df.schema[name].dataType)
-    return df.withColumns(exprs)
+    df = drop_null_keys(df, ["country_code"])
+    if dict(df.dtypes).get("city_name_geo_name_id") == "string":
+        df = derive_columns(df, {"city_name_geo_name_id": sentinel_to_null("city_name_geo_name_id", "\\N")})
+    return cast_nullable_int(df, GEO_ID_COLUMNS)
 
 
 def clean_countries(raw: DataFrame) -> DataFrame:
@@ -88,8 +83,9 @@ def clean_countries(raw: DataFrame) -> DataFrame:
     No row is removed. The code is the first two characters of the ISO field when both are
     ASCII letters, digits or underscore, else null. Any row-index column is discarded.
     """
-    df = normalize_column_names(raw).withColumnsRenamed({"iso_codes": "iso_code_2_digits"})
-    return df.select("country", iso2_code("iso_code_2_digits").alias("iso_code_2_digits"))
+    df = rename_columns(normalize_column_names(raw), {"iso_codes": "iso_code_2_digits"})
+    df = derive_columns(df, {"iso_code_2_digits": iso2_code("iso_code_2_digits")})
+    return select_columns(df, ["country", "iso_code_2_digits"])
 
 
 def latest_fetch_per_url(pages: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.random import (
-    invented_email, invented_word, random_choice, random_digits, random_int, random_timestamp, uniform_hash,
+    random_choice, random_digits, random_int, random_timestamp, synthetic_identity, uniform_hash,
 )
 from tarmac.functions.text import string_prefix
 from tarmac.operators.joins import bounded_broadcast
@@ -84,11 +84,12 @@ def generate_customers(
     """
     prefixes = countries.where(F.col("iso_codes").isNotNull()).select(string_prefix("iso_codes", 2).alias("prefix"))
     base = sample_foreign_key(_ids(spark, n, partitions), seed, "country_code", prefixes, "prefix", "country_code")
+    person = synthetic_identity(seed, "id")
     return base.select(
         F.col("id").alias("customer_id"),
-        invented_word(seed, "first_name", "id").alias("first_name"),
-        invented_word(seed, "last_name", "id").alias("last_name"),
-        invented_email(seed, "email", "id").alias("email"),
+        person["first_name"].alias("first_name"),
+        person["last_name"].alias("last_name"),
+        person["email"].alias("email"),
         random_digits(seed, "phone", "id").alias("phone"),
         "country_code",
     )
