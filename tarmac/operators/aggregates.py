@@ -33,13 +33,14 @@ def booking_metrics() -> list[Column]:
 def keys_with_versions(df: DataFrame, key: str, min_rows: int = 2) -> DataFrame:
     """Per ``key`` found on at least ``min_rows`` rows: ``rows`` and distinct ``versions``.
 
-    Versions compare every column, with nulls equal to nulls. The rows are hash-partitioned
-    on ``key`` once; both the per-version count and the per-key count then run inside those
-    partitions, because a partitioning on ``key`` already clusters every finer grouping
-    that includes it. One shuffle in total, and the key is near-unique, so no task is hot.
+    Versions compare every column, with nulls equal to nulls. Two decomposable aggregations:
+    rows are first counted per version (exact repeats collapse map-side, and the shuffle
+    hashes on every column, so one key with many versions still spreads over many tasks),
+    then versions are counted per key, where partial aggregation leaves one row per key
+    per task before the second shuffle. No key, however hot, lands whole in one task.
     """
     cols = df.columns
-    versions = df.repartition(key).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    versions = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     per_key = versions.groupBy(key).agg(
         F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("versions")
     )
