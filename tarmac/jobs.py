@@ -69,12 +69,16 @@ def fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.booking_with_flight(bookings(spark, data_dir), flights(spark, data_dir))
 
 
-def mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return facts.booking_mart(
+def mart_sides(spark: SparkSession, data_dir: str) -> facts.MartSides:
+    return facts.mart_sides(
         fact(spark, data_dir), airports(spark, data_dir), countries(spark, data_dir), customers(spark, data_dir)
     )
 
 
+def mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mart_sides(spark, data_dir).rows()
+
+
 # --- cleaning jobs --------------------------------------------------------------------------
 
 def clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +130,7 @@ def revenue_by_month_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_customer_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings, seats and revenue per customer country over the mart."""
-    return dashboards.revenue_by_customer_country(mart(spark, data_dir))
+    return dashboards.revenue_by_customer_country_from_sides(mart_sides(spark, data_dir))
 
 
 def top_routes_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +150,7 @@ def domestic_international_split(spark: SparkSession, data_dir: str) -> DataFram
 
 def customer_spend_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's spend and rank within their country."""
-    return dashboards.customer_spend_rank(mart(spark, data_dir))
+    return dashboards.customer_spend_rank_from_sides(mart_sides(spark, data_dir))
 
 
 def busiest_departure_airports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions import hours_between
+from tarmac.plans.facts import MartSides
 from tarmac.workspace import materialize
 from tarmac.operators.aggregates import booking_metrics, group_share, revenue
 from tarmac.operators.ranking import rank_desc_within, top_k_with_ties
@@ -29,6 +30,33 @@ def revenue_by_customer_country(mart: DataFrame) -> DataFrame:
     return mart.groupBy("cus_country_code", "country").agg(*booking_metrics())
 
 
+def _per_customer(sides: MartSides) -> DataFrame:
+    """Mart metrics per customer id, summed before the customer join.
+
+    Partial aggregation collapses each customer's rows inside every task, so the join that
+    follows sees one row per customer id instead of every booking of a hot account.
+    """
+    return sides.routed.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum("quantity").alias("_seats"),
+        F.sum(revenue()).alias("_revenue"),
+    )
+
+
+def revenue_by_customer_country_from_sides(sides: MartSides) -> DataFrame:
+    """:func:`revenue_by_customer_country`, aggregating per customer before the customer join.
+
+    Each customer row (with its matched country) receives its customer's totals, exactly as
+    each of its mart rows would have counted them.
+    """
+    joined = _per_customer(sides).join(sides.customers, "customer_id", "inner")
+    return joined.groupBy("cus_country_code", "country").agg(
+        F.sum("_rows").cast("bigint").alias("bookings"),
+        F.sum("_seats").cast("bigint").alias("seats"),
+        F.sum("_revenue").cast("bigint").alias("revenue_baht"),
+    )
+
+
 def top_routes_by_revenue(mart: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` airport pairs with the highest revenue; ties at the cut are all kept."""
     routes = materialize(revenue_by_route(mart).select("departure_airport", "destination_airport", "revenue_baht"))
@@ -68,11 +96,31 @@ def customer_spend_rank(mart: DataFrame) -> DataFrame:
     country. The per-customer spend feeds several branches of that plan, so it is written
     once to the shared checkpoint folder first.
     """
-    spend = materialize(mart.groupBy("customer_id", "cus_country_code").agg(
+    spend = mart.groupBy("customer_id", "cus_country_code").agg(
         F.count(F.lit(1)).alias("bookings"),
         F.coalesce(F.sum(revenue()), F.lit(0)).cast("bigint").alias("spend_baht"),
-    ))
-    return rank_desc_within(spend, ["cus_country_code"], "spend_baht", "rank_in_country")
+    )
+    return rank_customers_by_spend(spend)
+
+
+def rank_customers_by_spend(spend: DataFrame) -> DataFrame:
+    """Rank per-customer spend within each country, from a written copy of the spend."""
+    return rank_desc_within(materialize(spend), ["cus_country_code"], "spend_baht", "rank_in_country")
+
+
+def customer_spend_rank_from_sides(sides: MartSides) -> DataFrame:
+    """:func:`customer_spend_rank`, aggregating per customer before the customer join.
+
+    An aggregate keyed on ``customer_id`` right after a join on ``customer_id`` would keep
+    the join's partitioning, and adaptive execution could then not split a hot customer's
+    partition; summing first leaves one row per customer id to join.
+    """
+    joined = _per_customer(sides).join(sides.customers, "customer_id", "inner")
+    spend = joined.groupBy("customer_id", "cus_country_code").agg(
+        F.sum("_rows").cast("bigint").alias("bookings"),
+        F.coalesce(F.sum("_revenue"), F.lit(0)).cast("bigint").alias("spend_baht"),
+    )
+    return rank_customers_by_spend(spend)
 
 
 def busiest_departure_airports(flights: DataFrame) -> DataFrame:

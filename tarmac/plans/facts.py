@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,29 +60,55 @@ def customers_with_country(customers: DataFrame, countries: DataFrame) -> DataFr
     )
 
 
-def booking_mart(fact: DataFrame, airports: DataFrame, countries: DataFrame, customers: DataFrame) -> DataFrame:
-    """Denormalise fact rows with both airports, their countries, the customer and its country.
+@dataclass(frozen=True)
+class MartSides:
+    """The two halves of the mart before its one shuffle join on ``customer_id``.
 
-    Every lookup is an exact, case-sensitive inner equi-join where nulls never match, so a
-    fact row with any failed lookup disappears and duplicate dimension keys multiply rows.
+    ``routed`` is each fact row with both airports and their countries (map-side lookups);
+    ``customers`` is each customer row with its country. Their inner join on
+    ``customer_id`` gives the mart rows. Customer-level reports aggregate ``routed`` per
+    customer first and join the aggregates instead, so no customer's rows, however many,
+    are shuffled or joined as individual rows.
+    """
+
+    routed: DataFrame
+    customers: DataFrame
+
+    def rows(self) -> DataFrame:
+        """The mart rows, in the 25-column order."""
+        return self.routed.join(self.customers, "customer_id", "inner").select(*schemas.MART_COLUMNS)
+
+
+def mart_sides(fact: DataFrame, airports: DataFrame, countries: DataFrame, customers: DataFrame) -> MartSides:
+    """Split the mart at its customer join; see :class:`MartSides`.
 
-    Plan: the airport-with-country dimension is bounded (checked before it is broadcast),
-    so both airport roles are map-side lookups without a shuffle of the fact. The customer
-    dimension grows with the data, so that lookup is one shuffle join on ``customer_id``;
-    its country is attached on the customer side first, so the fact is shuffled only once.
+    The airport-with-country dimension is bounded (checked before it is broadcast), so both
+    airport roles are map-side lookups without a shuffle of the fact. The customer's country
+    is attached on the customer side, so the fact is shuffled only once more.
     """
     countries = bounded_broadcast(countries.select("country", "iso_code_2_digits"))
     geo = bounded_broadcast(airports_with_country(airports, countries))
-    out = join_dimension(
+    routed = join_dimension(
         fact, geo, "departure_airport", "airport_code",
         {"airport_name": "dep_airport_name", "city_name": "dep_city_name",
          "country_code": "dep_country_code", "country": "dep_country"},
     )
-    out = join_dimension(
-        out, geo, "destination_airport", "airport_code",
+    routed = join_dimension(
+        routed, geo, "destination_airport", "airport_code",
         {"airport_name": "des_airport_name", "city_name": "des_city_name",
          "country_code": "des_country_code", "country": "des_country"},
     )
-    cus = customers_with_country(customers, countries)
-    out = out.join(cus, "customer_id", "inner")
-    return out.select(*schemas.MART_COLUMNS)
+    return MartSides(routed, customers_with_country(customers, countries))
+
+
+def booking_mart(fact: DataFrame, airports: DataFrame, countries: DataFrame, customers: DataFrame) -> DataFrame:
+    """Denormalise fact rows with both airports, their countries, the customer and its country.
+
+    Every lookup is an exact, case-sensitive inner equi-join where nulls never match, so a
+    fact row with any failed lookup disappears and duplicate dimension keys multiply rows.
+
+    Plan: both airport roles are broadcast lookups (a bounded, size-checked dimension) and
+    the customer lookup is one shuffle join on ``customer_id``, where adaptive execution
+    splits the partition of a customer holding a large share of the bookings.
+    """
+    return mart_sides(fact, airports, countries, customers).rows()

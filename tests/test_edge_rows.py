@@ -165,3 +165,20 @@ def test_column_name_collision(spark):
     with pytest.raises(ValueError):
         normalize_column_names(df)
     assert normalize_column_names(spark.createDataFrame([(1,)], "`Airport Code` int")).columns == ["airport_code"]
+
+
+def test_customer_reports_from_sides_equal_mart_based(spark, raw):
+    extra_airport = spark.createDataFrame([("AAA", "A Second", "A City", "Thai", "TH", "105", "201", "1, 2")], schemas.RAW_AIRPORT)
+    # A relisted customer in two countries and a duplicated country code multiply rows.
+    extra_customer = spark.createDataFrame([(2, "Bo", "Kim", "b2@example.com", "0987654321", "TH")], schemas.CUSTOMER)
+    extra_country = spark.createDataFrame([(4, "Thai Two", "66", "TH / THX", "1", "1")], schemas.RAW_COUNTRY)
+    sides = facts.mart_sides(
+        _fact(raw), cleaning.clean_airports(raw["airports"].unionByName(extra_airport)),
+        cleaning.clean_countries(raw["countries"].unionByName(extra_country)),
+        cleaning.clean_customers(raw["customers"].unionByName(extra_customer)),
+    )
+    mart = sides.rows()
+    assert Counter(tuple(r) for r in dashboards.customer_spend_rank_from_sides(sides).collect()) == Counter(
+        tuple(r) for r in dashboards.customer_spend_rank(mart).collect())
+    assert Counter(tuple(r) for r in dashboards.revenue_by_customer_country_from_sides(sides).collect()) == Counter(
+        tuple(r) for r in dashboards.revenue_by_customer_country(mart).collect())
