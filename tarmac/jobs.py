@@ -71,7 +71,8 @@ def fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_sides(spark: SparkSession, data_dir: str) -> facts.MartSides:
     return facts.mart_sides(
-        fact(spark, data_dir), airports(spark, data_dir), countries(spark, data_dir), customers(spark, data_dir)
+        fact(spark, data_dir), airports(spark, data_dir), countries(spark, data_dir), customers(spark, data_dir),
+        customer_keys=read_table(spark, data_dir, "raw_booking"),
     )
 
 
@@ -201,7 +202,8 @@ def booking_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows that reach no mart row, with the first failed lookup."""
     return quality.mart_orphans(
-        fact(spark, data_dir), airports(spark, data_dir), countries(spark, data_dir), customers(spark, data_dir)
+        fact(spark, data_dir), airports(spark, data_dir), countries(spark, data_dir), customers(spark, data_dir),
+        customer_keys=read_table(spark, data_dir, "raw_booking"),
     )
 
 

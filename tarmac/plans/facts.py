@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tarmac import schemas
 from tarmac.operators.joins import bounded_broadcast, join_dimension, join_on_key
+from tarmac.operators.skew import salted_join
 
 
 def booking_with_flight(bookings: DataFrame, flights: DataFrame) -> DataFrame:
@@ -19,13 +20,17 @@ def booking_with_flight(bookings: DataFrame, flights: DataFrame) -> DataFrame:
     and null times drop the pair and repeated rows on either side multiply. Columns: the
     flight's seven, then the booking's id, time, customer and quantity.
 
-    Both inputs grow with the data, so this is a shuffle join on ``flight_id``; hot flights
-    (a few flights carry most bookings) are split by adaptive execution's skew handling.
+    Both inputs grow with the data, so this is a shuffle join on ``flight_id``. In batch,
+    flights holding a large share of the bookings are spread over many tasks by
+    :func:`tarmac.operators.skew.salted_join`, whatever consumes the fact; a stream's
+    micro-batches use the plain join.
     """
-    joined = join_on_key(flights, bookings, "flight_id")
-    return joined.where(F.col("booking_timestamp") < F.col("departing_timestamp")).select(
-        *schemas.FACT_COLUMNS
-    )
+    before = F.col("booking_timestamp") < F.col("departing_timestamp")
+    if bookings.isStreaming:
+        joined = join_on_key(flights, bookings, "flight_id").where(before)
+    else:
+        joined = salted_join(bookings, flights, "flight_id", "inner", before)
+    return joined.select(*schemas.FACT_COLUMNS)
 
 
 def airports_with_country(airports: DataFrame, countries: DataFrame) -> DataFrame:
@@ -73,13 +78,30 @@ class MartSides:
 
     routed: DataFrame
     customers: DataFrame
+    customer_keys: DataFrame | None = None
 
     def rows(self) -> DataFrame:
-        """The mart rows, in the 25-column order."""
-        return self.routed.join(self.customers, "customer_id", "inner").select(*schemas.MART_COLUMNS)
-
-
-def mart_sides(fact: DataFrame, airports: DataFrame, countries: DataFrame, customers: DataFrame) -> MartSides:
+        """The mart rows, in the 25-column order.
+
+        In batch, customers holding a large share of the bookings (an agency account) are
+        spread over many tasks by a salted join; ``customer_keys``, when given, is a cheaper
+        frame with the fact's customer distribution (such as the raw bookings) used to find
+        them without computing the fact twice.
+        """
+        if self.routed.isStreaming:
+            joined = self.routed.join(self.customers, "customer_id", "inner")
+        else:
+            joined = salted_join(self.routed, self.customers, "customer_id", "inner", hot_from=self.customer_keys)
+        return joined.select(*schemas.MART_COLUMNS)
+
+
+def mart_sides(
+    fact: DataFrame,
+    airports: DataFrame,
+    countries: DataFrame,
+    customers: DataFrame,
+    customer_keys: DataFrame | None = None,
+) -> MartSides:
     """Split the mart at its customer join; see :class:`MartSides`.
 
     The airport-with-country dimension is bounded (checked before it is broadcast), so both
@@ -98,17 +120,24 @@ def mart_sides(fact: DataFrame, airports: DataFrame, countries: DataFrame, custo
         {"airport_name": "des_airport_name", "city_name": "des_city_name",
          "country_code": "des_country_code", "country": "des_country"},
     )
-    return MartSides(routed, customers_with_country(customers, countries))
+    keys = customer_keys.select("customer_id") if customer_keys is not None else None
+    return MartSides(routed, customers_with_country(customers, countries), keys)
 
 
-def booking_mart(fact: DataFrame, airports: DataFrame, countries: DataFrame, customers: DataFrame) -> DataFrame:
+def booking_mart(
+    fact: DataFrame,
+    airports: DataFrame,
+    countries: DataFrame,
+    customers: DataFrame,
+    customer_keys: DataFrame | None = None,
+) -> DataFrame:
     """Denormalise fact rows with both airports, their countries, the customer and its country.
 
     Every lookup is an exact, case-sensitive inner equi-join where nulls never match, so a
     fact row with any failed lookup disappears and duplicate dimension keys multiply rows.
 
     Plan: both airport roles are broadcast lookups (a bounded, size-checked dimension) and
-    the customer lookup is one shuffle join on ``customer_id``, where adaptive execution
-    splits the partition of a customer holding a large share of the bookings.
+    the customer lookup is one shuffle join on ``customer_id``, salted for customers that
+    hold a large share of the bookings (see :meth:`MartSides.rows`).
     """
-    return mart_sides(fact, airports, countries, customers).rows()
+    return mart_sides(fact, airports, countries, customers, customer_keys).rows()

@@ -11,6 +11,7 @@ from tarmac import schemas
 from tarmac.functions import parse_timestamp
 from tarmac.operators.aggregates import keys_with_versions, repeated_keys_with_values
 from tarmac.operators.joins import bounded_broadcast
+from tarmac.operators.skew import salted_join
 from tarmac.plans.cleaning import flight_is_valid_flag
 
 KNOWN_CLASSES = tuple(schemas.FARE_BANDS)
@@ -62,8 +63,8 @@ def booking_rejects(
     ``missing_flight_id``, ``unknown_flight``, ``invalid_flight``, ``missing_booking_time``,
     ``missing_departure_time``, ``not_before_departure``. ``booking_timestamp`` is the raw text.
     """
-    booked = parse_timestamp("booking_timestamp")
-    joined = raw_bookings.withColumn("_booked", booked).join(flight_summary(raw_flights, bands), "flight_id", "left")
+    booked = raw_bookings.withColumn("_booked", parse_timestamp("booking_timestamp"))
+    joined = salted_join(booked, flight_summary(raw_flights, bands), "flight_id", "left")
     reason = (
         F.when(F.col("flight_id").isNull(), "missing_flight_id")
         .when(F.col("any_valid").isNull(), "unknown_flight")
@@ -77,13 +78,21 @@ def booking_rejects(
     )
 
 
-def mart_orphans(fact: DataFrame, airports: DataFrame, countries: DataFrame, customers: DataFrame) -> DataFrame:
+def mart_orphans(
+    fact: DataFrame,
+    airports: DataFrame,
+    countries: DataFrame,
+    customers: DataFrame,
+    customer_keys: DataFrame | None = None,
+) -> DataFrame:
     """Fact rows that reach no mart row, naming the first lookup that fails.
 
     Reasons, first that holds: ``departure_airport_unknown``, ``destination_airport_unknown``,
     ``departure_country_unknown``, ``destination_country_unknown``, ``customer_unknown``,
     ``customer_country_unknown``. Each dimension is reduced to one existence row per key
-    first, so the fact keeps its row count through the left joins.
+    first, so the fact keeps its row count through the left joins. The customer lookup is
+    salted for customers holding a large share of the rows; ``customer_keys`` (such as the
+    raw bookings) finds them without computing the fact twice.
     """
     codes = bounded_broadcast(
         countries.where(F.col("iso_code_2_digits").isNotNull()).select("iso_code_2_digits").distinct()
@@ -106,8 +115,8 @@ def mart_orphans(fact: DataFrame, airports: DataFrame, countries: DataFrame, cus
         fact.select("booking_id", "flight_id", "customer_id", "departure_airport", "destination_airport")
         .join(dep, "departure_airport", "left")
         .join(des, "destination_airport", "left")
-        .join(cus, "customer_id", "left")
     )
+    joined = salted_join(joined, cus, "customer_id", "left", hot_from=customer_keys)
     reason = (
         F.when(F.col("_dep_ok").isNull(), "departure_airport_unknown")
         .when(F.col("_des_ok").isNull(), "destination_airport_unknown")
