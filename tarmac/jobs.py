@@ -17,7 +17,8 @@ from tarmac.plans import cleaning, dashboards, facts, generate, quality, refresh
 from tarmac.plans.refresh import RawInputs
 from tarmac.sources.csv import csv_scan_declared, csv_write
 from tarmac.sources.parquet import parquet_scan, parquet_write, read_table
-from tarmac.sources.tables import ensure_database, quote_ident, register_table, table_overwrite
+from tarmac.operators.joins import bounded_broadcast
+from tarmac.sources.tables import bucketed_overwrite, ensure_database, quote_ident, register_table, table_overwrite
 from tarmac.streaming import jobs as streams
 
 
@@ -160,8 +161,9 @@ def busiest_departure_airports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seats_sold_per_flight(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bookings, seats and revenue per flight over the fact table."""
-    return dashboards.seats_sold_per_flight(fact(spark, data_dir))
+    """Bookings, seats and revenue per flight over the fact table (hot flights salted)."""
+    salted_fact = facts.booking_with_flight(bookings(spark, data_dir), flights(spark, data_dir), salted=True)
+    return dashboards.seats_sold_per_flight(salted_fact)
 
 
 def daily_departures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,18 +368,26 @@ def _landed(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}[.]parquet"
 
 
-def _stream_table(spark: SparkSession, state: str, table: str, path: str) -> DataFrame:
-    """Name a stream's output dataset in the stream's own database."""
+def _stream_database(spark: SparkSession, state: str) -> str:
     database = f"{workspace.DEFAULT_DATABASE}_stream_{state.rsplit('/', 1)[-1]}"
     ensure_database(spark, database, f"{state}/{database}.db")
-    return register_table(spark, f"{quote_ident(database)}.{quote_ident(table)}", path)
+    return database
+
+
+def _stream_table(spark: SparkSession, state: str, table: str, path: str) -> DataFrame:
+    """Name a stream's output dataset in the stream's own database."""
+    return register_table(spark, f"{quote_ident(_stream_database(spark, state))}.{quote_ident(table)}", path)
+
+
+def _static_side(spark: SparkSession, state: str, df: DataFrame, table: str, key: str) -> DataFrame:
+    """A static side of the booking streams, stored once as a table bucketed on ``key``."""
+    name = f"{quote_ident(_stream_database(spark, state))}.{quote_ident(table)}"
+    return bucketed_overwrite(df, name, f"{state}/{table}", key)
 
 
 def _static_flights(spark: SparkSession, data_dir: str, state: str) -> DataFrame:
-    """Clean flights staged once as the static side of the booking streams."""
-    path = f"{state}/clean_flights"
-    parquet_write(flights(spark, data_dir), path)
-    return parquet_scan(spark, path)
+    """Clean flights, bucketed by ``flight_id``, as the static side of the booking streams."""
+    return _static_side(spark, state, flights(spark, data_dir), "static_clean_flights", "flight_id")
 
 
 def flight_clean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -401,9 +411,15 @@ def booking_fact_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def _mart_stream(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
     source = _landed(data_dir, "raw_booking")
     state = workspace.state_dir(spark, job, source)
+    customer_side = _static_side(
+        spark, state,
+        facts.customers_with_country(customers(spark, data_dir), bounded_broadcast(countries(spark, data_dir))),
+        "static_customers_with_country", "customer_id",
+    )
     streams.booking_mart_stream(
         spark, source, _static_flights(spark, data_dir, state), airports(spark, data_dir),
         countries(spark, data_dir), customers(spark, data_dir), f"{state}/mart", f"{state}/checkpoint",
+        customer_side=customer_side,
     )
     return state, f"{state}/mart"
 

@@ -12,7 +12,7 @@ from tarmac.operators.joins import bounded_broadcast, join_dimension, join_on_ke
 from tarmac.operators.skew import salted_join
 
 
-def booking_with_flight(bookings: DataFrame, flights: DataFrame) -> DataFrame:
+def booking_with_flight(bookings: DataFrame, flights: DataFrame, salted: bool = False) -> DataFrame:
     """Attach each typed booking to its clean flight, keeping bookings made before departure.
 
     An inner equi-join on ``flight_id`` (nulls never match) with the strict
@@ -20,16 +20,18 @@ def booking_with_flight(bookings: DataFrame, flights: DataFrame) -> DataFrame:
     and null times drop the pair and repeated rows on either side multiply. Columns: the
     flight's seven, then the booking's id, time, customer and quantity.
 
-    Both inputs grow with the data, so this is a shuffle join on ``flight_id``. In batch,
-    flights holding a large share of the bookings are spread over many tasks by
-    :func:`tarmac.operators.skew.salted_join`, whatever consumes the fact; a stream's
-    micro-batches use the plain join.
+    Both inputs grow with the data, so this is a shuffle join on ``flight_id`` reading two
+    plain shuffles. Adaptive execution splits the partition of a flight holding a large
+    share of the bookings, as long as the consumer shuffles again. A consumer that groups
+    by ``flight_id`` right away keeps the join's partitioning, so adaptive execution could
+    not split it; such consumers ask for ``salted=True``, which spreads hot flights with
+    :func:`tarmac.operators.skew.salted_join` (batch only).
     """
     before = F.col("booking_timestamp") < F.col("departing_timestamp")
-    if bookings.isStreaming:
-        joined = join_on_key(flights, bookings, "flight_id").where(before)
-    else:
+    if salted and not bookings.isStreaming:
         joined = salted_join(bookings, flights, "flight_id", "inner", before)
+    else:
+        joined = join_on_key(flights, bookings, "flight_id").where(before)
     return joined.select(*schemas.FACT_COLUMNS)
 
 
@@ -83,16 +85,13 @@ class MartSides:
     def rows(self) -> DataFrame:
         """The mart rows, in the 25-column order.
 
-        In batch, customers holding a large share of the bookings (an agency account) are
-        spread over many tasks by a salted join; ``customer_keys``, when given, is a cheaper
-        frame with the fact's customer distribution (such as the raw bookings) used to find
-        them without computing the fact twice.
+        The join reads two plain shuffles on ``customer_id``, so adaptive execution splits
+        the partition of a customer holding a large share of the bookings (an agency
+        account) for every consumer that shuffles again. Reports keyed on the customer
+        aggregate :attr:`routed` first instead (see :mod:`tarmac.plans.dashboards`);
+        ``customer_keys`` is kept for consumers that salt the join themselves.
         """
-        if self.routed.isStreaming:
-            joined = self.routed.join(self.customers, "customer_id", "inner")
-        else:
-            joined = salted_join(self.routed, self.customers, "customer_id", "inner", hot_from=self.customer_keys)
-        return joined.select(*schemas.MART_COLUMNS)
+        return self.routed.join(self.customers, "customer_id", "inner").select(*schemas.MART_COLUMNS)
 
 
 def mart_sides(

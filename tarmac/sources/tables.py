@@ -53,3 +53,16 @@ def register_table(spark: SparkSession, table: str, path: str, fmt: str = "parqu
     """Name the dataset at ``path`` as ``table`` if no such table exists; returns its rows."""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING {fmt} LOCATION '" + path.replace("'", "\\'") + "'")
     return spark.read.table(table)
+
+
+def bucketed_overwrite(df: DataFrame, table: str, path: str, key: str, buckets: int | None = None) -> DataFrame:
+    """Replace ``table`` with ``df`` hash-bucketed and sorted on ``key``; returns its rows.
+
+    A join on ``key`` against such a table shuffles only the other side, which suits a
+    static side joined again by every micro-batch of a stream. ``buckets`` defaults to the
+    session's shuffle partition count, so the other side is shuffled into the buckets.
+    """
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.mode("overwrite").bucketBy(n, key).sortBy(key).option("path", path).saveAsTable(table)
+    return spark.read.table(table)

@@ -1,4 +1,10 @@
-"""Streaming jobs: landed files in, exactly-once datasets out."""
+"""Streaming jobs: landed files in, exactly-once datasets out.
+
+Every micro-batch joins static sides again. Those that grow with the data (clean flights,
+customers) are best stored once as tables bucketed on the join key
+(:func:`tarmac.sources.tables.bucketed_overwrite`): each batch then shuffles only its own
+rows into the buckets, and the static side is read in place.
+"""
 
 from __future__ import annotations
 
@@ -72,11 +78,18 @@ def booking_fact_stream(
 def booking_mart_stream(
     spark: SparkSession, source: str, flights: DataFrame, airports: DataFrame, countries: DataFrame,
     customers: DataFrame, out_path: str, checkpoint: str,
-    max_files_per_trigger: int | None = None, once: bool = False,
+    max_files_per_trigger: int | None = None, once: bool = False, customer_side: DataFrame | None = None,
 ) -> DataFrame:
-    """Stream bookings through the fact rules and every dimension lookup into the mart."""
-    mart = facts.booking_mart(fact_stream(spark, source, flights, max_files_per_trigger), airports, countries, customers)
-    run(append_files(mart, out_path, checkpoint), once=once)
+    """Stream bookings through the fact rules and every dimension lookup into the mart.
+
+    ``customer_side`` may carry the customers already joined to their countries
+    (:func:`tarmac.plans.facts.customers_with_country`), stored once as a table bucketed by
+    ``customer_id`` so that micro-batches do not rebuild or reshuffle it.
+    """
+    sides = facts.mart_sides(fact_stream(spark, source, flights, max_files_per_trigger), airports, countries, customers)
+    if customer_side is not None:
+        sides = facts.MartSides(sides.routed, customer_side)
+    run(append_files(sides.rows(), out_path, checkpoint), once=once)
     return spark.read.parquet(out_path)
 
 

@@ -63,3 +63,39 @@ def test_hot_key_spreads_over_tasks(skewed, spark):
         for k, v in saved.items():
             spark.conf.set(k, v)
     assert len(per_task) > 4
+
+
+def test_plain_fact_join_is_split_by_adaptive_execution(spark):
+    from tarmac.plans.facts import booking_with_flight
+
+    # Made-up bookings: flight 1 holds half of them.
+    bookings = spark.range(40000).select(
+        F.col("id").alias("booking_id"),
+        F.lit("2020-01-01 00:00:00").cast("timestamp_ntz").alias("booking_timestamp"),
+        F.when(F.col("id") % 2 == 0, F.lit(1)).otherwise(F.col("id") % 500).cast("long").alias("flight_id"),
+        F.lit(1).cast("long").alias("customer_id"),
+        F.lit(2).cast("long").alias("quantity"),
+    )
+    flights = spark.range(500).select(
+        F.col("id").alias("flight_id"), F.lit("AAA").alias("departure_airport"), F.lit("BBB").alias("destination_airport"),
+        F.lit("2021-01-01 00:00:00").cast("timestamp_ntz").alias("departing_timestamp"),
+        F.lit(2).cast("long").alias("duration_hours"), F.lit(5000).cast("long").alias("price_baht"),
+        F.lit("Economy").alias("flight_class"),
+    )
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    saved = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = booking_with_flight(bookings, flights).groupBy("flight_class").count()
+        assert df.collect()[0]["count"] == 40000
+        assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
