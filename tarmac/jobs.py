@@ -433,4 +433,5 @@ def booking_mart_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_route_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running bookings, seats and revenue per airport pair, fed by the mart stream."""
     state, mart_path = _mart_stream(spark, data_dir, "revenue_by_route_stream")
-    return streams.revenue_by_route_stream(spark, mart_path, f"{state}/routes", f"{state}/routes_checkpoint")
+    streams.revenue_by_route_stream(spark, mart_path, f"{state}/routes", f"{state}/routes_checkpoint")
+    return _stream_table(spark, state, "revenue_by_route", f"{state}/routes")

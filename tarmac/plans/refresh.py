@@ -15,6 +15,7 @@ later table is touched.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,18 +62,28 @@ def _table(database: str, name: str) -> str:
     return f"{quote_ident(database)}.{quote_ident(name)}"
 
 
-def stage_datasets(inputs: RawInputs, stage_dir: str) -> dict[str, str]:
+def stage_datasets(inputs: RawInputs, stage_dir: str, parallel: int = 5) -> dict[str, str]:
     """Clean every input and stage the six datasets; returns dataset name -> path.
 
-    The fact is built from the staged flights and bookings, so the cleaning runs once.
+    The five cleaning jobs are independent narrow scans, so up to ``parallel`` of them are
+    submitted at once and share the cluster; the first failure is raised once they have
+    all finished. The fact is then built from the staged flights and bookings, so the
+    cleaning runs only once.
     """
     spark = inputs.flights.sparkSession
     paths = {name: f"{stage_dir.rstrip('/')}/{name}" for name in STAGED_DATASETS}
-    parquet_write(cleaning.clean_flights(inputs.flights), paths["flights"])
-    parquet_write(cleaning.clean_airports(inputs.airports), paths["airports"])
-    parquet_write(cleaning.clean_countries(inputs.countries), paths["countries"])
-    parquet_write(cleaning.clean_bookings(inputs.bookings), paths["bookings"])
-    parquet_write(cleaning.clean_customers(inputs.customers), paths["customers"])
+    cleaned = [
+        (cleaning.clean_flights(inputs.flights), paths["flights"]),
+        (cleaning.clean_airports(inputs.airports), paths["airports"]),
+        (cleaning.clean_countries(inputs.countries), paths["countries"]),
+        (cleaning.clean_bookings(inputs.bookings), paths["bookings"]),
+        (cleaning.clean_customers(inputs.customers), paths["customers"]),
+    ]
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [pool.submit(parquet_write, df, path) for df, path in cleaned]
+        wait(futures)
+    for future in futures:
+        future.result()
     fact = facts.booking_with_flight(parquet_scan(spark, paths["bookings"]), parquet_scan(spark, paths["flights"]))
     parquet_write(fact, paths["booking_with_flight"])
     return paths
