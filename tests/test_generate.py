@@ -74,3 +74,25 @@ def test_dataset_files(spark, small_dir, tmp_path):
     assert phones.where(~F.col("phone").startswith("0")).count() == 0
     country = spark.read.options(header="true").csv(str(tmp_path / "raw" / "country.csv"))
     assert country.columns[0] == "row_index"
+
+
+def test_seeded_draws_over_landed_rows(spark, small_dir):
+    from tarmac import steps
+
+    n_flights = read_table(spark, small_dir, "raw_flight").count()
+    ints = steps.random_int_step(spark, small_dir).agg(
+        F.count(F.lit(1)), F.min("duration_hours"), F.max("duration_hours"), F.min("price_baht"), F.max("price_baht")
+    ).first()
+    assert ints[0] == n_flights and 1 <= ints[1] and ints[2] <= 14 and 500 <= ints[3] and ints[4] <= 49_999
+    classes = {r.flight_class for r in steps.random_choice_step(spark, small_dir).collect()}
+    assert classes == {"Economy", "Business", "First"}
+    codes = {r.airport_code for r in read_table(spark, small_dir, "raw_airport").collect()}
+    drawn = steps.sample_foreign_key_step(spark, small_dir).collect()
+    assert len(drawn) == n_flights and all(r.departure_airport in codes for r in drawn)
+    times = steps.random_timestamp_step(spark, small_dir).collect()
+    assert all(dt.datetime(2010, 1, 1) <= r.booking_timestamp < dt.datetime(2024, 12, 31, 23, 59) for r in times)
+    phones = steps.random_digits_step(spark, small_dir).collect()
+    assert all(len(r.phone) == 10 and r.phone.startswith("0") and r.phone.isdigit() for r in phones)
+    people = steps.synthetic_identity_step(spark, small_dir).collect()
+    assert all(r.first_name and r.last_name and "@" in r.email for r in people)
+    assert len(people) == read_table(spark, small_dir, "raw_customer").count()
