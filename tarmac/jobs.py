@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac import schemas, workspace
-from tarmac.functions import first_token as first_word_of, string_prefix as prefix_of
+from tarmac.functions import first_token as first_word_of
+from tarmac.functions import string_prefix as prefix_of
+from tarmac.operators.joins import bounded_broadcast
 from tarmac.plans import cleaning, dashboards, facts, generate, quality, refresh
 from tarmac.plans.refresh import RawInputs
 from tarmac.sources.csv import csv_scan_declared, csv_write
 from tarmac.sources.parquet import parquet_scan, parquet_write, read_table
-from tarmac.operators.joins import bounded_broadcast
 from tarmac.sources.tables import bucketed_overwrite, ensure_database, quote_ident, register_table, table_overwrite
 from tarmac.streaming import jobs as streams
 
@@ -47,37 +48,44 @@ def _stage(spark: SparkSession, df: DataFrame, job: str, dataset: str) -> DataFr
 # --- inputs as the cleaning jobs see them -------------------------------------------------
 
 def flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean flights (lazy plan)."""
     return cleaning.clean_flights(read_table(spark, data_dir, "raw_flight"))
 
 
 def bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed bookings (lazy plan)."""
     return cleaning.clean_bookings(read_table(spark, data_dir, "raw_booking"))
 
 
 def airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean airports (lazy plan)."""
     return cleaning.clean_airports(read_table(spark, data_dir, "raw_airport"))
 
 
 def countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country names with two-letter codes (lazy plan)."""
     return cleaning.clean_countries(read_table(spark, data_dir, "raw_country"))
 
 
 def customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers under the declared schema (lazy plan)."""
     return cleaning.clean_customers(read_table(spark, data_dir, "raw_customer"))
 
 
 def fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings on a valid flight made before departure (lazy plan)."""
     return facts.booking_with_flight(bookings(spark, data_dir), flights(spark, data_dir))
 
 
 def mart_sides(spark: SparkSession, data_dir: str) -> facts.MartSides:
+    """The mart split at its customer join (lazy plans)."""
     return facts.mart_sides(
-        fact(spark, data_dir), airports(spark, data_dir), countries(spark, data_dir), customers(spark, data_dir),
-        customer_keys=read_table(spark, data_dir, "raw_booking"),
+        fact(spark, data_dir), airports(spark, data_dir), countries(spark, data_dir), customers(spark, data_dir)
     )
 
 
 def mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25-column mart rows (lazy plan)."""
     return mart_sides(spark, data_dir).rows()
 
 

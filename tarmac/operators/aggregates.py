@@ -7,8 +7,6 @@ rather than all of its rows in one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,6 +74,3 @@ def group_share(df: DataFrame, count_col: str, share_col: str, total: Column | N
         total = df.agg(F.sum(count_col)).scalar()
     return df.withColumn(share_col, F.col(count_col).cast("double") / total)
 
-
-def metric_columns(names: Sequence[str]) -> list[Column]:
-    return [F.col(n) for n in names]

@@ -80,7 +80,6 @@ class MartSides:
 
     routed: DataFrame
     customers: DataFrame
-    customer_keys: DataFrame | None = None
 
     def rows(self) -> DataFrame:
         """The mart rows, in the 25-column order.
@@ -88,19 +87,12 @@ class MartSides:
         The join reads two plain shuffles on ``customer_id``, so adaptive execution splits
         the partition of a customer holding a large share of the bookings (an agency
         account) for every consumer that shuffles again. Reports keyed on the customer
-        aggregate :attr:`routed` first instead (see :mod:`tarmac.plans.dashboards`);
-        ``customer_keys`` is kept for consumers that salt the join themselves.
+        aggregate :attr:`routed` first instead (see :mod:`tarmac.plans.dashboards`).
         """
         return self.routed.join(self.customers, "customer_id", "inner").select(*schemas.MART_COLUMNS)
 
 
-def mart_sides(
-    fact: DataFrame,
-    airports: DataFrame,
-    countries: DataFrame,
-    customers: DataFrame,
-    customer_keys: DataFrame | None = None,
-) -> MartSides:
+def mart_sides(fact: DataFrame, airports: DataFrame, countries: DataFrame, customers: DataFrame) -> MartSides:
     """Split the mart at its customer join; see :class:`MartSides`.
 
     The airport-with-country dimension is bounded (checked before it is broadcast), so both
@@ -119,24 +111,17 @@ def mart_sides(
         {"airport_name": "des_airport_name", "city_name": "des_city_name",
          "country_code": "des_country_code", "country": "des_country"},
     )
-    keys = customer_keys.select("customer_id") if customer_keys is not None else None
-    return MartSides(routed, customers_with_country(customers, countries), keys)
+    return MartSides(routed, customers_with_country(customers, countries))
 
 
-def booking_mart(
-    fact: DataFrame,
-    airports: DataFrame,
-    countries: DataFrame,
-    customers: DataFrame,
-    customer_keys: DataFrame | None = None,
-) -> DataFrame:
+def booking_mart(fact: DataFrame, airports: DataFrame, countries: DataFrame, customers: DataFrame) -> DataFrame:
     """Denormalise fact rows with both airports, their countries, the customer and its country.
 
     Every lookup is an exact, case-sensitive inner equi-join where nulls never match, so a
     fact row with any failed lookup disappears and duplicate dimension keys multiply rows.
 
     Plan: both airport roles are broadcast lookups (a bounded, size-checked dimension) and
-    the customer lookup is one shuffle join on ``customer_id``, salted for customers that
-    hold a large share of the bookings (see :meth:`MartSides.rows`).
+    the customer lookup is one shuffle join on ``customer_id`` (see :meth:`MartSides.rows`
+    for how a customer holding a large share of the bookings is handled).
     """
-    return mart_sides(fact, airports, countries, customers, customer_keys).rows()
+    return mart_sides(fact, airports, countries, customers).rows()
