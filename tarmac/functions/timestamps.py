@@ -17,11 +17,12 @@ def parse_timestamp(text: Column | str) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss[.f{1,6}]`` text into ``timestamp_ntz``.
 
     Surrounding blanks are trimmed first. Text of any other shape, an impossible calendar
-    date or time (``2019-02-30``, ``25:61``), or null gives null; nothing raises, whatever
-    the session's ANSI setting. No time zone is applied.
+    date or time (``2019-02-30``, ``25:61``, year ``0000``), or null gives null; nothing
+    raises, whatever the session's ANSI setting. No time zone is applied.
     """
     trimmed = F.trim(_col(text))
-    return F.when(trimmed.rlike(TIMESTAMP_TEXT_PATTERN), trimmed.try_cast("timestamp_ntz"))
+    shaped = trimmed.rlike(TIMESTAMP_TEXT_PATTERN) & (F.substring(trimmed, 1, 4) != F.lit("0000"))
+    return F.when(shaped, trimmed.try_cast("timestamp_ntz"))
 
 
 def epoch_micros(ts: Column | str) -> Column:

@@ -1,7 +1,7 @@
 -- Hours between booking and departure per class over fact rows.
 WITH f AS (
   SELECT flight_id, departure_airport, destination_airport,
-         CASE WHEN regexp_full_match(trim(departing_timestamp), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?') THEN try_cast(trim(departing_timestamp) AS TIMESTAMP) END AS departing_timestamp,
+         CASE WHEN regexp_full_match(trim(departing_timestamp), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?') AND substr(trim(departing_timestamp), 1, 4) <> '0000' THEN try_cast(trim(departing_timestamp) AS TIMESTAMP) END AS departing_timestamp,
          duration_hours, price_baht, flight_class
   FROM raw_flight
   WHERE departure_airport IS NOT NULL AND destination_airport IS NOT NULL
@@ -11,7 +11,7 @@ WITH f AS (
       OR (flight_class = 'First' AND price_baht BETWEEN 30000 AND 200000))
 ),
 b AS (
-  SELECT booking_id, CASE WHEN regexp_full_match(trim(booking_timestamp), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?') THEN try_cast(trim(booking_timestamp) AS TIMESTAMP) END AS booking_timestamp,
+  SELECT booking_id, CASE WHEN regexp_full_match(trim(booking_timestamp), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?') AND substr(trim(booking_timestamp), 1, 4) <> '0000' THEN try_cast(trim(booking_timestamp) AS TIMESTAMP) END AS booking_timestamp,
          flight_id, customer_id, quantity
   FROM raw_booking
 ),
