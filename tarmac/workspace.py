@@ -34,10 +34,13 @@ def job_dir(spark: SparkSession, job: str) -> str:
 def state_dir(spark: SparkSession, job: str, source: str) -> str:
     """A job's folder for one input source: its checkpoint and outputs live here.
 
-    A stream's progress belongs to the source it reads, so a rerun on the same source
-    resumes where it stopped, while another source starts from nothing.
+    A stream's progress belongs to the source it reads and to the version of the job that
+    reads it: a rerun on the same source resumes where it stopped, while another source or
+    a new release starts from nothing instead of mixing its rows with old output.
     """
-    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+    from tarmac import __version__
+
+    digest = hashlib.sha1(f"{__version__}:{source}".encode("utf-8")).hexdigest()[:12]
     return f"{job_dir(spark, job)}/{digest}"
 
 
