@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 HOT_KEYS_MAX = 1000
 SALTS = 256
+# A key is only worth salting once one task would spend real time on it.
+HOT_KEY_MIN_ROWS = 50_000
 
 
-def hot_keys(rows: DataFrame, key: str, max_keys: int = HOT_KEYS_MAX) -> DataFrame:
-    """Keys holding at least ``1 / max_keys`` of the non-null keys of ``rows``.
+def hot_keys(rows: DataFrame, key: str, max_keys: int = HOT_KEYS_MAX, min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+    """Keys holding at least ``1 / max_keys`` of the non-null keys of ``rows``, and at least
+    ``min_rows`` rows.
 
     There are never more than ``max_keys`` of them, so the result can be broadcast without
     a size check. Counting is a decomposable aggregate (one partial row per key per task),
@@ -26,7 +29,8 @@ def hot_keys(rows: DataFrame, key: str, max_keys: int = HOT_KEYS_MAX) -> DataFra
     """
     counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n")).scalar()
-    return counts.where(F.col("_n") * F.lit(max_keys) >= total).select(key)
+    big = (F.col("_n") * F.lit(max_keys) >= total) & (F.col("_n") >= F.lit(min_rows))
+    return counts.where(big).select(key)
 
 
 def salted_join(
@@ -37,11 +41,14 @@ def salted_join(
     condition: Column | None = None,
     hot_from: DataFrame | None = None,
     salts: int = SALTS,
-    max_hot: int = HOT_KEYS_MAX,
+    max_hot: int | None = None,
+    min_rows: int | None = None,
 ) -> DataFrame:
     """Equi-join ``left`` and ``right`` on ``key`` (emitted once), spreading hot keys.
 
-    Hot keys are those holding at least ``1 / max_hot`` of the rows of ``hot_from``
+    Hot keys are those holding at least ``1 / max_hot`` of the rows of ``hot_from``, and at
+    least ``min_rows`` rows (defaults: the module's ``HOT_KEYS_MAX`` and
+    ``HOT_KEY_MIN_ROWS``, read at call time),
     (default ``left``; a cheaper frame with the same key distribution can stand in, such as
     raw bookings for the fact). A left row of a hot key gets a salt in ``[0, salts)`` from a
     hash of the whole row, so a retried task sees the same salt; every other left row gets
@@ -53,7 +60,10 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"salted_join supports inner and left joins, not {how!r}")
-    hot = F.broadcast(hot_keys(hot_from if hot_from is not None else left, key, max_hot).withColumn("_hot", F.lit(True)))
+    counted = hot_from if hot_from is not None else left
+    max_hot = HOT_KEYS_MAX if max_hot is None else max_hot
+    min_rows = HOT_KEY_MIN_ROWS if min_rows is None else min_rows
+    hot = F.broadcast(hot_keys(counted, key, max_hot, min_rows).withColumn("_hot", F.lit(True)))
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
     salted_left = left.join(hot, key, "left").withColumn(
         "_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int")

@@ -31,7 +31,8 @@ def _rows(df):
 
 def test_hot_keys_are_bounded(skewed):
     left, _ = skewed
-    assert [r.k for r in hot_keys(left, "k", max_keys=4).collect()] == [7]
+    assert [r.k for r in hot_keys(left, "k", max_keys=4, min_rows=1).collect()] == [7]
+    assert hot_keys(left, "k", max_keys=4, min_rows=10_000).count() == 0
     assert hot_keys(left, "k", max_keys=1000).count() <= 1000
 
 
@@ -40,7 +41,7 @@ def test_hot_keys_are_bounded(skewed):
 def test_same_rows_as_plain_join(skewed, how, with_condition):
     left, right = skewed
     cond = (F.col("t") < F.col("limit")) if with_condition else None
-    got = salted_join(left, right, "k", how, cond, salts=16, max_hot=4)
+    got = salted_join(left, right, "k", how, cond, salts=16, max_hot=4, min_rows=1)
     if cond is None:
         want = left.join(right, "k", how)
     else:
@@ -57,7 +58,7 @@ def test_hot_key_spreads_over_tasks(skewed, spark):
     try:
         for k, v in settings.items():
             spark.conf.set(k, v)
-        got = salted_join(left, right, "k", "inner", salts=16, max_hot=4).where("k = 7")
+        got = salted_join(left, right, "k", "inner", salts=16, max_hot=4, min_rows=1).where("k = 7")
         per_task = got.groupBy(F.spark_partition_id().alias("p")).count().collect()
     finally:
         for k, v in saved.items():
@@ -99,3 +100,20 @@ def test_plain_fact_join_is_split_by_adaptive_execution(spark):
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("name", ["booking_rejects", "mart_orphans", "seats_sold_per_flight"])
+def test_salted_jobs_match_their_sql(spark, odd_dir, odd_db, monkeypatch, name):
+    from tarmac import jobs
+    from tarmac.operators import skew
+    from tarmac.plans import sql
+    from tests.oracle import assert_same_rows
+
+    from tarmac.sources.parquet import read_table
+
+    # Salt every key holding 0.1% of its side, so the salted path runs on small tables.
+    monkeypatch.setattr(skew, "HOT_KEY_MIN_ROWS", 1)
+    raw = read_table(spark, odd_dir, "raw_booking")
+    assert skew.hot_keys(raw, "flight_id", skew.HOT_KEYS_MAX, 1).count() > 0
+    assert skew.hot_keys(raw, "customer_id", skew.HOT_KEYS_MAX, 1).count() > 0
+    assert_same_rows(getattr(jobs, name)(spark, odd_dir), odd_db, sql.load(name))
