@@ -17,11 +17,18 @@ from tarmac.operators.aggregates import booking_metrics
 from tarmac.plans import cleaning, facts
 
 
-def read_landed(spark: SparkSession, source: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+# Files per micro-batch unless a job asks otherwise: a backlog of landed files is worked
+# off in bounded batches instead of one batch holding everything.
+MAX_FILES_PER_TRIGGER = 1000
+
+
+def read_landed(
+    spark: SparkSession, source: str, schema: T.StructType, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
+) -> DataFrame:
     """Stream the Parquet files of a landing folder (or glob), oldest first.
 
-    ``max_files_per_trigger`` bounds each micro-batch; by default each trigger takes every
-    file that has arrived.
+    ``max_files_per_trigger`` bounds each micro-batch (``None`` takes every file that has
+    arrived).
     """
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
@@ -48,7 +55,7 @@ def append_files(df: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
 
 def flight_clean_stream(
     spark: SparkSession, source: str, out_path: str, checkpoint: str,
-    max_files_per_trigger: int | None = None, once: bool = False,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, once: bool = False,
 ) -> DataFrame:
     """Stream raw flights through the cleaning rules into the clean flight dataset."""
     clean = cleaning.clean_flights(read_landed(spark, source, schemas.RAW_FLIGHT, max_files_per_trigger))
@@ -56,7 +63,7 @@ def flight_clean_stream(
     return spark.read.parquet(out_path)
 
 
-def fact_stream(spark: SparkSession, source: str, flights: DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
+def fact_stream(spark: SparkSession, source: str, flights: DataFrame, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Typed bookings from the landing folder joined to static clean flights."""
     bookings = cleaning.clean_bookings(read_landed(spark, source, schemas.RAW_BOOKING, max_files_per_trigger))
     return facts.booking_with_flight(bookings, flights)
@@ -64,7 +71,7 @@ def fact_stream(spark: SparkSession, source: str, flights: DataFrame, max_files_
 
 def booking_fact_stream(
     spark: SparkSession, source: str, flights: DataFrame, out_path: str, checkpoint: str,
-    max_files_per_trigger: int | None = None, once: bool = False,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, once: bool = False,
 ) -> DataFrame:
     """Stream bookings onto their valid flights and append those booked before departure.
 
@@ -78,7 +85,7 @@ def booking_fact_stream(
 def booking_mart_stream(
     spark: SparkSession, source: str, flights: DataFrame, airports: DataFrame, countries: DataFrame,
     customers: DataFrame, out_path: str, checkpoint: str,
-    max_files_per_trigger: int | None = None, once: bool = False, customer_side: DataFrame | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, once: bool = False, customer_side: DataFrame | None = None,
 ) -> DataFrame:
     """Stream bookings through the fact rules and every dimension lookup into the mart.
 
@@ -95,7 +102,7 @@ def booking_mart_stream(
 
 def revenue_by_route_stream(
     spark: SparkSession, mart_path: str, out_path: str, checkpoint: str,
-    max_files_per_trigger: int | None = None, once: bool = False,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, once: bool = False,
 ) -> DataFrame:
     """Keep bookings, seats and revenue per airport pair as mart rows stream in.
 
