@@ -16,4 +16,5 @@ def test_materialize_keeps_every_row(spark):
     df = spark.range(1000).selectExpr("id", "id % 7 AS k")
     copy = workspace.materialize(df)
     assert sorted(tuple(r) for r in copy.collect()) == sorted(tuple(r) for r in df.collect())
-    assert "Scan ExistingRDD" in copy._jdf.queryExecution().executedPlan().toString() or copy.count() == 1000
+    plan = copy._jdf.queryExecution().executedPlan().toString()
+    assert "Scan ExistingRDD" in plan and "Range" not in plan
