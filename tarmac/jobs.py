@@ -23,17 +23,10 @@ from tarmac.sources.tables import bucketed_overwrite, ensure_database, quote_ide
 from tarmac.streaming import jobs as streams
 
 
-def _database(spark: SparkSession) -> str:
-    """The catalog database of published tables, created in the shared work folder if missing."""
-    ensure_database(spark, workspace.DEFAULT_DATABASE, f"{workspace.work_root(spark)}/{workspace.DEFAULT_DATABASE}.db")
-    return workspace.DEFAULT_DATABASE
-
-
 def _publish(spark: SparkSession, df: DataFrame, job: str, table: str) -> DataFrame:
     """Replace table ``airline.<table>`` with ``df`` and return the published rows."""
     root = workspace.job_dir(spark, job)
-    _database(spark)
-    name = f"{quote_ident(workspace.DEFAULT_DATABASE)}.{quote_ident(table)}"
+    name = f"{quote_ident(workspace.database(spark))}.{quote_ident(table)}"
     table_overwrite(df, name, f"{root}/{table}")
     return spark.read.table(name)
 
@@ -287,20 +280,20 @@ def csv_write_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full refresh through six staged datasets; returns the mart read from the four tables."""
     root = workspace.job_dir(spark, "refresh_staged")
-    return refresh.refresh_staged(RawInputs.from_parquet(spark, data_dir), f"{root}/stage", _database(spark), f"{root}/tables")
+    return refresh.refresh_staged(RawInputs.from_parquet(spark, data_dir), f"{root}/stage", workspace.database(spark), f"{root}/tables")
 
 
 def refresh_direct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full refresh without staging; returns the mart read from the four tables."""
     root = workspace.job_dir(spark, "refresh_direct")
-    return refresh.refresh_direct(RawInputs.from_parquet(spark, data_dir), _database(spark), f"{root}/tables")
+    return refresh.refresh_direct(RawInputs.from_parquet(spark, data_dir), workspace.database(spark), f"{root}/tables")
 
 
 def publish_staged_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the datasets from the raw tables, then replace the four tables; rows per table."""
     root = workspace.job_dir(spark, "publish_staged_tables")
     refresh.stage_datasets(RawInputs.from_parquet(spark, data_dir), f"{root}/stage")
-    return refresh.publish_staged_tables(spark, f"{root}/stage", _database(spark), f"{root}/tables")
+    return refresh.publish_staged_tables(spark, f"{root}/stage", workspace.database(spark), f"{root}/tables")
 
 
 def countries_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,15 +58,9 @@ def parquet_write_step(spark: SparkSession, data_dir: str) -> DataFrame:
     return parquet_scan(spark, path)
 
 
-def _database(spark: SparkSession) -> str:
-    root = workspace.work_root(spark)
-    tables.ensure_database(spark, workspace.DEFAULT_DATABASE, f"{root}/{workspace.DEFAULT_DATABASE}.db")
-    return workspace.DEFAULT_DATABASE
-
-
 def table_overwrite_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airport export published as table ``airport_export``, rows replaced, read back."""
-    name = f"{tables.quote_ident(_database(spark))}.`airport_export`"
+    name = f"{tables.quote_ident(workspace.database(spark))}.`airport_export`"
     tables.table_overwrite(read_table(spark, data_dir, "raw_airport"), name, f"{_dir(spark, 'table_overwrite')}/airport_export")
     return spark.read.table(name)
 
@@ -74,7 +68,7 @@ def table_overwrite_step(spark: SparkSession, data_dir: str) -> DataFrame:
 def parquet_load_tables_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five landed raw tables loaded into the catalog, in order; rows per table."""
     loaded = tables.parquet_load_tables(
-        spark, [(t, table_path(data_dir, t)) for t in RAW_TABLES], _database(spark), f"{_dir(spark, 'parquet_load_tables')}/tables"
+        spark, [(t, table_path(data_dir, t)) for t in RAW_TABLES], workspace.database(spark), f"{_dir(spark, 'parquet_load_tables')}/tables"
     )
     schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rows", T.LongType())])
     return spark.createDataFrame(loaded, schema)

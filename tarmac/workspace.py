@@ -26,6 +26,13 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+def database(spark: SparkSession, name: str = DEFAULT_DATABASE) -> str:
+    """The catalog database of published tables, created in the shared work folder if missing."""
+    location = f"{work_root(spark)}/{name}.db".replace("'", "\\'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
+    return name
+
+
 def job_dir(spark: SparkSession, job: str) -> str:
     """A fixed folder for one job's outputs; every run of the job replaces what it wrote."""
     return f"{work_root(spark)}/{job}"
