@@ -174,8 +174,10 @@ def daily_departures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and revenue from raw bookings to fact rows to mart rows."""
-    return dashboards.stage_reconciliation(
-        read_table(spark, data_dir, "raw_booking"), fact(spark, data_dir), mart(spark, data_dir)
+    raw = read_table(spark, data_dir, "raw_booking")
+    return dashboards.stage_reconciliation_one_pass(
+        raw, fact(spark, data_dir), airports(spark, data_dir), countries(spark, data_dir), customers(spark, data_dir),
+        customer_keys=raw,
     )
 
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tarmac.functions import hours_between
 from tarmac.operators.aggregates import booking_metrics, group_share, revenue
 from tarmac.operators.ranking import rank_desc_within, top_k_with_ties
-from tarmac.plans.facts import MartSides
+from tarmac.operators.joins import bounded_broadcast
+from tarmac.operators.skew import salted_join
+from tarmac.plans.facts import MartSides, airports_with_country, customers_with_country
 from tarmac.workspace import materialize
 
 PRICE_QUANTILES = (0.5, 0.9, 0.99)
@@ -173,6 +175,56 @@ def stage_reconciliation(raw_bookings: DataFrame, fact: DataFrame, mart: DataFra
     )
 
 
+def stage_reconciliation_one_pass(
+    raw_bookings: DataFrame,
+    fact: DataFrame,
+    airports: DataFrame,
+    countries: DataFrame,
+    customers: DataFrame,
+    customer_keys: DataFrame | None = None,
+) -> DataFrame:
+    """:func:`stage_reconciliation` with the fact computed once.
+
+    Each fact row reaches as many mart rows as the product of its lookups' match counts:
+    departure airport rows with a country, destination airport rows with a country, and
+    customer rows with a country. So the mart's totals are the fact's totals weighted by that
+    product, with no mart row built. The airport counts are a bounded broadcast; the
+    customer counts join on ``customer_id`` with hot customers salted (``customer_keys``
+    finds them, such as the raw bookings).
+    """
+    countries = bounded_broadcast(countries.select("country", "iso_code_2_digits"))
+    per_airport = airports_with_country(airports, countries).groupBy("airport_code").agg(F.count(F.lit(1)).alias("_n"))
+    per_airport = bounded_broadcast(per_airport)
+    per_customer = customers_with_country(customers, countries).groupBy("customer_id").agg(F.count(F.lit(1)).alias("_cn"))
+    dep = per_airport.select(F.col("airport_code").alias("departure_airport"), F.col("_n").alias("_dn"))
+    des = per_airport.select(F.col("airport_code").alias("destination_airport"), F.col("_n").alias("_sn"))
+    weighted = (
+        fact.select("departure_airport", "destination_airport", "customer_id", "price_baht", "quantity")
+        .join(dep, "departure_airport", "left")
+        .join(des, "destination_airport", "left")
+    )
+    weighted = salted_join(weighted, per_customer, "customer_id", "left", hot_from=customer_keys)
+    weight = F.coalesce(F.col("_dn") * F.col("_sn") * F.col("_cn"), F.lit(0))
+    totals = weighted.agg(
+        F.count(F.lit(1)).alias("fact_rows"),
+        F.sum(revenue()).cast("bigint").alias("fact_revenue"),
+        F.sum(weight).cast("bigint").alias("mart_rows"),
+        F.sum(revenue() * weight).cast("bigint").alias("mart_revenue"),
+    )
+    raw = raw_bookings.agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit("raw_booking").alias("stage"), "rows", F.lit(None).cast("bigint").alias("revenue_baht")
+    )
+    stages = totals.select(
+        F.explode(F.array(
+            F.struct(F.lit("booking_with_flight").alias("stage"), F.col("fact_rows").alias("rows"),
+                     F.col("fact_revenue").alias("revenue_baht")),
+            F.struct(F.lit("booking_mart").alias("stage"), F.coalesce(F.col("mart_rows"), F.lit(0)).alias("rows"),
+                     F.when(F.col("mart_rows") > 0, F.col("mart_revenue")).alias("revenue_baht")),
+        )).alias("s")
+    ).select("s.stage", "s.rows", "s.revenue_baht")
+    return raw.unionByName(stages)
+
+
 def approx_distinct_customers_by_airport(fact: DataFrame, lg_nominal_entries: int = 14) -> DataFrame:
     """Approximate distinct customers per departure airport, from Theta sketches.
 

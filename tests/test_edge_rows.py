@@ -182,3 +182,18 @@ def test_customer_reports_from_sides_equal_mart_based(spark, raw):
         tuple(r) for r in dashboards.customer_spend_rank(mart).collect())
     assert Counter(tuple(r) for r in dashboards.revenue_by_customer_country_from_sides(sides).collect()) == Counter(
         tuple(r) for r in dashboards.revenue_by_customer_country(mart).collect())
+
+
+def test_one_pass_reconciliation_equals_mart_based(spark, raw):
+    extra_airport = spark.createDataFrame([("AAA", "A Second", "A City", "Thai", "TH", "105", "201", "1, 2")], schemas.RAW_AIRPORT)
+    extra_customer = spark.createDataFrame([(2, "Bo", "Kim", "b2@example.com", "0987654321", "TH")], schemas.CUSTOMER)
+    extra_country = spark.createDataFrame([(4, "Thai Two", "66", "TH / THX", "1", "1")], schemas.RAW_COUNTRY)
+    airports = cleaning.clean_airports(raw["airports"].unionByName(extra_airport))
+    countries = cleaning.clean_countries(raw["countries"].unionByName(extra_country))
+    customers = cleaning.clean_customers(raw["customers"].unionByName(extra_customer))
+    fact = _fact(raw)
+    mart = facts.booking_mart(fact, airports, countries, customers)
+    want = Counter(tuple(r) for r in dashboards.stage_reconciliation(raw["bookings"], fact, mart).collect())
+    got = Counter(tuple(r) for r in dashboards.stage_reconciliation_one_pass(raw["bookings"], fact, airports, countries, customers).collect())
+    assert got == want
+    assert dict((r[0], r[1]) for r in want)["booking_mart"] > 3
