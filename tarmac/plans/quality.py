@@ -59,7 +59,9 @@ def booking_rejects(
 
     A booking yields a fact row exactly when its parsed time is before the latest valid
     departure of its flight id, so one summary row per flight id decides every booking: a
-    left join instead of the fact's pair-wise join. Reasons, first that holds:
+    left join instead of the fact's pair-wise join. The summary side is an aggregate already
+    partitioned by ``flight_id``, which adaptive execution cannot split around a hot
+    flight, so hot flights are salted (:func:`tarmac.operators.skew.salted_join`). Reasons, first that holds:
     ``missing_flight_id``, ``unknown_flight``, ``invalid_flight``, ``missing_booking_time``,
     ``missing_departure_time``, ``not_before_departure``. ``booking_timestamp`` is the raw text.
     """
