@@ -117,3 +117,39 @@ def test_salted_jobs_match_their_sql(spark, odd_dir, odd_db, monkeypatch, name):
     assert skew.hot_keys(raw, "flight_id", skew.HOT_KEYS_MAX, 1).count() > 0
     assert skew.hot_keys(raw, "customer_id", skew.HOT_KEYS_MAX, 1).count() > 0
     assert_same_rows(getattr(jobs, name)(spark, odd_dir), odd_db, sql.load(name))
+
+
+def test_mart_customer_join_is_split_by_adaptive_execution(spark):
+    from tarmac.plans.facts import MartSides
+
+    # Made-up routed fact rows: customer 1 holds half of them.
+    routed = spark.range(40000).select(
+        F.when(F.col("id") % 2 == 0, F.lit(1)).otherwise(F.col("id") % 700).cast("long").alias("customer_id"),
+        *[F.lit("x").alias(c) for c in ("dep_airport_name", "dep_city_name", "dep_country_code", "des_airport_name",
+                                         "des_city_name", "des_country_code", "dep_country", "des_country")],
+        F.col("id").alias("flight_id"), F.lit("AAA").alias("departure_airport"), F.lit("BBB").alias("destination_airport"),
+        F.lit(None).cast("timestamp_ntz").alias("departing_timestamp"), F.lit(1).cast("long").alias("duration_hours"),
+        F.lit(10).cast("long").alias("price_baht"), F.lit("Economy").alias("flight_class"), F.col("id").alias("booking_id"),
+        F.lit(None).cast("timestamp_ntz").alias("booking_timestamp"), F.lit(1).cast("long").alias("quantity"),
+    )
+    customers = spark.range(700).select(
+        F.col("id").alias("customer_id"), *[F.lit("y").alias(c) for c in ("first_name", "last_name", "email", "phone")],
+        F.lit("TH").alias("cus_country_code"), F.lit("Thailand").alias("country"),
+    )
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    saved = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = MartSides(routed, customers).rows().groupBy("departure_airport").count()
+        assert df.collect()[0]["count"] == 40000
+        assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
