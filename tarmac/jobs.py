@@ -252,6 +252,19 @@ def customer_country_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.customer_country_unmatched(read_table(spark, data_dir, "raw_customer"), countries(spark, data_dir))
 
 
+def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows dropped at the flight, fact and mart stages, counted per reason."""
+    raw_flights = read_table(spark, data_dir, "raw_flight")
+    raw_bookings = read_table(spark, data_dir, "raw_booking")
+    orphans = quality.mart_orphans(
+        fact(spark, data_dir), airports(spark, data_dir), countries(spark, data_dir), customers(spark, data_dir),
+        customer_keys=raw_bookings,
+    )
+    return quality.reject_reasons(
+        quality.flight_rejects(raw_flights), quality.booking_rejects(raw_bookings, raw_flights), orphans
+    )
+
+
 # --- text helpers as the generator uses them ------------------------------------------------
 
 def string_prefix(spark: SparkSession, data_dir: str) -> DataFrame:

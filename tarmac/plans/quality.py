@@ -197,3 +197,22 @@ def customer_country_unmatched(raw_customers: DataFrame, countries: DataFrame) -
     return raw_customers.select("customer_id", "country_code").join(codes, "country_code", "left_anti").select(
         "customer_id", "country_code"
     )
+
+
+def reject_reasons(flight_rejects_df: DataFrame, booking_rejects_df: DataFrame, orphans_df: DataFrame) -> DataFrame:
+    """Rows dropped at each stage, per reason: one row per (stage, reason).
+
+    ``stage`` is ``clean_flights`` for flight rejects, ``booking_with_flight`` for bookings
+    that yield no fact row and ``booking_mart`` for fact rows that reach no mart row. Each
+    count is a decomposable aggregate over its report.
+    """
+    def per_reason(df: DataFrame, stage: str) -> DataFrame:
+        return df.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(stage).alias("stage"), "reason", "rows"
+        )
+
+    return (
+        per_reason(flight_rejects_df, "clean_flights")
+        .unionByName(per_reason(booking_rejects_df, "booking_with_flight"))
+        .unionByName(per_reason(orphans_df, "booking_mart"))
+    )

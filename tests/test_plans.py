@@ -13,7 +13,7 @@ LAZY_JOBS = [
     "approx_price_quantiles_by_class", "mart_orphans", "airport_duplicate_codes", "country_code_collisions",
     "booking_duplicate_rows", "customer_relistings", "mart_duplicate_bookings", "timestamp_parse_failures",
     "fare_band_compliance", "customer_country_unmatched", "string_prefix", "first_token",
-    "customer_spend_rank", "top_routes_by_revenue",
+    "customer_spend_rank", "top_routes_by_revenue", "reject_reasons",
 ]
 
 
