@@ -46,11 +46,11 @@ def salted_join(
 ) -> DataFrame:
     """Equi-join ``left`` and ``right`` on ``key`` (emitted once), spreading hot keys.
 
-    Hot keys are those holding at least ``1 / max_hot`` of the rows of ``hot_from``, and at
-    least ``min_rows`` rows (defaults: the module's ``HOT_KEYS_MAX`` and
-    ``HOT_KEY_MIN_ROWS``, read at call time),
-    (default ``left``; a cheaper frame with the same key distribution can stand in, such as
-    raw bookings for the fact). A left row of a hot key gets a salt in ``[0, salts)`` from a
+    Hot keys are those holding at least ``1 / max_hot`` of the rows of ``hot_from`` and at
+    least ``min_rows`` rows. ``hot_from`` defaults to ``left``; a cheaper frame with the same
+    key distribution can stand in, such as the raw bookings for the fact. ``max_hot`` and
+    ``min_rows`` default to the module's ``HOT_KEYS_MAX`` and ``HOT_KEY_MIN_ROWS``, read at
+    call time. A left row of a hot key gets a salt in ``[0, salts)`` from a
     hash of the whole row, so a retried task sees the same salt; every other left row gets
     salt 0. A right row of a hot key is copied once per salt, any other right row once with
     salt 0. One join on ``(key, salt)`` then puts each hot key into ``salts`` tasks, reads
@@ -73,6 +73,8 @@ def salted_join(
         F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
     ).drop("_hot")
     return _join(salted_left, salted_right, [key, "_salt"], how, condition).drop("_salt")
+
+
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, condition: Column | None) -> DataFrame:
     if condition is None:
         return left.join(right, list(keys), how)
