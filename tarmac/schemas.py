@@ -34,7 +34,7 @@ RAW_BOOKING = _schema([
     ("quantity", T.LongType()),
 ])
 
-# The customer contract: six nullable columns, phone kept as text.
+# The declared customer schema: six nullable columns, phone kept as text.
 CUSTOMER = _schema([
     ("customer_id", T.LongType()),
     ("first_name", T.StringType()),
