@@ -11,7 +11,8 @@ from pyspark.sql import types as T
 from tarmac.functions.timestamps import _col
 
 # Optional sign, digits, and optionally a dot followed only by zeros ("12", "-3", "12.0", "12.").
-WHOLE_NUMBER_PATTERN = r"^([+-]?[0-9]+)([.]0*)?$"
+# The end anchor is \z: Java's $ would also accept a trailing line break.
+WHOLE_NUMBER_PATTERN = r"^([+-]?[0-9]+)([.]0*)?\z"
 
 
 def whole_number_text_to_long(c: Column | str) -> Column:

@@ -52,7 +52,7 @@ digits = st.text(alphabet="0123456789", min_size=1, max_size=4)
 stamp = st.builds(
     lambda y, mo, d, h, mi, se, frac, pad: f"{pad}{y:04d}-{mo:02d}-{d:02d} {h:02d}:{mi:02d}:{se:02d}{frac}{pad}",
     st.integers(0, 9999), st.integers(0, 13), st.integers(0, 32), st.integers(0, 25), st.integers(0, 61),
-    st.integers(0, 61), st.sampled_from(["", ".1", ".123456", ".1234567", ".", ".12a"]), st.sampled_from(["", " ", "  "]),
+    st.integers(0, 61), st.sampled_from(["", ".1", ".123456", ".1234567", ".", ".12a"]), st.sampled_from(["", " ", "  ", "\n", "\t"]),
 )
 texts = st.one_of(st.none(), st.text(alphabet=" \t\nAb_9.-+/é陈", max_size=12))
 
@@ -66,7 +66,7 @@ def test_parse_timestamp(spark, values):
 
 
 numbers = st.builds(lambda sign, d, tail: f"{sign}{d}{tail}", st.sampled_from(["", "+", "-", " "]), digits,
-                    st.sampled_from(["", ".0", ".", ".00", ".5", "0" * 20, "e3"]))
+                    st.sampled_from(["", ".0", ".", ".00", ".5", "0" * 20, "e3", "\n", ".0\n", " "]))
 
 
 @SETTINGS
