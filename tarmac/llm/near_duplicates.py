@@ -17,9 +17,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
+from pyspark.sql.types import ArrayType, IntegerType, LongType
 
 from tarmac.llm.columns import with_new
 from tarmac.llm.words import Words, mix, unit, word_slices
@@ -31,8 +31,10 @@ SIMILARITY = 0.8
 # A pair at similarity 0.8 misses all 28 bands of 5 coordinates with probability 0.00001.
 BANDS, BAND_SIZE = 28, 5
 COORDINATES = BANDS * BAND_SIZE
-# Leaders per bucket and pass, once the first pass has settled the groups of copies.
-LEADERS = 32
+# Further bands that split a bucket of dissimilar documents.
+BRANCHES = 3
+# Shingle sets of this many bytes in all may be broadcast.
+BROADCAST_BYTES = 64 << 20
 
 
 def _shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -111,46 +113,29 @@ def band_keys(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
 
 
-@F.arrow_udf(ArrayType(LongType()))
+@F.arrow_udf(ArrayType(IntegerType()))
 def shingle_set(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """A text's shingle occurrences, as hashes that are distinct within the text."""
+    """A text's shingle occurrences, as 32-bit hashes."""
     for texts in columns:
         parts = []
         for words in word_slices(texts):
             hashes, offsets = _shingles(words)
-            parts.append(pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(hashes.view(np.int64))))
-        yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
+            short = (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            parts.append(pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(short)))
+        yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` of (id, leader) with whether their exact similarity reaches the threshold."""
+    """Links (id, to) for the ``pairs`` (id, leader) whose exact similarity reaches the threshold."""
+    needed = pairs.select("id").union(pairs.select("leader")).distinct()
+    sets = sets.join(bounded_broadcast(needed), "id", "left_semi")
     member = sets.select(F.col("id"), F.col("shingles").alias("a"))
     leader = sets.select(F.col("id").alias("leader"), F.col("shingles").alias("b"))
     shared = F.size(F.array_intersect("a", "b"))
-    joined = pairs.join(member, "id").join(leader, "leader")
-    return joined.select("id", "leader", (shared >= SIMILARITY * (F.size("a") + F.size("b") - shared)).alias("similar"))
-
-
-def _links(buckets: DataFrame, sets: DataFrame) -> DataFrame:
-    """Verified (id, to) links, ``to`` being the smaller id.
-
-    In every bucket all documents are compared with the one of the smallest id, which settles
-    groups of copies. Those not similar to it stay, and the ``LEADERS`` smallest of them lead the
-    next pass, until no bucket holds two.
-    """
-    links, leading = None, 1
-    while True:
-        nth = F.row_number().over(Window.partitionBy("key").orderBy("id"))
-        leaders = materialize(buckets.withColumn("nth", nth).where(F.col("nth") <= leading).select("key", F.col("id").alias("leader")))
-        pairs = materialize(buckets.join(leaders, "key").where("id > leader"))
-        checked = materialize(_similar(pairs.select("id", "leader").distinct(), sets))
-        found = checked.where("similar").select("id", F.col("leader").alias("to"))
-        links = found if links is None else links.union(found)
-        settled = pairs.join(checked.where("similar"), ["id", "leader"]).select("key", "id").union(leaders)
-        buckets = materialize(buckets.join(settled.toDF("key", "id"), ["key", "id"], "left_anti"))
-        if buckets.isEmpty():
-            return links.distinct()
-        leading = LEADERS
+    leader = leader.join(bounded_broadcast(pairs.select("leader").distinct()), "leader", "left_semi")
+    size = leader.agg(F.sum(F.size("b") * 4 + 64)).first()[0] or 0
+    joined = pairs.join(member, "id").join(F.broadcast(leader) if size <= BROADCAST_BYTES else leader, "leader")
+    return joined.where(shared >= SIMILARITY * (F.size("a") + F.size("b") - shared)).select("id", F.col("leader").alias("to"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -176,6 +161,41 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = links.drop("moved")
 
 
+def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """``rows`` with each id's component so far as ``root``."""
+    return rows.join(bounded_broadcast(roots), "id", "left").withColumn("root", F.coalesce("root", "id"))
+
+
+def _grouped(buckets: DataFrame, keys: DataFrame, sets: DataFrame) -> DataFrame:
+    """(id, root) of all documents that verified links join to a smaller id.
+
+    ``buckets`` has (key, band, id); ``keys`` each id's band keys. In every bucket all documents
+    are compared with the one of the smallest id, which settles groups of copies. The others are
+    then told apart by further bands: a bucket is split by ``BRANCHES`` of the bands after its
+    own, and each part gets a new leader. A pair at the threshold shares about one of these parts
+    for every bucket it shared before, while less similar ones fall apart, so documents that only
+    have a passage in common are not compared pair by pair.
+    """
+    roots = None
+    while True:
+        leaders = materialize(buckets.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last").drop("last"))
+        pairs = materialize(buckets.join(leaders, "key").where("id > leader"))
+        found = _similar(materialize(pairs.select("id", "leader").distinct()), sets)
+        links = found if roots is None else found.union(roots)
+        roots = materialize(connected_components(materialize(links)))
+        own = _with_roots(pairs, roots)
+        lead = roots.select(F.col("id").alias("leader"), F.col("root").alias("leader_root"))
+        left = own.join(bounded_broadcast(lead), "leader", "left").where(F.col("root") != F.coalesce("leader_root", "leader"))
+        further = F.explode(F.sequence(F.col("band") + 1, F.least(F.col("band") + BRANCHES, F.lit(BANDS - 1)))).alias("next")
+        split = left.where(F.col("band") < BANDS - 1).select("id", "key", "root", further).join(keys, "id")
+        split = materialize(split.select("id", "root", F.col("next").alias("band"), F.xxhash64("key", "next", F.get("keys", F.col("next"))).alias("key")))
+        # A part whose documents are all joined already has nothing left to find.
+        open_ = split.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b").select("key")
+        buckets = materialize(split.join(bounded_broadcast(open_), "key").select("key", "band", "id"))
+        if buckets.isEmpty():
+            return roots
+
+
 def duplicate_classes(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id as ``doc_id`` and ``class_id``, the smallest id of its class.
 
@@ -189,13 +209,15 @@ def duplicate_classes(docs: DataFrame, id: str = "doc_id", text: str = "text") -
     known = marked.where("digest is not null")
     texts = materialize(known.groupBy("digest").agg(F.min("doc_id").alias("first")))
     one_each = known.join(texts, "digest").where("doc_id = first").dropDuplicates(["doc_id"])
-    keys = one_each.select(F.col("doc_id").alias("id"), F.explode("keys").alias("key"))
+    keys = one_each.select(F.col("doc_id").alias("id"), F.posexplode("keys").alias("band", "key"))
     shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key")
     buckets = materialize(keys.join(bounded_broadcast(materialize(shared)), "key"))
     members = bounded_broadcast(materialize(buckets.select("id").distinct()))
     candidates = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(members, "id", "left_semi")
     sets = materialize(candidates.select("id", shingle_set(F.col("text")).alias("shingles")).dropDuplicates(["id"]))
-    roots = connected_components(_links(buckets, sets))
+    members = bounded_broadcast(sets.select(F.col("id").alias("doc_id")))
+    own_keys = materialize(one_each.join(members, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), "keys"))
+    roots = _grouped(buckets.select("key", "band", "id"), own_keys, sets)
     first = materialize(texts.join(roots.withColumnRenamed("id", "first"), "first", "left").select("digest", F.coalesce("root", "first").alias("class_id")))
     return marked.join(first, "digest", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
