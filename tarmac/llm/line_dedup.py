@@ -24,14 +24,13 @@ NEAR_WORDS = 10
 
 
 def _words(line: Column) -> Column:
-    return F.split(line, r"\s+")
+    return F.split(line, " ")
 
 
 def _lines(docs: DataFrame, id: str, text: str) -> DataFrame:
     """(doc_id, pos, line) for every line that is not blank, trimmed."""
     rows = docs.where(F.col(id).isNotNull()).select(F.col(id).alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("pos", "raw"))
-    trimmed = F.regexp_replace("raw", r"^\s+|\s+$", "")
-    return rows.select("doc_id", "pos", trimmed.alias("line")).where("line <> ''")
+    return rows.select("doc_id", "pos", F.btrim("raw", F.lit(" \t\r\f\v")).alias("line")).where("line <> ''")
 
 
 def _halves(words: Column) -> Column:
@@ -103,17 +102,23 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     """
     rows = _lines(docs, id, text)
     line_id = F.unhex(F.md5("line"))
-    words = _words(F.col("line"))
-    hashed = materialize(rows.select(line_id.alias("line_id"), "doc_id", "pos", F.when(F.size(words) >= NEAR_WORDS - 1, _halves(words)).alias("halves")))
-    distinct = materialize(hashed.groupBy("line_id").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.first("halves").alias("halves")))
-    halves = distinct.select("line_id", F.explode("halves").alias("half"))
-    shared = materialize(halves.groupBy("half").count().where("count > 1").select("half"))
-    close = materialize(halves.join(bounded_broadcast(shared), "half").select("line_id").distinct())
-    places = distinct.join(close, "line_id").select("line_id", "first", F.col("first.doc_id").alias("doc_id"), F.col("first.pos").alias("pos"))
-    texts = rows.withColumn("line_id", line_id).join(bounded_broadcast(materialize(places)), ["line_id", "doc_id", "pos"])
+    split = rows.select(line_id.alias("line_id"), "doc_id", "pos", _words(F.col("line")).alias("words"))
+    halves = F.when(F.size("words") >= NEAR_WORDS - 1, _halves(F.col("words")))
+    hashed = materialize(split.select("line_id", "doc_id", "pos", halves.alias("halves")))
+    first = F.min(F.struct("doc_id", "pos")).alias("first")
+    distinct = materialize(hashed.groupBy("line_id").agg(first, F.count("*").alias("times"), F.first("halves").alias("halves")))
+
+    half = distinct.select("line_id", F.explode("halves").alias("half"))
+    shared = materialize(half.groupBy("half").count().where("count > 1").select("half"))
+    close = materialize(half.join(bounded_broadcast(shared), "half").select("line_id").distinct())
+    places = materialize(distinct.join(bounded_broadcast(close), "line_id").select("line_id", "first", "first.*"))
+    texts = rows.join(bounded_broadcast(places), ["doc_id", "pos"])
     lines = materialize(texts.select("line_id", "first", _words(F.col("line")).alias("words")).dropDuplicates(["line_id"]))
     near = materialize(_near_equal(lines).withColumn("near", F.lit(True)))
-    fates = materialize(distinct.select("line_id", "first").join(near, "line_id", "left"))
+
+    # All other lines occur once and stay.
+    told = distinct.select("line_id", "first", "times").join(bounded_broadcast(near), "line_id", "left").where("near or times > 1")
+    fates = bounded_broadcast(materialize(told.drop("times")))
     gone = hashed.select("line_id", "doc_id", "pos").join(fates, "line_id").where(F.col("near") | (F.struct("doc_id", "pos") != F.col("first")))
     return gone.groupBy("doc_id").agg(F.sort_array(F.collect_set("pos")).alias("places"))
 
@@ -124,7 +129,8 @@ def drop_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text")
     Null texts stay null with no lines; a text may become empty. Rows without an id stay as they
     are, and rows that repeat an id count as one document.
     """
-    gone = materialize(repeated_lines(docs, id, text)).select(F.col("doc_id").alias("_id"), F.col("places").alias("_places"))
+    places = materialize(repeated_lines(docs, id, text))
+    gone = bounded_broadcast(places.select(F.col("doc_id").alias("_id"), F.col("places").alias("_places")))
     joined = docs.join(gone, docs[id] == gone["_id"], "left")
     kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("_places", i)), "\n")
     return with_new(joined, {
