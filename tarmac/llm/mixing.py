@@ -20,7 +20,7 @@ from tarmac.workspace import materialize
 
 MAX_EPOCHS = 3
 # Documents whose keys are sorted and summed together by one task, about.
-RANGE_ROWS = 20_000
+RANGE_ROWS = 2_000
 
 WORD = r"[^\x20\x09-\x0D]+"
 
