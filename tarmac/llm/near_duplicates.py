@@ -34,7 +34,7 @@ COORDINATES = BANDS * BAND_SIZE
 # Further bands that split a bucket of dissimilar documents.
 BRANCHES = 3
 # Shingle sets of this many bytes in all may be broadcast.
-BROADCAST_BYTES = 64 << 20
+BROADCAST_BYTES = 16 << 20
 
 
 def _shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
