@@ -96,6 +96,11 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))], names=["label", "ids", "shares"])
 
 
+def _rows(lists: pa.ChunkedArray) -> list[np.ndarray]:
+    """A list column's rows as arrays."""
+    return [row for chunk in lists.chunks for row in np.split(chunk.flatten().to_numpy(), np.cumsum(chunk.value_lengths().to_numpy())[:-1])]
+
+
 @dataclass
 class LanguageModel:
     """``weights[f]`` holds feature f's weight per language, IDF and temperature included."""
@@ -156,8 +161,7 @@ def train(rows: DataFrame, text: str = "text", label: str = "lang", order: str =
     languages = sorted(set(found.column("label").to_pylist()))
     if not languages:
         return LanguageModel([], np.zeros((FEATURES, 0)), np.zeros(0))
-    ids = [np.array(x, np.int64) for x in found.column("ids").to_pylist()]
-    shares = [np.array(x) for x in found.column("shares").to_pylist()]
+    ids, shares = (_rows(found.column(c)) for c in ("ids", "shares"))
     labels = found.column("label").to_pylist()
     # Feature FEATURES is the bias, always one.
     data = [(np.append(i, FEATURES), np.append(s * idf[i] * SCALE, 1.0), languages.index(x)) for i, s, x in zip(ids, shares, labels)]
