@@ -96,11 +96,6 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))], names=["label", "ids", "shares"])
 
 
-def _rows(lists: pa.ChunkedArray) -> list[np.ndarray]:
-    """A list column's rows as arrays."""
-    return [row for chunk in lists.chunks for row in np.split(chunk.flatten().to_numpy(), np.cumsum(chunk.value_lengths().to_numpy())[:-1])]
-
-
 @dataclass
 class LanguageModel:
     """``weights[f]`` holds feature f's weight per language, IDF and temperature included."""
@@ -120,25 +115,34 @@ def _leader_weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
     return np.where(np.abs(z) <= L1, 0.0, (np.sign(z) * L1 - z) / ((BETA + np.sqrt(n)) / ALPHA + L2))
 
 
-def _fit(rows: list[tuple[np.ndarray, np.ndarray, int]], classes: int) -> tuple[np.ndarray, float]:
-    """Train on four rows in five, then pick the temperature on the fifth."""
+def _fit(features: np.ndarray, amounts: np.ndarray, starts: np.ndarray, labels: np.ndarray, classes: int) -> tuple[np.ndarray, float]:
+    """Train on four rows in five, then pick the temperature on the fifth.
+
+    Row i has the features and values from ``starts[i]`` to ``starts[i + 1]``, and a bias of one.
+    """
+
+    def row(i: int) -> tuple[np.ndarray, np.ndarray]:
+        own = slice(starts[i], starts[i + 1])
+        return np.append(features[own], FEATURES), np.append(amounts[own], 1.0)
+
+    rows = np.random.default_rng(0).permutation(len(labels))
     z, n = np.zeros((FEATURES + 1, classes)), np.zeros((FEATURES + 1, classes))
     held_out = rows[::5] if len(rows) >= 50 else rows
-    train = [r for i, r in enumerate(rows) if i % 5] if len(rows) >= 50 else rows
+    train = np.delete(rows, np.s_[::5]) if len(rows) >= 50 else rows
     for _ in range(EPOCHS):
-        for ids, values, label in train:
+        for i in train:
+            ids, values = row(i)
             w = _leader_weights(z[ids], n[ids])
             error = _softmax(values @ w)
-            error[label] -= 1.0
+            error[labels[i]] -= 1.0
             g = values[:, None] * error
             sigma = (np.sqrt(n[ids] + g * g) - np.sqrt(n[ids])) / ALPHA
             z[ids] += g - sigma * w
             n[ids] += g * g
     weights = _leader_weights(z, n)
-    logits = np.array([values @ weights[ids] for ids, values, _ in held_out])
-    labels = np.array([label for *_, label in held_out])
+    logits = np.array([values @ weights[ids] for ids, values in map(row, held_out)])
     heats = np.geomspace(0.25, 20.0, 60)
-    loss = [-np.log(_softmax(logits / t)[np.arange(len(labels)), labels] + 1e-12).mean() for t in heats]
+    loss = [-np.log(_softmax(logits / t)[np.arange(len(held_out)), labels[held_out]] + 1e-12).mean() for t in heats]
     return weights, float(heats[int(np.argmin(loss))])
 
 
@@ -161,12 +165,12 @@ def train(rows: DataFrame, text: str = "text", label: str = "lang", order: str =
     languages = sorted(set(found.column("label").to_pylist()))
     if not languages:
         return LanguageModel([], np.zeros((FEATURES, 0)), np.zeros(0))
-    ids, shares = (_rows(found.column(c)) for c in ("ids", "shares"))
-    labels = found.column("label").to_pylist()
-    # Feature FEATURES is the bias, always one.
-    data = [(np.append(i, FEATURES), np.append(s * idf[i] * SCALE, 1.0), languages.index(x)) for i, s, x in zip(ids, shares, labels)]
-    data = [data[i] for i in np.random.default_rng(0).permutation(len(data))]
-    weights, heat = _fit(data, len(languages))
+    labels = np.array([languages.index(x) for x in found.column("label").to_pylist()])
+    ids = found.column("ids").combine_chunks()
+    starts = np.append(0, np.cumsum(ids.value_lengths().to_numpy()))
+    ids, shares = ids.flatten().to_numpy(), found.column("shares").combine_chunks().flatten().to_numpy()
+    amounts = shares * (idf * SCALE).astype(np.float32)[ids]
+    weights, heat = _fit(ids, amounts, starts, labels, len(languages))
     return LanguageModel(languages, (weights[:-1] * (idf * SCALE)[:, None] / heat).astype(np.float32), weights[-1] / heat)
 
 
