@@ -322,19 +322,17 @@ def countries_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def _generated(spark: SparkSession, df: DataFrame, job: str, file: str, schema) -> DataFrame:
     path = f"{workspace.job_dir(spark, job)}/{file}"
     csv_write(df, path)
-    return csv_scan_declared(spark, path, schema, multi_line=True)
+    return csv_scan_declared(spark, path, schema, multi_line=False)
 
 
-def generate_flights(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """As many synthetic flights as the landed flight table has rows, written as a headered file."""
-    n = read_table(spark, data_dir, "raw_flight").count()
+def generate_flights(spark: SparkSession, data_dir: str, seed: int = 0, n: int = 200_000) -> DataFrame:
+    """``n`` synthetic flights between landed airports, written as a headered file."""
     flights_df = generate.generate_flights(spark, read_table(spark, data_dir, "raw_airport"), seed, n)
     return _generated(spark, flights_df, "generate_flights", "flight.csv", schemas.FLIGHT)
 
 
-def generate_customers(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """As many synthetic customers as the landed customer table has rows, written as a headered file."""
-    n = read_table(spark, data_dir, "raw_customer").count()
+def generate_customers(spark: SparkSession, data_dir: str, seed: int = 0, n: int = 100_000) -> DataFrame:
+    """``n`` synthetic customers from landed countries, written as a headered file."""
     customers_df = generate.generate_customers(spark, read_table(spark, data_dir, "raw_country"), seed, n)
     return _generated(spark, customers_df, "generate_customers", "customer.csv", schemas.CUSTOMER)
 
@@ -354,15 +352,14 @@ def generate_bookings(spark: SparkSession, data_dir: str, seed: int = 0) -> Data
     return _generated(spark, bookings_df, "generate_bookings", "booking.csv", schemas.BOOKING)
 
 
-def generate_dataset(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """The five raw input files at the size of the landed tables; one row per file with its rows.
+def generate_dataset(
+    spark: SparkSession, data_dir: str, seed: int = 0, n_flights: int = 200_000, n_customers: int = 100_000, n_bookings: int = 1_000_000
+) -> DataFrame:
+    """The five raw input files at the given sizes; one row per file with its rows.
 
     Bookings refer to the first 5% of flight ids and 10% of customer ids, the proportions of
     the generator's default sizes.
     """
-    n_flights = read_table(spark, data_dir, "raw_flight").count()
-    n_customers = read_table(spark, data_dir, "raw_customer").count()
-    n_bookings = read_table(spark, data_dir, "raw_booking").count()
     return generate.generate_dataset(
         spark,
         read_table(spark, data_dir, "raw_airport"),
@@ -385,7 +382,7 @@ def _landed(data_dir: str, table: str) -> str:
 
 
 def _stream_database(spark: SparkSession, state: str) -> str:
-    database = f"{workspace.DEFAULT_DATABASE}_stream_{state.rsplit('/', 1)[-1]}"
+    database = f"{workspace.DEFAULT_DATABASE}_{'_'.join(state.split('/')[-2:])}"
     ensure_database(spark, database, f"{state}/{database}.db")
     return database
 

@@ -66,7 +66,8 @@ def salted_join(
     hot = F.broadcast(hot_keys(counted, key, max_hot, min_rows).withColumn("_hot", F.lit(True)))
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
     salted_left = left.join(hot, key, "left").withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int")
+        # Rows without a key match nothing and may go anywhere.
+        "_salt", F.when(F.col("_hot") | F.col(key).isNull(), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int")
     ).drop("_hot")
     salted_right = right.join(hot, key, "left").withColumn(
         "_salt",

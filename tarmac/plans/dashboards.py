@@ -209,7 +209,7 @@ def stage_reconciliation_one_pass(
         F.count(F.lit(1)).alias("fact_rows"),
         F.sum(revenue()).cast("bigint").alias("fact_revenue"),
         F.sum(weight).cast("bigint").alias("mart_rows"),
-        F.sum(revenue() * weight).cast("bigint").alias("mart_revenue"),
+        F.sum(F.when(weight > 0, revenue() * weight)).cast("bigint").alias("mart_revenue"),
     )
     raw = raw_bookings.agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit("raw_booking").alias("stage"), "rows", F.lit(None).cast("bigint").alias("revenue_baht")

@@ -128,7 +128,7 @@ def load_customers_typed(
     its rows are replaced. Returns the table's rows.
     """
     ensure_database(spark, database)
-    return csv_load_typed(spark, path, schema, _table(database, "customer"), f"{table_dir.rstrip('/')}/customer")
+    return csv_load_typed(spark, path, schema, _table(database, "customer"), f"{table_dir.rstrip('/')}/customer", multi_line=True)
 
 
 def typed_customers(customers: DataFrame, schema: T.StructType = schemas.CUSTOMER) -> DataFrame:

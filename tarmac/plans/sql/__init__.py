@@ -2,6 +2,7 @@
 
 Each file is one DuckDB-dialect query over views named like the raw tables (``raw_flight``,
 ``raw_booking``, ``raw_customer``, ``raw_airport``, ``raw_country``, ``country_html``).
+``{fact}`` and ``{mart}`` stand for the rows of ``booking_with_flight`` and ``booking_mart``.
 The tests run these on small data and compare them with the Spark jobs.
 """
 
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
+_BASES = {"mart": "booking_mart", "fact": "booking_with_flight"}
 
 
 def names() -> list[str]:
@@ -19,4 +21,8 @@ def names() -> list[str]:
 
 def load(name: str) -> str:
     """The reference SQL of job ``name``."""
-    return (_HERE / f"{name}.sql").read_text()
+    text = (_HERE / f"{name}.sql").read_text()
+    for alias, base in _BASES.items():
+        if f"{{{alias}}}" in text:
+            text = text.replace(f"{{{alias}}}", f"(\n{load(base)}) AS {alias}")
+    return text

@@ -131,10 +131,13 @@ def csv_load_typed(
     table: str,
     table_path: str,
     sep: str = ",",
-    multi_line: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Load headered text under a declared schema into a table, replacing its rows.
 
+    ``multi_line`` allows line breaks inside quoted values, but then each file is read by one
+    task; such exports should arrive as many files.
+
     The rows are first written to ``<table_path>__incoming``, so a header mismatch or a
     malformed row fails the load before the table is touched. The table is created if
     missing. Returns the table's rows.

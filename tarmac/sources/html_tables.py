@@ -22,13 +22,13 @@ DATA_CELL = r"(?is)<td\b"
 def cell_text(cell: Column) -> Column:
     """Visible text of a cell: tags removed, entities decoded, white space collapsed.
 
-    Line breaks and runs of two or more white-space characters become one blank, and the
+    Each run of white space becomes one blank, and the
     ends are trimmed, so a cell padded with a line break and blanks gives its bare text.
     Entities (``&amp;``, ``&#39;``, ...) are decoded by the JVM's HTML unescaper.
     """
     text = F.regexp_replace(cell, r"(?s)<[^>]*>", "")
     text = F.reflect(F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), text)
-    text = F.regexp_replace(text, r"[\r\n]+|\s{2,}", " ")
+    text = F.regexp_replace(text, r"\s+", " ")
     return F.trim(text)
 
 

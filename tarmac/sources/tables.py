@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,11 +25,15 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
 def table_overwrite(df: DataFrame, table: str, path: str, fmt: str = "parquet") -> None:
     """Replace the rows of catalog table ``table`` with ``df``, creating it if missing.
 
-    The table's files live at ``path``. Giving the location explicitly lets a rerun replace
-    a table whose folder was left behind by an earlier, interrupted session. ``df`` must not
-    read from ``path`` itself, since the old files are removed before the new ones land.
+    The rows are first written to a new folder under ``path``; only then does the table point
+    there. A failed write leaves the old table readable, and readers never wait for a long one.
+    Earlier folders stay until someone removes them, as a running reader may still use them.
     """
-    df.write.mode("overwrite").format(fmt).option("path", path).saveAsTable(table)
+    folder = f"{path.rstrip('/')}/{uuid.uuid4().hex}"
+    df.write.format(fmt).save(folder)
+    spark = df.sparkSession
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"CREATE TABLE {table} USING {fmt} LOCATION '" + folder.replace("'", "\\'") + "'")
 
 
 def parquet_load_tables(
@@ -52,6 +57,8 @@ def parquet_load_tables(
 def register_table(spark: SparkSession, table: str, path: str, fmt: str = "parquet") -> DataFrame:
     """Name the dataset at ``path`` as ``table`` if no such table exists; returns its rows."""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING {fmt} LOCATION '" + path.replace("'", "\\'") + "'")
+    # The session may still hold the file list of an earlier read.
+    spark.catalog.refreshTable(table)
     return spark.read.table(table)
 
 

@@ -70,3 +70,25 @@ def test_mart_and_route_streams_restart(spark, odd_dir, tmp_path):
     assert _rows(routes) == _rows(dashboards.revenue_by_route(batch_mart))
     routes = streams.revenue_by_route_stream(spark, mart_out, routes_out, routes_ck)
     assert _rows(routes) == _rows(dashboards.revenue_by_route(batch_mart))
+
+
+def test_jobs_continue_after_new_files(spark, small_dir, tmp_path):
+    """A second run in one session adds exactly what landed in between."""
+    from pyspark.sql import functions as F
+
+    from tarmac import jobs
+
+    landing = str(tmp_path / "landing")
+    for name in ("raw_flight", "raw_customer", "raw_airport", "raw_country"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{landing}/{name}.parquet")
+    bookings = spark.read.parquet(f"{small_dir}/raw_booking.parquet")
+    late = F.pmod(F.hash("booking_id", "quantity"), F.lit(2)) == 0
+    bookings.where(late).write.mode("append").parquet(f"{landing}/raw_booking.parquet")
+    names = ("booking_fact_stream", "booking_mart_stream", "revenue_by_route_stream")
+    for name in names:
+        getattr(jobs, name)(spark, landing).count()
+    bookings.where(~late).write.mode("append").parquet(f"{landing}/raw_booking.parquet")
+    for name, batch in zip(names, ("booking_with_flight", "booking_mart", "revenue_by_route")):
+        streamed = getattr(jobs, name)(spark, landing)
+        expected = getattr(jobs, batch)(spark, small_dir)
+        assert streamed.exceptAll(expected).isEmpty() and expected.exceptAll(streamed).isEmpty(), name
