@@ -146,12 +146,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     so ids only fall and the links end as a forest; then paths to the roots are halved.
     """
     while True:
-        nearest = links.groupBy("id").agg(F.min("to").alias("parent"), F.count("*").alias("n"))
-        tied = links.join(nearest.where("n > 1"), "id").where(F.col("to") > F.col("parent"))
-        moved = tied.select(F.col("to").alias("id"), F.col("parent").alias("to"))
-        more = moved.isEmpty()
-        links = materialize(nearest.select("id", F.col("parent").alias("to")).union(moved).distinct())
-        if more:
+        nearest = links.groupBy("id").agg(F.min("to").alias("parent"))
+        moved = F.col("to") > F.col("parent")
+        turned = links.join(nearest, "id").select(F.when(moved, F.col("to")).otherwise(F.col("id")).alias("id"), F.col("parent").alias("to"), moved.alias("moved"))
+        turned = materialize(turned.groupBy("id", "to").agg(F.max("moved").alias("moved")))
+        links = turned.drop("moved")
+        if turned.where("moved").isEmpty():
             break
     while True:
         up = links.select(F.col("id").alias("to"), F.col("to").alias("above"))
@@ -161,11 +161,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = links.drop("moved")
 
 
-def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    """``rows`` with each id's component so far as ``root``."""
-    return rows.join(bounded_broadcast(roots), "id", "left").withColumn("root", F.coalesce("root", "id"))
-
-
 def _grouped(buckets: DataFrame, keys: DataFrame, sets: DataFrame) -> DataFrame:
     """(id, root) of all documents that verified links join to a smaller id.
 
@@ -182,16 +177,16 @@ def _grouped(buckets: DataFrame, keys: DataFrame, sets: DataFrame) -> DataFrame:
         pairs = materialize(buckets.join(leaders, "key").where("id > leader"))
         found = _similar(materialize(pairs.select("id", "leader").distinct()), sets)
         links = found if roots is None else found.union(roots)
-        roots = materialize(connected_components(materialize(links)))
-        own = _with_roots(pairs, roots)
+        roots = connected_components(materialize(links))
+        own = pairs.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
         lead = roots.select(F.col("id").alias("leader"), F.col("root").alias("leader_root"))
-        left = own.join(bounded_broadcast(lead), "leader", "left").where(F.col("root") != F.coalesce("leader_root", "leader"))
+        left = own.join(lead, "leader", "left").where(F.col("root") != F.coalesce("leader_root", "leader"))
         further = F.explode(F.sequence(F.col("band") + 1, F.least(F.col("band") + BRANCHES, F.lit(BANDS - 1)))).alias("next")
         split = left.where(F.col("band") < BANDS - 1).select("id", "key", "root", further).join(keys, "id")
         split = materialize(split.select("id", "root", F.col("next").alias("band"), F.xxhash64("key", "next", F.get("keys", F.col("next"))).alias("key")))
         # A part whose documents are all joined already has nothing left to find.
         open_ = split.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b").select("key")
-        buckets = materialize(split.join(bounded_broadcast(open_), "key").select("key", "band", "id"))
+        buckets = materialize(split.join(open_, "key").select("key", "band", "id"))
         if buckets.isEmpty():
             return roots
 
@@ -211,11 +206,11 @@ def duplicate_classes(docs: DataFrame, id: str = "doc_id", text: str = "text") -
     one_each = known.join(texts, "digest").where("doc_id = first").dropDuplicates(["doc_id"])
     keys = one_each.select(F.col("doc_id").alias("id"), F.posexplode("keys").alias("band", "key"))
     shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key")
-    buckets = materialize(keys.join(bounded_broadcast(materialize(shared)), "key"))
+    buckets = materialize(keys.join(materialize(shared), "key"))
     members = bounded_broadcast(materialize(buckets.select("id").distinct()))
     candidates = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(members, "id", "left_semi")
     sets = materialize(candidates.select("id", shingle_set(F.col("text")).alias("shingles")).dropDuplicates(["id"]))
-    members = bounded_broadcast(sets.select(F.col("id").alias("doc_id")))
+    members = sets.select(F.col("id").alias("doc_id"))
     own_keys = materialize(one_each.join(members, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), "keys"))
     roots = _grouped(buckets.select("key", "band", "id"), own_keys, sets)
     first = materialize(texts.join(roots.withColumnRenamed("id", "first"), "first", "left").select("digest", F.coalesce("root", "first").alias("class_id")))
