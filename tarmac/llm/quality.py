@@ -85,7 +85,9 @@ def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4) -> np.ndarray
     x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
     w, m, v = np.zeros(x.shape[1]), 0.0, 0.0
     for t in range(1, STEPS + 1):
-        g = x.T @ (_sigmoid(x @ w) - y) / len(y) + penalty * w
+        # Products stay in the precision of x, which would otherwise be copied in every step.
+        error = _sigmoid(x @ w.astype(x.dtype)) - y
+        g = x.T @ error.astype(x.dtype) / len(y) + penalty * w
         m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
         w = w - 0.2 * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.99**t)) + 1e-8)
     return w
