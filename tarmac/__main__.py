@@ -38,14 +38,18 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir", help="folder holding raw_flight.parquet, raw_booking.parquet, ...")
     parser.add_argument("output", nargs="?", help="where to write the result (replaced)")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    parser.add_argument("--database", help="database to publish to, for the refresh jobs")
     parser.add_argument("--ui", action="store_true", help="serve Spark's web UI while the job runs")
     args = parser.parse_args(argv)
+    options = {"database": args.database} if args.database else {}
+    if options and "database" not in inspect.signature(registry[args.job]).parameters:
+        parser.error(f"{args.job} publishes to no database of choice")
 
     builder = SparkSession.builder.appName(f"tarmac-{args.job}")
     if not args.ui:
         builder = builder.config("spark.ui.enabled", "false")
     spark = builder.getOrCreate()
-    result = registry[args.job](spark, args.data_dir)
+    result = registry[args.job](spark, args.data_dir, **options)
     if args.output and args.format == "csv":
         csv_write(result, args.output)
     elif args.output:

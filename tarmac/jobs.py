@@ -15,7 +15,7 @@ from tarmac import schemas, workspace
 from tarmac.functions import first_token as first_word_of
 from tarmac.functions import string_prefix as prefix_of
 from tarmac.operators.joins import bounded_broadcast
-from tarmac.plans import cleaning, dashboards, facts, generate, quality, refresh
+from tarmac.plans import cleaning, customers as customer_reports, dashboards, facts, generate, network, quality, refresh
 from tarmac.plans.refresh import RawInputs
 from tarmac.sources.csv import csv_scan_declared, csv_write
 from tarmac.sources.parquet import parquet_scan, parquet_write, read_table
@@ -191,6 +191,26 @@ def approx_price_quantiles_by_class(spark: SparkSession, data_dir: str) -> DataF
     return dashboards.approx_price_quantiles_by_class(flights(spark, data_dir))
 
 
+def booking_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by month of first booking, and how many of them booked in each later month."""
+    return customer_reports.booking_cohorts(fact(spark, data_dir))
+
+
+def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer scored from 1 to 5 on recency, frequency and spend."""
+    return customer_reports.customer_rfm(fact(spark, data_dir))
+
+
+def onward_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first onward flight for the passengers of every clean flight."""
+    return network.onward_connections(flights(spark, data_dir))
+
+
+def seat_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seats expected per departure airport in the next twelve months, with a test on the last twelve."""
+    return network.seat_forecast(fact(spark, data_dir))
+
+
 # --- data quality ---------------------------------------------------------------------------
 
 def flight_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,16 +312,29 @@ def csv_write_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_scan_declared(spark, path, schemas.RAW_FLIGHT, multi_line=True)
 
 
-def refresh_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_staged(spark: SparkSession, data_dir: str, database: str = workspace.DEFAULT_DATABASE) -> DataFrame:
     """Full refresh through six staged datasets; returns the mart read from the four tables."""
     root = workspace.job_dir(spark, "refresh_staged")
-    return refresh.refresh_staged(RawInputs.from_parquet(spark, data_dir), f"{root}/stage", workspace.database(spark), f"{root}/tables")
+    return refresh.refresh_staged(RawInputs.from_parquet(spark, data_dir), f"{root}/stage", workspace.database(spark, database), f"{root}/tables_{database}")
+
 
+def refresh_direct(spark: SparkSession, data_dir: str, database: str = workspace.DEFAULT_DATABASE) -> DataFrame:
+    """Full refresh without staging; returns the mart read from the four tables.
 
-def refresh_direct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full refresh without staging; returns the mart read from the four tables."""
+    Customers are landed as headered text first and loaded from there, null as ``\\N``.
+    """
     root = workspace.job_dir(spark, "refresh_direct")
-    return refresh.refresh_direct(RawInputs.from_parquet(spark, data_dir), workspace.database(spark), f"{root}/tables")
+    inputs = RawInputs.from_parquet(spark, data_dir)
+    customer_file = f"{root}/customer.csv"
+    csv_write(inputs.customers, customer_file, null_text="\\N")
+    return refresh.refresh_direct(inputs, customer_file, workspace.database(spark, database), f"{root}/tables_{database}", null_text="\\N")
+
+
+def refresh_from_files(spark: SparkSession, data_dir: str, database: str = workspace.DEFAULT_DATABASE) -> DataFrame:
+    """Full refresh from the text files ``airport.csv``, ``flight.csv``, ``country.csv``, ``customer.csv``
+    and ``booking.csv`` of ``data_dir``; returns the mart read from the four tables."""
+    root = workspace.job_dir(spark, "refresh_from_files")
+    return refresh.refresh_from_files(spark, data_dir, workspace.database(spark, database), f"{root}/tables_{database}")
 
 
 def publish_staged_tables(spark: SparkSession, data_dir: str) -> DataFrame:

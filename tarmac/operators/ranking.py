@@ -7,6 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.operators.joins import bounded_broadcast
+from tarmac.workspace import materialize
+
+# Groups whose cut points may be broadcast: at 2 KB each, 20 MB in all.
+CUT_POINT_GROUPS = 10_000
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on same-named columns where null equals null; right-side keys are dropped.
@@ -54,8 +60,7 @@ def rank_desc_within(
     cuts = hist.groupBy(*groups).agg(
         F.percentile_approx(value, qs, 10 * buckets).alias("_cuts")
     )
-    # One row of cut points per group: adaptive execution broadcasts it once measured.
-    hist = join_null_safe(hist, cuts, groups, "left")
+    hist = join_null_safe(hist, bounded_broadcast(materialize(cuts), CUT_POINT_GROUPS), groups, "left")
     hist = hist.withColumn(
         "_b", F.size(F.filter("_cuts", lambda x: x < F.col(value)))
     ).drop("_cuts")
@@ -76,6 +81,30 @@ def rank_desc_within(
     return join_null_safe(df, ranked, [*groups, value], "left")
 
 
+def score_by_rank(df: DataFrame, value: str, score_col: str, levels: int = 5, ranges: int = 256) -> DataFrame:
+    """Add ``score_col``: 1 plus ``levels`` times the share of rows with a strictly smaller number, rounded down.
+
+    Scores run from 1 to ``levels``, are exact, and equal values share one; a null value scores
+    null and does not count. Rows are collapsed to distinct values, whose running count is taken
+    inside ``ranges`` value ranges, so no task sorts them all. The lowest value of each score, at
+    most ``levels`` of them, then scores the rows without a join.
+    """
+    hist = materialize(df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n")))
+    probes = [i / ranges for i in range(1, ranges)]
+    cuts, total = hist.agg(F.percentile_approx(value, probes, 10 * ranges), F.sum("_n")).first()
+    if not total:
+        return df.withColumn(score_col, F.lit(None).cast("int"))
+    hist = hist.withColumn("_range", F.size(F.filter(F.lit(sorted(set(cuts))), lambda x: x < F.col(value))))
+    lower = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    per_range = hist.groupBy("_range").agg(F.sum("_n").alias("_rows"))
+    per_range = per_range.select("_range", F.coalesce(F.sum("_rows").over(lower), F.lit(0)).alias("_below"))
+    inside = Window.partitionBy("_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    smaller = F.col("_below") + F.coalesce(F.sum("_n").over(inside), F.lit(0))
+    scored = hist.join(F.broadcast(per_range), "_range").select(value, (F.floor(smaller * levels / total) + 1).alias("score"))
+    lowest = scored.groupBy("score").agg(F.min(value).alias("low")).orderBy(F.desc("score")).collect()
+    return df.withColumn(score_col, F.coalesce(*[F.when(F.col(value) >= r.low, r.score) for r in lowest]).cast("int"))
+
+
 def top_k_with_ties(df: DataFrame, value: str, k: int, rank_col: str = "rank") -> DataFrame:
     """Rows whose rank by descending ``value`` is at most ``k``; ties at the cut are all kept.
 

@@ -6,7 +6,7 @@ Two variants give the same tables:
   four tables from them. A stage that fails leaves earlier stages intact, and the
   published tables are only touched once every dataset is staged.
 * :func:`refresh_direct` publishes straight from lazy plans over the raw inputs, with
-  customers going through a typed load.
+  customers going through a typed load. :func:`refresh_from_files` does so for raw text files.
 
 Both replace rows on every run, so running again, or after a stop at any point, leaves
 the same tables. Tables are published one at a time and the first failure raises, so no
@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from tarmac import schemas
 from tarmac.plans import cleaning, facts
-from tarmac.sources.csv import csv_load_typed
+from tarmac.sources.csv import csv_load_typed, csv_scan_named, csv_stage_typed
 from tarmac.sources.parquet import parquet_scan, parquet_write, read_table
 from tarmac.sources.tables import ensure_database, parquet_load_tables, quote_ident, table_overwrite
 
@@ -57,6 +57,21 @@ class RawInputs:
 
         return cls(read("raw_flight"), read("raw_booking"), read("raw_customer"), read("raw_airport"), read("raw_country"))
 
+    @classmethod
+    def from_csv(cls, spark: SparkSession, raw_dir: str) -> RawInputs:
+        """The headered text files ``flight.csv`` ... ``country.csv`` of a folder; empty fields are null.
+
+        Values may hold line breaks, so a file is read by one task; large exports should arrive
+        as folders of many files.
+        """
+        def read(name: str, schema: T.StructType) -> DataFrame:
+            return csv_scan_named(spark, f"{raw_dir.rstrip('/')}/{name}.csv", schema, multi_line=True)
+
+        return cls(
+            read("flight", schemas.RAW_FLIGHT), read("booking", schemas.RAW_BOOKING), read("customer", schemas.CUSTOMER),
+            read("airport", schemas.RAW_AIRPORT), read("country", schemas.RAW_COUNTRY),
+        )
+
 
 def _table(database: str, name: str) -> str:
     return f"{quote_ident(database)}.{quote_ident(name)}"
@@ -131,41 +146,35 @@ def load_customers_typed(
     return csv_load_typed(spark, path, schema, _table(database, "customer"), f"{table_dir.rstrip('/')}/customer", multi_line=True)
 
 
-def typed_customers(customers: DataFrame, schema: T.StructType = schemas.CUSTOMER) -> DataFrame:
-    """A typed load of customers already landed in a typed format such as Parquet.
-
-    The stored column names, order and types play the part of a text file's header: they
-    must match the declared schema exactly, else this raises before anything is written.
-    """
-    stored = [(f.name, f.dataType) for f in customers.schema.fields]
-    declared = [(f.name, f.dataType) for f in schema.fields]
-    if stored != declared:
-        raise ValueError(f"customer input does not match the declared schema: {stored} != {declared}")
-    return cleaning.clean_customers(customers)
-
-
 def refresh_direct(
-    inputs: RawInputs,
-    database: str,
-    table_dir: str,
-    customer_file: str | None = None,
+    inputs: RawInputs, customer_file: str, database: str, table_dir: str, null_text: str = ""
 ) -> DataFrame:
     """Publish the four tables straight from lazy plans and return the mart read from them.
 
-    Customers are loaded under the declared schema: from ``customer_file`` (headered text,
-    header checked) when given, else from ``inputs.customers`` with its stored schema
-    checked. Tables are written in the same order as the staged refresh.
+    Customers come from ``customer_file``, headered text with the declared columns in order, in
+    which ``null_text`` stands for null. The file is loaded and checked whole before any table
+    changes. Tables are written in the same order as the staged refresh.
     """
     spark = inputs.flights.sparkSession
-    ensure_database(spark, database)
     root = table_dir.rstrip("/")
-    customers = None if customer_file else typed_customers(inputs.customers)
+    customers = csv_stage_typed(spark, customer_file, schemas.CUSTOMER, f"{root}/customer__incoming", multi_line=True, null_text=null_text)
+    ensure_database(spark, database)
     fact = facts.booking_with_flight(cleaning.clean_bookings(inputs.bookings), cleaning.clean_flights(inputs.flights))
-    table_overwrite(fact, _table(database, "booking_with_flight"), f"{root}/booking_with_flight")
-    table_overwrite(cleaning.clean_airports(inputs.airports), _table(database, "airport"), f"{root}/airport")
-    table_overwrite(cleaning.clean_countries(inputs.countries), _table(database, "country"), f"{root}/country")
-    if customer_file:
-        load_customers_typed(spark, customer_file, database, table_dir)
-    else:
-        table_overwrite(customers, _table(database, "customer"), f"{root}/customer")
+    outputs = {
+        "booking_with_flight": fact,
+        "airport": cleaning.clean_airports(inputs.airports),
+        "country": cleaning.clean_countries(inputs.countries),
+        "customer": customers,
+    }
+    for table, rows in outputs.items():
+        table_overwrite(rows, _table(database, table), f"{root}/{table}")
     return mart_from_tables(spark, database)
+
+
+def refresh_from_files(spark: SparkSession, raw_dir: str, database: str, table_dir: str) -> DataFrame:
+    """Publish the four tables from the five raw text files of ``raw_dir``; returns the mart read from them.
+
+    A missing file or column, or a customer header other than the declared columns in order,
+    raises before any table changes.
+    """
+    return refresh_direct(RawInputs.from_csv(spark, raw_dir), f"{raw_dir.rstrip('/')}/customer.csv", database, table_dir)

@@ -2,7 +2,8 @@
 
 Each file is one DuckDB-dialect query over views named like the raw tables (``raw_flight``,
 ``raw_booking``, ``raw_customer``, ``raw_airport``, ``raw_country``, ``country_html``).
-``{fact}`` and ``{mart}`` stand for the rows of ``booking_with_flight`` and ``booking_mart``.
+``{flight}``, ``{fact}`` and ``{mart}`` stand for the rows of ``clean_flights``, ``booking_with_flight``
+and ``booking_mart``.
 The tests run these on small data and compare them with the Spark jobs.
 """
 
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-_BASES = {"mart": "booking_mart", "fact": "booking_with_flight"}
+_BASES = {"mart": "booking_mart", "fact": "booking_with_flight", "flight": "clean_flights"}
 
 
 def names() -> list[str]:

@@ -20,9 +20,10 @@ from pyspark.sql import types as T
 from tarmac.sources.tables import table_overwrite
 
 
-def csv_read_options(sep: str = ",", multi_line: bool = False) -> dict[str, str]:
+def csv_read_options(sep: str = ",", multi_line: bool = False, null_text: str = "") -> dict[str, str]:
     """Reader options matching :func:`csv_write`: header, doubled quotes, blanks kept."""
     return {
+        "nullValue": null_text,
         "header": "true",
         "sep": sep,
         "quote": '"',
@@ -34,10 +35,11 @@ def csv_read_options(sep: str = ",", multi_line: bool = False) -> dict[str, str]
     }
 
 
-def csv_write_options(sep: str = ",") -> dict[str, str]:
+def csv_write_options(sep: str = ",", null_text: str = "") -> dict[str, str]:
     """Writer options: header, quotes only where needed, doubled embedded quotes, blanks and
     microseconds kept (Spark's defaults trim blanks and cut timestamps to milliseconds)."""
     return {
+        "nullValue": null_text,
         "header": "true",
         "sep": sep,
         "quote": '"',
@@ -108,7 +110,7 @@ def csv_scan_override(
 
 
 def csv_scan_declared(
-    spark: SparkSession, path: str, schema: T.StructType, sep: str = ",", multi_line: bool = False
+    spark: SparkSession, path: str, schema: T.StructType, sep: str = ",", multi_line: bool = False, null_text: str = ""
 ) -> DataFrame:
     """Read headered text under a declared schema, failing on a mismatched header or a bad row.
 
@@ -117,13 +119,39 @@ def csv_scan_declared(
     """
     return (
         spark.read.schema(schema)
-        .options(**csv_read_options(sep, multi_line))
+        .options(**csv_read_options(sep, multi_line, null_text))
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
         .csv(path)
     )
 
 
+def csv_scan_named(
+    spark: SparkSession, path: str, schema: T.StructType, sep: str = ",", multi_line: bool = False
+) -> DataFrame:
+    """Read the columns of ``schema`` by header name, in whatever order the file has them.
+
+    Names are compared in lower case with blanks as underscores. Other columns are left out; a
+    missing one raises at once, and a value that does not fit its type fails the read.
+    """
+    names = spark.read.options(**csv_read_options(sep, multi_line)).csv(path).columns
+    plain = [n.lower().replace(" ", "_") for n in names]
+    missing = [f.name for f in schema.fields if plain.count(f.name) != 1]
+    if missing:
+        raise ValueError(f"{path} must have each of these columns once: {missing}")
+    types = {f.name: f.dataType for f in schema.fields}
+    stored = T.StructType([T.StructField(n, types.get(p, T.StringType())) for n, p in zip(names, plain)])
+    return csv_scan_declared(spark, path, stored, sep, multi_line).toDF(*plain).select(*schema.fieldNames())
+
+
+def csv_stage_typed(
+    spark: SparkSession, path: str, schema: T.StructType, folder: str, sep: str = ",", multi_line: bool = False, null_text: str = ""
+) -> DataFrame:
+    """Write headered text as Parquet under a declared schema; fails on a wrong header or a bad row."""
+    csv_scan_declared(spark, path, schema, sep, multi_line, null_text).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def csv_load_typed(
     spark: SparkSession,
     path: str,
@@ -143,11 +171,13 @@ def csv_load_typed(
     missing. Returns the table's rows.
     """
     incoming = table_path.rstrip("/") + "__incoming"
-    csv_scan_declared(spark, path, schema, sep, multi_line).write.mode("overwrite").parquet(incoming)
-    table_overwrite(spark.read.parquet(incoming), table, table_path)
+    table_overwrite(csv_stage_typed(spark, path, schema, incoming, sep, multi_line), table, table_path)
     return spark.read.table(table)
 
 
-def csv_write(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Write headered delimited text to ``path``, replacing what is there; no row index."""
-    df.write.mode("overwrite").options(**csv_write_options(sep)).csv(path)
+def csv_write(df: DataFrame, path: str, sep: str = ",", null_text: str = "") -> None:
+    """Write headered delimited text to ``path``, replacing what is there; no row index.
+
+    With a ``null_text`` such as ``\\N``, empty text and null stay apart.
+    """
+    df.write.mode("overwrite").options(**csv_write_options(sep, null_text)).csv(path)
