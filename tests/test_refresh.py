@@ -3,12 +3,14 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac import schemas
-from tarmac.plans import refresh
+from tarmac.plans import generate, refresh
 from tarmac.sources.csv import csv_write
-from tarmac.sources.parquet import parquet_write
+from tarmac.sources.parquet import parquet_write, read_table
+from tarmac.sources.tables import table_overwrite
 
 TABLES = ["booking_with_flight", "airport", "country", "customer"]
 
@@ -29,7 +31,9 @@ def test_staged_and_direct_agree_and_reruns_change_nothing(spark, odd_dir, tmp_p
     mart = refresh.refresh_staged(inputs, str(tmp_path / "stage"), "staged_db", str(tmp_path / "staged_tables"))
     assert _tables(spark, "staged_db") == first
     assert _rows(mart) == first_mart
-    direct = refresh.refresh_direct(inputs, "direct_db", str(tmp_path / "direct_tables"))
+    customer_file = str(tmp_path / "customer.csv")
+    csv_write(inputs.customers, customer_file, null_text="\\N")
+    direct = refresh.refresh_direct(inputs, customer_file, "direct_db", str(tmp_path / "direct_tables"), null_text="\\N")
     assert _tables(spark, "direct_db") == first
     assert _rows(direct) == first_mart
 
@@ -64,3 +68,28 @@ def test_typed_load_rejects_bad_header_and_keeps_the_table(spark, tmp_path):
     with pytest.raises(Exception):
         refresh.load_customers_typed(spark, str(tmp_path / "bad"), "typed_db", str(tmp_path / "tables"))
     assert [r.customer_id for r in spark.read.table("typed_db.customer").collect()] == [1]
+
+
+def test_generated_files_refresh_a_named_database(spark, small_dir, tmp_path):
+    raw, tables = str(tmp_path / "raw"), str(tmp_path / "tables")
+    airports, countries = read_table(spark, small_dir, "raw_airport"), read_table(spark, small_dir, "raw_country")
+    generate.generate_dataset(spark, airports, countries, raw, 1, 500, 200, 1000, 500, 200)
+    mart = refresh.refresh_from_files(spark, raw, "files_db", tables)
+    before = _tables(spark, "files_db")
+    assert mart.count() > 0 and sum(before["customer"].values()) == 200
+    customers = spark.read.option("header", "true").csv(f"{raw}/customer.csv")
+    swapped = spark.createDataFrame(customers.select("customer_id", "last_name", "first_name", "email", "phone", "country_code").collect())
+    csv_write(swapped, f"{raw}/customer.csv")
+    with pytest.raises(Exception):
+        refresh.refresh_from_files(spark, raw, "files_db", tables)
+    assert _tables(spark, "files_db") == before
+
+
+def test_a_failed_overwrite_keeps_the_old_rows(spark, tmp_path):
+    spark.sql("CREATE DATABASE IF NOT EXISTS kept_db")
+    table_overwrite(spark.range(3), "kept_db.numbers", str(tmp_path / "numbers"))
+    with pytest.raises(Exception):
+        table_overwrite(spark.range(5).select(F.raise_error(F.lit("stopped for the test")).cast("bigint").alias("id")), "kept_db.numbers", str(tmp_path / "numbers"))
+    assert spark.read.table("kept_db.numbers").count() == 3
+    table_overwrite(spark.range(5), "kept_db.numbers", str(tmp_path / "numbers"))
+    assert spark.read.table("kept_db.numbers").count() == 5
