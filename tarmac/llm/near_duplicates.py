@@ -8,7 +8,8 @@ probability equal to their weighted Jaccard similarity, and a document needs onl
 candidates; a pair is linked when its exact similarity is at least ``SIMILARITY``.
 
 Equal texts are reduced to one first, and within a band's bucket documents are compared with one
-leader at a time, so a group of n copies costs about n comparisons, never n squared.
+leader, so a group of copies of one original costs about one comparison each. What this leaves
+apart in a bucket goes through an exact join on rare shingles.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ SIMILARITY = 0.8
 # A pair at similarity 0.8 misses all 28 bands of 5 coordinates with probability 0.00001.
 BANDS, BAND_SIZE = 28, 5
 COORDINATES = BANDS * BAND_SIZE
-# Further bands that split a bucket of dissimilar documents.
-BRANCHES = 3
+# Shingle frequencies are counted in a table of 2 ** SLOT_BITS slots.
+SLOT_BITS = 18
 # Shingle sets of this many bytes in all may be broadcast.
 BROADCAST_BYTES = 16 << 20
 
@@ -161,34 +162,86 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = links.drop("moved")
 
 
-def _grouped(buckets: DataFrame, keys: DataFrame, sets: DataFrame) -> DataFrame:
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    """Places of shingle hashes in the table of rough frequencies."""
+    return shingles.view(np.uint32) >> np.uint32(32 - SLOT_BITS)
+
+
+def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per task: how many shingles fall into each slot."""
+    held = np.zeros(1 << SLOT_BITS, np.int64)
+    for batch in batches:
+        held += np.bincount(_slots(batch.column(0).flatten().to_numpy()), minlength=len(held))
+    at = np.flatnonzero(held)
+    yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), pa.array(held[at])], names=["slot", "n"])
+
+
+def _prefixes(sets: DataFrame) -> DataFrame:
+    """(id, root, shingle, place, size): each document's rarest shingles, rarest first.
+
+    In one order of all shingles, two sets of similarity ``SIMILARITY`` have their first common
+    shingle among the first fifth of either. Frequencies are rough, which can only lengthen lists.
+    """
+    counts = sets.select("shingles").mapInArrow(_count_slots, "slot int, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(1 << SLOT_BITS, np.int64)
+    table[counts.column("slot").to_numpy()] = counts.column("n").to_numpy()
+    shared = sets.sparkSession.sparkContext.broadcast(table)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles, sizes = batch.column(2).flatten().to_numpy(), batch.column(2).value_lengths().to_numpy().astype(np.int64)
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            order = np.lexsort((shingles, shared.value[_slots(shingles)], owner))
+            place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            first = place <= (sizes - np.ceil(SIMILARITY * sizes - 1e-6))[owner]
+            at = pa.array(owner[first])
+            numbers = [pa.array(x[first].astype(np.int32)) for x in (shingles[order], place, sizes[owner])]
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), *numbers], names=["id", "root", "shingle", "place", "size"])
+
+    kind = sets.schema["id"].dataType.simpleString()
+    return sets.select("id", "root", "shingles").mapInArrow(cut, f"id {kind}, root {kind}, shingle int, place int, size int")
+
+
+def _possible_pairs(sets: DataFrame) -> DataFrame:
+    """(id, leader) for all pairs of ``sets`` (id, root, shingles) with different roots that can
+    be similar enough, by a prefix-filtered join."""
+    prefixes = materialize(_prefixes(sets))
+    by_root = prefixes.groupBy("shingle", "root").count()
+    mixed = by_root.groupBy("shingle").agg(F.max_by("root", "count").alias("major"), F.count("*").alias("roots")).where("roots > 1")
+    lists = materialize(prefixes.join(mixed.drop("roots"), "shingle"))
+    # Members of a list's largest class need no comparison with one another.
+    one = lists.where("root <> major").select("shingle", *[F.col(c).alias(f"_{c}") for c in ("id", "root", "place", "size")])
+    once = (F.col("root") == F.col("major")) | (F.col("_id") < F.col("id"))
+    # From their first common shingle on, both must have enough shingles left.
+    left = F.least(F.col("size") - F.col("place"), F.col("_size") - F.col("_place"))
+    enough = left >= SIMILARITY / (1 + SIMILARITY) * (F.col("size") + F.col("_size")) - 1e-6
+    pairs = one.join(lists, "shingle").where((F.col("root") != F.col("_root")) & once & enough)
+    return pairs.select(F.greatest("id", "_id").alias("id"), F.least("id", "_id").alias("leader")).distinct()
+
+
+def _downward(links: DataFrame) -> DataFrame:
+    return links.select(F.greatest("id", "to").alias("id"), F.least("id", "to").alias("to"))
+
+
+def _grouped(buckets: DataFrame, sets: DataFrame) -> DataFrame:
     """(id, root) of all documents that verified links join to a smaller id.
 
-    ``buckets`` has (key, band, id); ``keys`` each id's band keys. In every bucket all documents
-    are compared with the one of the smallest id, which settles groups of copies. The others are
-    then told apart by further bands: a bucket is split by ``BRANCHES`` of the bands after its
-    own, and each part gets a new leader. A pair at the threshold shares about one of these parts
-    for every bucket it shared before, while less similar ones fall apart, so documents that only
-    have a passage in common are not compared pair by pair.
+    ``buckets`` has (key, id). In every bucket all documents are compared with the one of
+    the smallest id, which settles most groups of copies. Documents that still share a bucket with another class go
+    through an exact join, which finds every similar pair left among them.
     """
-    roots = None
-    while True:
-        leaders = materialize(buckets.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last").drop("last"))
-        pairs = materialize(buckets.join(leaders, "key").where("id > leader"))
-        found = _similar(materialize(pairs.select("id", "leader").distinct()), sets)
-        links = found if roots is None else found.union(roots)
-        roots = connected_components(materialize(links))
-        own = pairs.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-        lead = roots.select(F.col("id").alias("leader"), F.col("root").alias("leader_root"))
-        left = own.join(lead, "leader", "left").where(F.col("root") != F.coalesce("leader_root", "leader"))
-        further = F.explode(F.sequence(F.col("band") + 1, F.least(F.col("band") + BRANCHES, F.lit(BANDS - 1)))).alias("next")
-        split = left.where(F.col("band") < BANDS - 1).select("id", "key", "root", further).join(keys, "id")
-        split = materialize(split.select("id", "root", F.col("next").alias("band"), F.xxhash64("key", "next", F.get("keys", F.col("next"))).alias("key")))
-        # A part whose documents are all joined already has nothing left to find.
-        open_ = split.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b").select("key")
-        buckets = materialize(split.join(open_, "key").select("key", "band", "id"))
-        if buckets.isEmpty():
-            return roots
+    leaders = buckets.groupBy("key").agg(F.min(F.struct("id")).alias("first"))
+    pairs = buckets.join(leaders.select("key", F.col("first.id").alias("leader")), "key").where("id <> leader")
+    links = _downward(_similar(materialize(pairs.select("id", "leader").distinct()), sets))
+    roots = connected_components(materialize(links.distinct()))
+
+    rooted = materialize(buckets.join(roots, "id", "left").select("key", "id", F.coalesce("root", "id").alias("root")))
+    mixed = rooted.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b").select("key")
+    open_ = materialize(rooted.join(mixed, "key").select("id", "root").distinct())
+    if open_.isEmpty():
+        return roots
+    found = _similar(materialize(_possible_pairs(sets.join(open_, "id"))), sets)
+    return connected_components(materialize(found.union(roots).distinct()))
 
 
 def duplicate_classes(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -204,15 +257,13 @@ def duplicate_classes(docs: DataFrame, id: str = "doc_id", text: str = "text") -
     known = marked.where("digest is not null")
     texts = materialize(known.groupBy("digest").agg(F.min("doc_id").alias("first")))
     one_each = known.join(texts, "digest").where("doc_id = first").dropDuplicates(["doc_id"])
-    keys = one_each.select(F.col("doc_id").alias("id"), F.posexplode("keys").alias("band", "key"))
+    keys = one_each.select(F.col("doc_id").alias("id"), F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key")
     buckets = materialize(keys.join(materialize(shared), "key"))
     members = bounded_broadcast(materialize(buckets.select("id").distinct()))
     candidates = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(members, "id", "left_semi")
     sets = materialize(candidates.select("id", shingle_set(F.col("text")).alias("shingles")).dropDuplicates(["id"]))
-    members = sets.select(F.col("id").alias("doc_id"))
-    own_keys = materialize(one_each.join(members, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), "keys"))
-    roots = _grouped(buckets.select("key", "band", "id"), own_keys, sets)
+    roots = _grouped(buckets.select("key", "id"), sets)
     first = materialize(texts.join(roots.withColumnRenamed("id", "first"), "first", "left").select("digest", F.coalesce("root", "first").alias("class_id")))
     return marked.join(first, "digest", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 

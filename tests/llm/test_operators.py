@@ -34,6 +34,37 @@ def test_near_duplicates(docs):
     assert near_duplicates.duplicate_classes(docs.limit(0)).isEmpty()
 
 
+def brute_force_classes(texts: dict[int, str]) -> dict[int, int]:
+    sets = {}
+    for i, text in texts.items():
+        own = text.split()
+        sets[i] = {tuple(own[k : k + 5]) for k in range(len(own) - 4)}
+    root = {i: i for i in sets}
+    for a in sets:
+        for b in sets:
+            if a < b and root[a] != root[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                low, high = sorted((root[a], root[b]))
+                root = {i: low if r == high else r for i, r in root.items()}
+    return root
+
+
+def edited(text: list[str], places: list[int], tag: str) -> list[str]:
+    return [f"{tag}x{i}" if i in places else w for i, w in enumerate(text)]
+
+
+def test_near_duplicates_among_documents_with_a_common_passage(spark):
+    # Made-up documents: two thirds are the same passage; every second one has a copy with edits
+    # that bring it just above the threshold.
+    passage, texts = words(30, 200), {}
+    for i in range(200):
+        own = passage + words(1000 + i, 104)
+        texts[i] = " ".join(own)
+        if i % 2:
+            texts[1000 - i] = " ".join(edited(own, [30, 90, 150, 210, 250, 290], f"c{i}"))
+    found = near_duplicates.duplicate_classes(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == brute_force_classes(texts)
+
+
 def test_decontamination(spark, docs):
     item = " ".join(words(1, 200)[10:30]).upper()
     items = spark.createDataFrame([(9, item), (10, "!!!"), (11, None)], "item_id long, text string")
