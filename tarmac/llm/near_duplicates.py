@@ -226,11 +226,14 @@ def _downward(links: DataFrame) -> DataFrame:
 def _grouped(buckets: DataFrame, sets: DataFrame) -> DataFrame:
     """(id, root) of all documents that verified links join to a smaller id.
 
-    ``buckets`` has (key, id). In every bucket all documents are compared with the one of
-    the smallest id, which settles most groups of copies. Documents that still share a bucket with another class go
+    ``buckets`` has (key, id). In every bucket all documents are compared with the one that
+    shares most buckets with others. An original shares more of them than its edited copies do,
+    so this settles groups of copies. Documents that still share a bucket with another class go
     through an exact join, which finds every similar pair left among them.
     """
-    leaders = buckets.groupBy("key").agg(F.min(F.struct("id")).alias("first"))
+    sizes = buckets.groupBy("key").agg(F.count("*").alias("n"))
+    central = materialize(buckets.join(sizes, "key").groupBy("id").agg(F.sum("n").alias("shared")))
+    leaders = buckets.join(central, "id").groupBy("key").agg(F.min(F.struct(-F.col("shared"), "id")).alias("first"))
     pairs = buckets.join(leaders.select("key", F.col("first.id").alias("leader")), "key").where("id <> leader")
     links = _downward(_similar(materialize(pairs.select("id", "leader").distinct()), sets))
     roots = connected_components(materialize(links.distinct()))

@@ -52,6 +52,14 @@ def edited(text: list[str], places: list[int], tag: str) -> list[str]:
     return [f"{tag}x{i}" if i in places else w for i, w in enumerate(text)]
 
 
+def test_near_duplicates_of_an_original_with_a_middle_id(spark):
+    # Made-up copies: each is 0.85 similar to the original and 0.74 to the other copies.
+    base, rng = words(20, 304), random.Random(20)
+    texts = {i: " ".join(edited(base, [k * 60 + rng.randrange(5, 55) for k in range(5)], f"c{i}") if i != 150 else base) for i in range(300)}
+    found = near_duplicates.duplicate_classes(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == brute_force_classes(texts) == dict.fromkeys(texts, 0)
+
+
 def test_near_duplicates_among_documents_with_a_common_passage(spark):
     # Made-up documents: two thirds are the same passage; every second one has a copy with edits
     # that bring it just above the threshold.
