@@ -6,7 +6,8 @@ by follow-the-regularised-leader with L1 and L2 penalties, then its temperature
 it was not trained on, so that scores can be read as probabilities.
 
 Document frequencies cover every training row. The classifier itself is fitted on a sample of
-about ``SAMPLE_ROWS`` rows, chosen by a hash; whole texts are read throughout.
+about ``SAMPLE_ROWS`` rows, chosen by a hash, in which every language has about
+``LANGUAGE_ROWS`` rows at least, or all it has; whole texts are read throughout.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 SAMPLE_ROWS = 5_000
+LANGUAGE_ROWS = 200
 FEATURES = 1 << 15
 EPOCHS = 2
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.05, 0.05
@@ -160,7 +162,9 @@ def train(rows: DataFrame, text: str = "text", label: str = "lang", order: str =
     known[feature[feature >= 0]] = texts[feature >= 0]
     idf = np.log((1.0 + total) / (1.0 + known)) + 1.0
     draw = F.pmod(F.xxhash64(F.col(order), F.lit("language sample")), F.lit(1_000_000)) / 1_000_000
-    sample = rows.where(draw < SAMPLE_ROWS / max(total, 1)).select(F.col(label).cast("string"), text)
+    sizes = rows.groupBy(F.col(label).alias("_label")).agg(F.count("*").alias("_rows"))
+    rate = F.greatest(F.lit(SAMPLE_ROWS / max(total, 1)), LANGUAGE_ROWS / F.col("_rows"))
+    sample = rows.join(F.broadcast(sizes), F.col(label) == F.col("_label")).where(draw < rate).select(F.col(label).cast("string"), text)
     found = sample.mapInArrow(_count_features, "label string, ids array<int>, shares array<float>").toArrow()
     languages = sorted(set(found.column("label").to_pylist()))
     if not languages:

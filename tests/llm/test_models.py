@@ -12,6 +12,17 @@ def test_language_accuracy(spark, data_root):
     assert right >= 0.97
 
 
+def test_rare_language_is_learned(spark):
+    # Made-up words; one row in 2,000 is Greek.
+    rows = spark.range(200_000).withColumnRenamed("id", "doc_id").withColumn("lang", F.expr("if(doc_id % 2000 = 0, 'el', if(doc_id % 2 = 0, 'en', 'ru'))"))
+    letters = F.expr("case lang when 'el' then 'αβγδεζηθικλμνξοπ' when 'en' then 'abcdefghijklmnop' else 'абвгдежзийклмноп' end")
+    docs = rows.withColumn("text", F.translate(F.md5(F.col("doc_id").cast("string")), "0123456789abcdef", "ABCDEFGHIJKLMNOP")).withColumn("letters", letters)
+    docs = docs.withColumn("text", F.expr("array_join(transform(split(text, ''), c -> substr(letters, ascii(c) - 64, 1)), '')"))
+    model = language.train(docs)
+    rare = docs.where("lang = 'el'")
+    assert rare.select(language.predictor(rare, model)("text").alias("p")).where("p.lang = 'el'").count() == 100
+
+
 def test_language_without_labels(spark):
     docs = spark.createDataFrame([(1, "some text", None), (2, None, None)], "doc_id long, text string, lang string")
     model = language.train(docs)
