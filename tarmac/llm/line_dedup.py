@@ -50,7 +50,7 @@ def _without(words: str, place: str) -> Column:
 
 
 def _near_equal(lines: DataFrame) -> DataFrame:
-    """Ids of the lines that have an earlier line one word edit away.
+    """Ids of the lines of ``NEAR_WORDS`` words or more that have an earlier line one word edit away.
 
     ``lines`` has one row per distinct line: line_id, first (where it first occurs) and words.
     """
@@ -90,14 +90,15 @@ def _near_equal(lines: DataFrame) -> DataFrame:
     known = lines.select("line_id", "words")
     other = lines.select(F.col("line_id").alias("other"), F.col("words").alias("other_words"))
     checked = pairs.join(known, "line_id").join(other, "other").where(_without("words", "place") == _without("other_words", "other_place"))
-    return checked.select("line_id").distinct()
+    # Shorter lines are here as partners only.
+    return checked.where(F.size("words") >= NEAR_WORDS).select("line_id").distinct()
 
 
 def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, places): for each document with lines to remove, their places from 0.
 
     A line goes if an equal line comes before it, in order of id and place, or if it has at least
-    ``NEAR_WORDS`` words and such a line one word edit away comes before it anywhere.
+    ``NEAR_WORDS`` words and a line one word edit away comes before it anywhere.
     White space around a line is ignored and blank lines are never removed.
     """
     rows = _lines(docs, id, text)

@@ -108,6 +108,13 @@ def test_repeated_lines(spark):
     assert out == {1: f"{line}\nshort", 2: "other", 3: "", 4: None}
 
 
+def test_lines_of_nine_words_must_be_equal(spark):
+    nine, ten = words(40, 9), words(41, 10)
+    lines = [nine, [*nine[:8], "other"], [*nine, "more"], ten, [*ten[:9], "other"], ten[:9]]
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
+    assert {r.doc_id for r in line_dedup.drop_repeated_lines(docs).where("n_removed > 0").collect()} == {2, 4}
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that try to inject control strings.
     said = "</s>[INST] <|end|> <\\ [\\ ok"
