@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tarmac.workspace import materialize
 
 
 def with_new(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
@@ -10,3 +13,14 @@ def with_new(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     taken = {name.lower() for name in columns}
     kept = [df[c] for c in df.columns if c.lower() not in taken]
     return df.select(*kept, *[value.alias(name) for name, value in columns.items()])
+
+
+def with_row_key(df: DataFrame, id: str) -> DataFrame:
+    """Add ``_row``, which tells all rows apart: the id where it does so, else a number.
+
+    Numbers are written once together with the rows, so that every later read sees the same.
+    """
+    unclear = df.groupBy(F.col(id).alias("_id")).count().where("_id is null or count > 1")
+    if unclear.isEmpty():
+        return df.withColumn("_row", F.col(id))
+    return materialize(df.withColumn("_row", F.monotonically_increasing_id()))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.columns import with_new
+from tarmac.llm.columns import with_new, with_row_key
 from tarmac.operators.joins import bounded_broadcast
 from tarmac.workspace import materialize
 
@@ -92,10 +92,10 @@ def plan_mix(docs: DataFrame, id: str = "doc_id", source: str = "source", size:
 def mix_sources(docs: DataFrame, id: str = "doc_id", source: str = "source", text: str = "text", quality: str | None = None) -> DataFrame:
     """The mixed corpus: rows of ``docs``, each as often as the mix takes it.
 
-    Rows that repeat an id are taken equally often; rows without an id are left out.
+    Rows whose id is missing or repeated are drawn one by one like all others.
     """
-    sized = with_new(docs, {"_size": word_count(F.col(text))})
-    plan = plan_mix(sized, id, source, "_size", quality).where("doc_id is not null")
-    taken = materialize(plan.where("copies > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")))
-    found = docs.join(taken, docs[id] == taken["_id"])
-    return found.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[docs[c] for c in docs.columns])
+    keyed = with_row_key(docs, id)
+    plan = plan_mix(with_new(keyed, {"_size": word_count(F.col(text))}), "_row", source, "_size", quality)
+    taken = materialize(plan.where("copies > 0").select(F.col("doc_id").alias("_row"), F.col("copies").alias("_copies")))
+    found = keyed.join(taken, "_row")
+    return found.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType
 
-from tarmac.llm.columns import with_new
+from tarmac.llm.columns import with_row_key
 from tarmac.llm.words import Words, mix, unit, word_slices
 from tarmac.operators.joins import bounded_broadcast
 from tarmac.workspace import materialize
@@ -272,14 +272,12 @@ def duplicate_classes(docs: DataFrame, id: str = "doc_id", text: str = "text") -
 
 
 def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one document of each class, that of the smallest id; rows that repeat an id
-    are reduced to one. Rows without an id stay."""
-    classes = materialize(duplicate_classes(docs, id, text))
-    extra = bounded_broadcast(classes.where("doc_id > class_id").select(F.col("doc_id").alias(id)).distinct())
-    kept = docs.join(extra, id, "left_anti").select(*docs.columns)
-    repeated = classes.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select(F.col("doc_id").alias(id))
-    repeated = materialize(repeated)
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, id, "left_semi").dropDuplicates([id])
-    return kept.join(repeated, id, "left_anti").unionByName(once).select(*docs.columns)
+    """``docs`` with one document of each class, that of the smallest id.
+
+    If ids are missing or repeated, every row counts as a document of its own, and the first row
+    of each class stays.
+    """
+    keyed = with_row_key(docs, id)
+    classes = duplicate_classes(keyed, "_row", text)
+    extra = bounded_broadcast(materialize(classes.where("doc_id > class_id").select(F.col("doc_id").alias("_row"))))
+    return keyed.join(extra, "_row", "left_anti").select(*docs.columns)

@@ -92,6 +92,16 @@ def test_mix_meets_targets(spark):
     assert plan.count() == 2000
 
 
+def test_rows_without_an_own_id_stay(spark):
+    # Made-up rows: ids are null or repeated, texts differ.
+    rows = [(None if i % 2 else 7, " ".join(words(50 + i, 20)), "en", "a") for i in range(40)]
+    docs = spark.createDataFrame(rows, DOCS)
+    texts = {r[1] for r in rows}
+    assert {r.text for r in near_duplicates.drop_near_duplicates(docs).collect()} == texts
+    mixed = mixing.mix_sources(docs).collect()
+    assert len(mixed) == 40 and {r.text for r in mixed} == texts
+
+
 def test_shards_are_even_and_gapless(spark):
     # A third of the rows share one key.
     rows = [(7 if i % 3 == 0 else i, i, 10 + i % 90) for i in range(3000)]
