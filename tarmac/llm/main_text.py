@@ -33,12 +33,18 @@ _CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr
 _BLOCK_ENDS_P = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 _ASIDE_TAGS = frozenset("nav header footer aside form menu dialog".split())
 _MAIN_TAGS = frozenset("article main".split())
+# What follows these in a class describes the page's layout or topic, not the element.
+_ABOUT = re.compile(r"(?:(?:^|[_-])(?:has|no|with|without)|^(?:category|tag))[_-].*", re.I)
+_HEADER_NAMES = re.compile(r"(?:^|[_-])(?:header|masthead)(?=$|[_-])", re.I)
+_TEXT_HEADER = re.compile(r"(?:^|[_-])(?:article|content|entry|post|story)[_-]+header$", re.I)
 _ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|header|masthead|footer|side-?bar|cookies?|consent|notice|popup|modal|newsletter|subscribe"
     r"|comments?|respond|replies|disqus|share|sharing|social|related|recommend\w*|widget|login|search|navigation|complementary|contentinfo)(?:$|[\s_-])",
     re.I,
 )
 _MAIN_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|entry|post|story|main|body)(?:$|[\s_-])", re.I)
+# An article inside one of these is not the page's own.
+_NEVER_AROUND = frozenset("nav header footer aside menu dialog".split())
 
 # Log-odds of content: base rate, inside an aside, inside an article, share of linked text, and
 # words (as log 1 + n). Surroundings decide where they are telling, text shape where they are not.
@@ -53,11 +59,25 @@ class _Block:
         self.parts, self.linked, self.aside, self.main, self.parent = [], 0, aside, main, parent
 
 
-def _blocks(page: str) -> list[tuple[str, _Block]]:
-    """The page's text blocks in order, white space reduced to single blanks."""
+def _is_aside(names: list[str], in_main: bool) -> bool:
+    """Whether an element's classes, id or role name a part beside the main text."""
+    for name in names:
+        if in_main or _TEXT_HEADER.search(name):
+            name = _HEADER_NAMES.sub("", name)
+        if _ASIDE_NAMES.search(name):
+            return True
+    return False
+
+
+def _blocks(page: str, around: frozenset[int] = frozenset()) -> list[tuple[str, _Block]]:
+    """The page's text blocks in order, white space reduced to single blanks.
+
+    ``around`` has the numbers of elements that contain the article, which makes them no asides.
+    """
     # Open elements: name, in an aside, in the main part, number.
     stack: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]
     blocks, current, links, last, opened = [], None, 0, 0, 0
+    article_found = False
 
     def add(text: str) -> None:
         nonlocal current
@@ -90,9 +110,17 @@ def _blocks(page: str) -> list[tuple[str, _Block]]:
                 stack.pop()
             if name not in _VOID and not m[4].endswith("/"):
                 opened += 1
-                names = " ".join(a or b or c for a, b, c in _NAMED.findall(m[4])) if m[4] else ""
-                aside = stack[-1][1] or (name in _ASIDE_TAGS and not (name == "header" and stack[-1][2])) or bool(names and name not in ("body", "html") and _ASIDE_NAMES.search(names))
-                main = stack[-1][2] or name in _MAIN_TAGS or bool(names and _MAIN_NAMES.search(names))
+                names = " ".join(a or b or c for a, b, c in _NAMED.findall(m[4])).split() if m[4] else []
+                names = [kept for n in names if (kept := _ABOUT.sub("", n))]
+                beside = (name in _ASIDE_TAGS and not (name == "header" and stack[-1][2])) or (name not in ("body", "html") and _is_aside(names, stack[-1][2]))
+                aside = stack[-1][1] or (beside and opened not in around)
+                main = stack[-1][2] or name in _MAIN_TAGS or any(map(_MAIN_NAMES.search, names))
+                if not article_found and name in _MAIN_TAGS and not beside and not any(s[0] in _NEVER_AROUND for s in stack):
+                    article_found = True
+                    if stack[-1][1]:
+                        return _blocks(page, around | {s[3] for s in stack})
+                # A main part known by its name comes before any article in the comments.
+                article_found = article_found or (main and not aside and name not in ("body", "html"))
                 stack.append((name, aside, main, opened))
         links = sum(s[0] == "a" for s in stack)
     add(page[last:])

@@ -141,6 +141,19 @@ def test_main_text():
     assert main_text.extract(page) == "A & B One two three"
 
 
+@pytest.mark.parametrize("names", ["content has-sidebar", "layout no-sidebar", "post category-social", "content-sidebar-wrap", "post tag-login", "story-with-comments"])
+def test_main_text_in_wrappers_named_after_the_layout(names):
+    # Made-up page.
+    page = f"<body><div class='menu'><a href='/'>Home</a></div><div class='{names}'><article><div class='entry-header'><h1>A title</h1></div><p>One two<p>three</article><div class='sidebar'>Latest news</div></div>"
+    assert main_text.extract(page) == "A title One two three"
+
+
+def test_main_text_without_article_element():
+    # Made-up page; its only article element is a comment.
+    page = "<div class='post category-social'><div class='entry-header'>A title</div><p>One two</div><div class='comments'><article><p>Nice post</article></div>"
+    assert main_text.extract(page) == "A title One two"
+
+
 def test_nearest_recall(spark):
     rng = random.Random(5)
     rows = [(i, [rng.gauss(0, 1) for _ in range(16)]) for i in range(1000)] + [(1000, None), (1001, [0.0] * 16)]
