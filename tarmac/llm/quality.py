@@ -1,4 +1,4 @@
-"""Score document quality by co-training two classifiers on separate views.
+"""Score document quality and toxicity by co-training two classifiers on separate views.
 
 One view is the text's content, as hashed runs of three bytes. The other is what is known about
 the page: its source and language, its size and the make-up of its characters. Both start from
@@ -6,14 +6,17 @@ the labelled rows. In every round each classifier labels the unlabelled rows it
 and those join the other's training rows. At the end both are calibrated on labelled rows that
 neither was trained on, and the calibrated views are combined into one score.
 
-Training uses about ``SAMPLE_ROWS`` labelled and as many unlabelled rows, chosen by a hash; every
-document is scored on its whole text.
+Training uses about ``SAMPLE_ROWS`` labelled and as many unlabelled rows, chosen by a hash, with
+about ``VALUE_ROWS`` rows of either label at least, or all there are; every document is scored on
+its whole text. Quality and toxicity are learned separately, each from its own label. A few words
+make a long text toxic, so there the content view is which of the most telling words occur.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
+from itertools import islice
 from zlib import crc32
 
 import numpy as np
@@ -21,9 +24,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.words import slices
+from tarmac.llm.words import slices, word_slices
 
 SAMPLE_ROWS = 4_000
+VALUE_ROWS = 500
+# The words most unevenly spread over the two labels, and how uneven (in standard deviations).
+TELLING_WORDS, TELLING_FROM = 256, 5.0
 CONTENT = 2_048
 PLACES = 64
 ROUNDS = 4
@@ -69,6 +75,39 @@ def _features(texts: pa.Array, sources: pa.Array, langs: pa.Array) -> Iterator[t
         done += n
 
 
+def _word_sets(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Each text's distinct words, as sorted hashes."""
+    for words in word_slices(texts):
+        for a, b in zip(words.offsets[:-1], words.offsets[1:]):
+            yield np.unique(words.hashes[a:b])
+
+
+def _occurring(sets: Iterable[np.ndarray], telling: np.ndarray) -> np.ndarray:
+    """One row per word set: 1 for each of the ``telling`` words that it has."""
+    return np.array([np.isin(telling, own) for own in sets], np.float32).reshape(-1, len(telling))
+
+
+def _telling_words(sets: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """The words whose share of texts differs most between labels 0 and 1."""
+    words, at = np.unique(np.concatenate(sets), return_inverse=True)
+    owner = np.repeat(labels, [len(own) for own in sets])
+    ones, every = np.bincount(at[owner == 1], minlength=len(words)), np.bincount(at, minlength=len(words))
+    n, n1 = len(labels), int((labels == 1).sum())
+    share = every / n
+    spread = np.sqrt(share * (1 - share) * (1 / max(n1, 1) + 1 / max(n - n1, 1))) + 1e-9
+    score = np.abs(ones / max(n1, 1) - (every - ones) / max(n - n1, 1)) / spread
+    score[every < 5] = 0
+    best = np.argsort(-score, kind="stable")[:TELLING_WORDS]
+    return words[best[score[best] >= TELLING_FROM]]
+
+
+def _sample_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pages = [row.tobytes() for _, page in _features(batch.column(1), batch.column(2), batch.column(3)) for row in page]
+        words = [own.tobytes() for own in _word_sets(batch.column(1))]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.binary()), pa.array(pages, pa.binary())], names=["label", "content", "page"])
+
+
 def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         views = list(_features(batch.column(1), batch.column(2), batch.column(3)))
@@ -99,17 +138,27 @@ def _apply(x: np.ndarray, w: np.ndarray) -> np.ndarray:
 
 @dataclass
 class QualityModel:
-    """Weights of both views, and how much each view's logit counts in the score."""
+    """Weights of both views, and how much each view's logit counts in the score.
+
+    With ``telling`` words, the content view is which of them occur.
+    """
 
     content: np.ndarray
     page: np.ndarray
     combine: np.ndarray
+    telling: np.ndarray | None = None
+
+
+def _split(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The labelled rows held out for calibration, and those to train on."""
+    known = np.flatnonzero(labels >= 0)
+    return (known[::4], np.delete(known, np.s_[::4])) if len(known) >= 40 else (known, known)
 
 
 def _co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray) -> QualityModel:
     """``labels`` are 0, 1 or, where unknown, -1."""
-    known, pool = np.flatnonzero(labels >= 0), np.flatnonzero(labels < 0)
-    held_out, train = (known[::4], np.delete(known, np.s_[::4])) if len(known) >= 40 else (known, known)
+    pool = np.flatnonzero(labels < 0)
+    held_out, train = _split(labels)
     good = labels[train].mean()
     own = [labels.copy(), labels.copy()]
     rows = [train, train]
@@ -130,46 +179,73 @@ def _co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray) -> Quali
     return QualityModel(weights[0], weights[1], _logistic(logits / 10, labels[held_out]) / np.array([10, 10, 1]))
 
 
-def train(docs: DataFrame, labels: DataFrame, id: str = "doc_id", label: str = "quality") -> QualityModel | None:
-    """Fit on ``docs`` (text, source, lang) with the 0/1 ``label`` of some; None if none has one."""
+def train(docs: DataFrame, labels: DataFrame, id: str = "doc_id", label: str = "quality", by_words: bool = False) -> QualityModel | None:
+    """Fit on ``docs`` (text, source, lang) with the 0/1 ``label`` of some; None if none has one.
+
+    ``by_words`` takes the most telling words for the content view.
+    """
     labels = labels.where(F.col(id).isNotNull() & F.col(label).isin(0, 1)).groupBy(id).agg(F.max(label).cast("int").alias("label"))
     draw = F.pmod(F.xxhash64(F.col(id), F.lit("quality sample")), F.lit(1_000_000)) / 1_000_000
     # The sample is bounded, which makes it safe to broadcast.
-    chosen = F.broadcast(labels.where(draw < SAMPLE_ROWS / max(1, labels.count())))
+    sizes = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
+    rates = [max(SAMPLE_ROWS / sum(sizes.values()), VALUE_ROWS / sizes[v]) if v in sizes else 0.0 for v in (0, 1)]
+    chosen = F.broadcast(labels.where(draw < F.when(F.col("label") == 1, rates[1]).otherwise(rates[0])))
     pool = F.pmod(F.xxhash64(F.col(id), F.lit("quality pool")), F.lit(1_000_000)) / 1_000_000 < SAMPLE_ROWS / max(1, docs.count())
     rows = docs.select(id, "text", "source", "lang").join(chosen, id, "left").where(F.col("label").isNotNull() | pool)
     rows = rows.select(F.coalesce("label", F.lit(-1)).alias("label"), F.col("text").cast("string"), F.col("source").cast("string"), F.col("lang").cast("string"))
-    found = rows.mapInArrow(_sample_features, "label int, content binary, page binary").toArrow()
+    found = rows.mapInArrow(_sample_words if by_words else _sample_features, "label int, content binary, page binary").toArrow()
     known = found.column("label").to_numpy()
     if not (known >= 0).any():
         return None
-    views = tuple(np.frombuffer(b"".join(found.column(c).to_pylist()), np.float32).reshape(len(known), -1) for c in ("content", "page"))
     order = np.random.default_rng(0).permutation(len(known))
-    return _co_train((views[0][order], views[1][order]), known[order])
+    page = np.frombuffer(b"".join(found.column("page").to_pylist()), np.float32).reshape(len(known), -1)[order]
+    if not by_words:
+        content = np.frombuffer(b"".join(found.column("content").to_pylist()), np.float32).reshape(len(known), -1)[order]
+        return _co_train((content, page), known[order])
+    sets = [np.frombuffer(own, np.uint64) for own in found.column("content").to_pylist()]
+    sets, known = [sets[i] for i in order], known[order]
+    train = _split(known)[1]
+    telling = _telling_words([sets[i] for i in train], known[train])
+    return replace(_co_train((_occurring(sets, telling), page), known), telling=telling)
 
 
-def scorer(df: DataFrame, model: QualityModel) -> Column:
-    """A column function of (text, source, lang): the probability that the document is good.
+def scorer(df: DataFrame, models: list[QualityModel | None]) -> Column:
+    """A column function of (text, source, lang): for each model, the probability of its label.
 
-    A null text is scored as an empty one.
+    A null text is scored as an empty one; a missing model gives null.
     """
-    shared = df.sparkSession.sparkContext.broadcast(model)
+    shared = df.sparkSession.sparkContext.broadcast(models)
 
-    @F.arrow_udf("double")
+    @F.arrow_udf("array<double>")
     def score(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        m = shared.value
+        models = shared.value
         for texts, sources, langs in columns:
-            out = [np.empty(0)]
+            out = np.full((len(texts), len(models)), np.nan)
+            done = 0
+            sets = _word_sets(texts) if any(m and m.telling is not None for m in models) else iter(())
             for content, page in _features(texts, sources, langs):
-                out.append(_sigmoid(_apply(np.column_stack([_apply(content, m.content), _apply(page, m.page)]), m.combine)))
-            yield pa.array(np.concatenate(out))
+                own = list(islice(sets, len(page)))
+                for i, m in enumerate(models):
+                    if m:
+                        content_view = content if m.telling is None else _occurring(own, m.telling)
+                        out[done : done + len(page), i] = _sigmoid(_apply(np.column_stack([_apply(content_view, m.content), _apply(page, m.page)]), m.combine))
+                done += len(page)
+            ends = np.arange(len(texts) + 1, dtype=np.int32) * len(models)
+            yield pa.ListArray.from_arrays(ends, pa.array(out.reshape(-1), from_pandas=True))
 
     return score
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, keep_from: float = 0.5) -> DataFrame:
-    """(doc_id, score, keep) for every row of ``docs``; without any label, scores are null and all is kept."""
-    model = train(docs, labels)
-    score = scorer(docs, model)("text", "source", "lang") if model else F.lit(None).cast("double")
-    scored = docs.select("doc_id", score.alias("score"))
-    return scored.withColumn("keep", F.coalesce(F.col("score") >= keep_from, F.lit(True)))
+def score_quality(docs: DataFrame, labels: DataFrame, keep_from: float = 0.5, toxic_from: float = 0.5) -> DataFrame:
+    """(doc_id, score, keep, toxic_score, toxic) for every row of ``docs``.
+
+    ``keep`` speaks of quality only; a document of good quality can be ``toxic``. Without any
+    label of a kind, its scores are null, and all is kept or nothing is toxic.
+    """
+    models = [train(docs, labels), train(docs, labels, label="toxic", by_words=True)]
+    scored = docs.select("doc_id", scorer(docs, models)("text", "source", "lang").alias("scores"))
+    score, toxic = F.get("scores", F.lit(0)), F.get("scores", F.lit(1))
+    return scored.select(
+        "doc_id", score.alias("score"), F.coalesce(score >= keep_from, F.lit(True)).alias("keep"),
+        toxic.alias("toxic_score"), F.coalesce(toxic >= toxic_from, F.lit(False)).alias("toxic"),
+    )

@@ -33,7 +33,7 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's quality score and whether it is worth keeping."""
+    """Every document's quality score, whether it is good enough to keep, and whether it is toxic."""
     return quality.score_quality(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
 
 

@@ -34,3 +34,12 @@ def test_quality_separates_labels(spark, data_root):
     scored = queries.document_quality(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
     right = scored.where("quality is not null").agg(F.avg((F.col("keep").cast("int") == F.col("quality")).cast("int"))).first()[0]
     assert right >= 0.95
+
+
+def test_toxic_documents_are_flagged(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    scored = queries.document_quality(spark, folder).withColumnRenamed("toxic", "flagged")
+    found = scored.join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").where("toxic is not null")
+    rates = {r.toxic: r.rate for r in found.groupBy("toxic").agg(F.avg(F.col("flagged").cast("int")).alias("rate")).collect()}
+    # The few labelled rows here show only some of the telling words often enough.
+    assert rates[1] >= 0.6 and rates[0] <= 0.02
