@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType
 
 from tarmac.llm.columns import with_row_key
+from tarmac.llm.links import connected_components
 from tarmac.llm.words import Words, mix, unit, word_slices
 from tarmac.operators.joins import bounded_broadcast
 from tarmac.workspace import materialize
@@ -139,29 +140,6 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return joined.where(shared >= SIMILARITY * (F.size("a") + F.size("b") - shared)).select("id", F.col("leader").alias("to"))
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """(id, root) for every ``id`` of ``links`` (id, to; to < id), root being its component's
-    smallest id; the roots themselves are not listed.
-
-    Each pass keeps an id's link to its smallest neighbour and redirects its other links there,
-    so ids only fall and the links end as a forest; then paths to the roots are halved.
-    """
-    while True:
-        nearest = links.groupBy("id").agg(F.min("to").alias("parent"))
-        moved = F.col("to") > F.col("parent")
-        turned = links.join(nearest, "id").select(F.when(moved, F.col("to")).otherwise(F.col("id")).alias("id"), F.col("parent").alias("to"), moved.alias("moved"))
-        turned = materialize(turned.groupBy("id", "to").agg(F.max("moved").alias("moved")))
-        links = turned.drop("moved")
-        if turned.where("moved").isEmpty():
-            break
-    while True:
-        up = links.select(F.col("id").alias("to"), F.col("to").alias("above"))
-        links = materialize(links.join(up, "to", "left").select("id", F.coalesce("above", "to").alias("to"), F.col("above").isNotNull().alias("moved")))
-        if links.where("moved").isEmpty():
-            return links.select("id", F.col("to").alias("root"))
-        links = links.drop("moved")
-
-
 def _slots(shingles: np.ndarray) -> np.ndarray:
     """Places of shingle hashes in the table of rough frequencies."""
     return shingles.view(np.uint32) >> np.uint32(32 - SLOT_BITS)

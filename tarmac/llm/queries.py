@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import decontamination, language, line_dedup, main_text, mixing, near_duplicates, nearest, quality, sharding
+from tarmac.llm import byte_pairs, collocations, decontamination, language, line_dedup, main_text, mixing, near_duplicates, nearest, quality, sharding
 
 SHARDS = 40
 NEIGHBOURS = 20
+RANKS = "byte_bpe_multi_50k.tiktoken"
 LABELLED_QUALITY = {1: 2.0, 0: 0.5}
 
 
@@ -84,3 +87,17 @@ def without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's text without the lines that repeat an earlier line of the corpus."""
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(docs).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def document_tokens(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How many tokens every document has, with digests of the tokens and of the text decoded from
+    them. ``tokenizers`` is the folder of the rank file, by default that of ``TOKENIZER_DIR``."""
+    ranks = byte_pairs.read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANKS))
+    encoded = _table(spark, sf_dir, "documents").select("doc_id", byte_pairs.encoder(spark, ranks)("text").alias("ids"))
+    digests = F.sha2(F.array_join("ids", ","), 256), F.sha2(byte_pairs.decoder(spark, ranks)("ids"), 256)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digests[0].alias("ids_sha256"), digests[1].alias("decoded_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The phrases of two and three words that belong together most, for every language."""
+    return collocations.collocations(_table(spark, sf_dir, "documents"))

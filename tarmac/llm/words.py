@@ -56,6 +56,15 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up), np.cumprod(down)
 
 
+def hash_runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for each run of positive ``values``, from its start to before its end."""
+    # Round the table size up, so that slices of similar size share one table.
+    up, down = _powers(max(2**20, 1 << int(len(values)).bit_length()))
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * up[: len(values)], out=total[1:])
+    return mix((total[ends] - total[starts]) * down[starts])
+
+
 @dataclass
 class Words:
     """The words of consecutive texts: ``hashes[offsets[i]:offsets[i + 1]]`` are those of text i,
@@ -111,12 +120,7 @@ def hash_words(raw: np.ndarray, text_offsets: np.ndarray) -> Words:
     opens[edges] = inside[edges]
     closes[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    # Round the table size up, so that slices of similar size share one table.
-    up, down = _powers(max(2**20, 1 << int(len(raw)).bit_length()))
-    total = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(folded * up[: len(raw)], out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * down[starts])
-    return Words(hashes, np.searchsorted(starts, text_offsets), text_offsets, folded, starts, ends)
+    return Words(hash_runs(folded, starts, ends), np.searchsorted(starts, text_offsets), text_offsets, folded, starts, ends)
 
 
 def word_slices(texts: pa.Array) -> Iterator[Words]:
