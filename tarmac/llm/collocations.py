@@ -7,8 +7,10 @@ out frequent is a failure of the sample. Its longer phrases have not been counte
 pass counts those, until no counted phrase opens new ones. Phrases have three words at most,
 which ends this after three passes at the latest.
 
-All counts are exact. What the sample proposes is kept as fixed-size tables of marked slots, one
-slot per phrase hash. Phrases that share a slot are counted needlessly, never missed.
+These passes count hashes of phrases, which are small to shuffle, and keep what was proposed or
+found as fixed-size tables of marked slots, one slot per hash. Phrases that share a slot or a hash
+are counted needlessly or too high, never missed. A last pass spells out the phrases found and
+counts them exactly.
 
 A phrase lies within one piece of text between punctuation marks or line breaks. Its score
 compares how often it occurs with how often its parts do, for the cut that speaks most against it.
@@ -17,6 +19,7 @@ compares how often it occurs with how often its parts do, for the cut that speak
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
@@ -29,7 +32,7 @@ from tarmac.workspace import materialize
 
 MAX_WORDS = 3
 # The sample has about this many texts, whatever the size of the corpus.
-SAMPLE_TEXTS = 20_000
+SAMPLE_TEXTS = 8_000
 # Tables of marked phrases have 2 ** SLOT_BITS slots of one bit.
 SLOT_BITS = 25
 
@@ -53,22 +56,23 @@ _KINDS, _LOWER = _byte_kinds(), _lower()
 
 
 class Marked:
-    """One table of marked slots for each number of words up to one below the most."""
+    """One table of marked slots for each number of words."""
 
     def __init__(self, tables: np.ndarray):
         self.tables = tables
 
     @classmethod
     def everything(cls) -> Marked:
-        return cls(np.full((MAX_WORDS - 1, (1 << SLOT_BITS) // 64), ~np.uint64(0)))
+        return cls(np.full((MAX_WORDS, (1 << SLOT_BITS) // 64), ~np.uint64(0)))
 
     @classmethod
     def of(cls, phrases: DataFrame) -> Marked:
-        """Mark ``phrases`` (words, hash, ...). However many they are, the tables keep their size."""
+        """Mark ``phrases`` (hash, ...). However many they are, the tables keep their size."""
         slot = F.shiftrightunsigned("hash", 64 - SLOT_BITS)
-        slots = phrases.where(F.col("words").between(1, MAX_WORDS - 1)).select("words", F.shiftright(slot, 6).cast("int").alias("cell"), slot.bitwiseAND(F.lit(63)).cast("int").alias("bit"))
+        words = F.col("hash").bitwiseAND(F.lit(3)).cast("int")
+        slots = phrases.select(words.alias("words"), F.shiftright(slot, 6).cast("int").alias("cell"), slot.bitwiseAND(F.lit(63)).cast("int").alias("bit"))
         cells = slots.groupBy("words", "cell").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toArrow()
-        tables = np.zeros((MAX_WORDS - 1, (1 << SLOT_BITS) // 64), np.uint64)
+        tables = np.zeros((MAX_WORDS, (1 << SLOT_BITS) // 64), np.uint64)
         tables[cells.column("words").to_numpy() - 1, cells.column("cell").to_numpy()] = cells.column("bits").to_numpy().view(np.uint64)
         return cls(tables)
 
@@ -77,25 +81,40 @@ class Marked:
         return (self.tables[words - 1][slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) > 0
 
 
-def _counted(hashes: list[np.ndarray], same_piece: list[np.ndarray], marked: Marked) -> list[np.ndarray]:
-    """For each number of words, which phrases of a slice are proposed or in the border.
-
-    ``hashes[k]`` and ``same_piece[k]`` speak of the phrases of k + 1 words by their first word.
-    """
-    out = [np.ones(len(hashes[0]), bool)]
-    for k in range(1, len(hashes)):
-        parts = marked.holds(k, hashes[k - 1])
-        out.append(same_piece[k] & parts[: len(hashes[k])] & parts[1 : len(hashes[k]) + 1])
-    return out
-
-
-def _phrases(raw: np.ndarray, offsets: np.ndarray, langs: np.ndarray, now: Marked, before: Marked | None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Count the phrases of some texts that ``now`` calls for and ``before`` did not.
-
-    ``langs`` has a hash of each text's language. For each number of words: that number, and for
-    each phrase a text that has it, its hash, its count and where its spelling ends in the last
-    array, which has all spellings one after another.
-    """
+@dataclass
+class _Phrases:
+    """All phrases of some texts. ``hashes[k]`` and ``whole[k]`` speak of the phrases of k + 1 words
+    by their first word; a phrase is whole if it lies within one piece. The lowest two bits of a
+    hash are the number of words."""
+
+    hashes: list[np.ndarray]
+    whole: list[np.ndarray]
+    text: np.ndarray
+    spelled: np.ndarray
+    begins: np.ndarray
+    ends: np.ndarray
+
+    def bordered(self, marked: Marked) -> list[np.ndarray]:
+        """Which phrases are marked or in the border: all their shorter parts are marked."""
+        out = [self.whole[0]]
+        for k in range(1, len(self.hashes)):
+            parts = marked.holds(k, self.hashes[k - 1])
+            out.append(self.whole[k] & parts[:-1] & parts[1:])
+        return out
+
+    def marked(self, marked: Marked) -> list[np.ndarray]:
+        return [whole & marked.holds(k, hashes) for k, (hashes, whole) in enumerate(zip(self.hashes, self.whole), 1)]
+
+    def spell(self, at: np.ndarray, words: int) -> pa.Array:
+        """The phrases that begin with the words ``at``, with single blanks."""
+        length = self.ends[at + words - 1] - self.begins[at]
+        upto = np.cumsum(length)
+        letters = self.spelled[np.arange(upto[-1]) + np.repeat(self.begins[at] - upto + length, length)]
+        return pa.Array.from_buffers(pa.string(), len(at), [None, pa.py_buffer(np.append(0, upto).astype(np.int32)), pa.py_buffer(letters)])
+
+
+def _phrases(raw: np.ndarray, offsets: np.ndarray, langs: np.ndarray) -> _Phrases | None:
+    """The phrases of texts that lie one after another, with a hash of each text's language."""
     kind, low = _KINDS[raw], _LOWER[raw]
     inside = kind == _INSIDE
     edge = np.zeros(len(raw) + 1, bool)
@@ -105,81 +124,92 @@ def _phrases(raw: np.ndarray, offsets: np.ndarray, langs: np.ndarray, now: Marke
     closes[:-1] |= inside[:-1] & ~inside[1:]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     if not len(starts):
-        return
+        return None
     text = np.searchsorted(offsets, starts, "right") - 1
     piece = np.cumsum(kind == _BREAK)[starts] + text * (len(raw) + 1)
     word = hash_runs(low + np.uint64(1), starts, ends) + langs[text]
-    run, hashes, same = word, [mix(word)], [np.ones(len(word), bool)]
-    for k in range(1, min(MAX_WORDS, len(word))):
-        run = run[: len(word) - k] * np.uint64(0xD6E8FEB86659FD93) + word[k:]
-        hashes.append(mix(run + np.uint64(k)))
-        same.append(piece[: len(run)] == piece[k:])
-    wanted = _counted(hashes, same, now)
-    if before is not None:
-        wanted = [a & ~b for a, b in zip(wanted, _counted(hashes, same, before))]
+    run, hashes, whole = word, [], []
+    for k in range(min(MAX_WORDS, len(word))):
+        if k:
+            run = run[:-1] * np.uint64(0xD6E8FEB86659FD93) + word[k:]
+        hashes.append(mix(run) & ~np.uint64(3) | np.uint64(k + 1))
+        whole.append(piece[: len(run)] == piece[k:])
     # With exactly one blank after every word, a phrase is spelled by one stretch of the text.
     size = ends - starts + 1
     upto = np.cumsum(size)
-    plain, letters = np.full(upto[-1], ord(" "), np.uint8), np.ones(upto[-1], bool)
+    spelled, letters = np.full(upto[-1], ord(" "), np.uint8), np.ones(upto[-1], bool)
     letters[upto - 1] = False
-    plain[letters] = low[inside]
-    for k, all_ in enumerate(wanted):
-        at = np.flatnonzero(all_)
-        if len(at):
-            found, first, times = np.unique(hashes[k][at], return_index=True, return_counts=True)
-            at = at[first]
-            begin = upto[at] - size[at]
-            length = upto[at + k] - 1 - begin
-            spelled = np.cumsum(length)
-            yield k + 1, text[at], found, times, spelled, plain[np.arange(spelled[-1]) + np.repeat(begin - spelled + length, length)]
-
-
-def _count(rows: DataFrame, now: Marked, before: Marked | None = None) -> DataFrame:
-    """(lang, words, phrase, hash, n) for the phrases of ``rows`` (lang, text) that ``now`` calls
-    for and ``before`` did not. Without ``before``, the empty phrase counts all words."""
+    spelled[letters] = low[inside]
+    return _Phrases(hashes, whole, text, spelled, upto - size, upto - 1)
+
+
+def _per_slice(batch: pa.RecordBatch) -> Iterator[tuple[_Phrases, pa.Array]]:
+    """The phrases of a batch of (lang, text), slice by slice, and the texts' languages."""
+    done = 0
+    for raw, offsets in slices(batch.column(1)):
+        langs = batch.column(0).slice(done, len(offsets) - 1).dictionary_encode()
+        done += len(langs)
+        salts = np.array([crc32(lang.encode()) + 1 for lang in langs.dictionary.to_pylist()], np.uint64)
+        found = _phrases(raw, offsets, mix(salts)[langs.indices.to_numpy()])
+        if found:
+            yield found, langs
+
+
+def _count_hashes(rows: DataFrame, now: Marked, before: Marked | None = None) -> DataFrame:
+    """(hash, n) for the phrases of ``rows`` (lang, text) that are marked ``now`` or in the border,
+    without those for which that was so ``before``."""
     shared = rows.sparkSession.sparkContext.broadcast((now, before))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, before = shared.value
         for batch in batches:
-            own = batch.column(0).dictionary_encode()
-            code, done = own.indices.to_numpy(), 0
-            salts = mix(np.array([crc32(lang.encode()) + 1 for lang in own.dictionary.to_pylist()], np.uint64))
-            for raw, offsets in slices(batch.column(1)):
-                langs = code[done : done + len(offsets) - 1]
-                done += len(langs)
-                total = np.zeros(len(salts), np.int64)
-                for words, text, hashes, times, ends, letters in _phrases(raw, offsets, salts[langs], now, before):
-                    phrase = pa.Array.from_buffers(pa.string(), len(ends), [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(letters)])
-                    if words == 1:
-                        np.add.at(total, langs[text], times)
-                    yield _batch(own.dictionary.take(pa.array(langs[text])), words, phrase, hashes, times)
-                if before is None:
-                    yield _batch(own.dictionary, 0, pa.array([""] * len(total)), np.zeros(len(total), np.uint64), total)
-
-    counted = rows.mapInArrow(count, "lang string, words int, phrase string, hash bigint, n bigint")
-    return counted.groupBy("lang", "words", "phrase", "hash").agg(F.sum("n").alias("n"))
-
-
-def _batch(lang: pa.Array, words: int, phrase: pa.Array, hashes: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
-    columns = [lang, pa.array(np.full(len(times), words, np.int32)), phrase, pa.array(hashes.view(np.int64)), pa.array(times)]
-    return pa.RecordBatch.from_arrays(columns, names=["lang", "words", "phrase", "hash", "n"])
+            for found, _ in _per_slice(batch):
+                wanted = found.bordered(now)
+                if before is not None:
+                    wanted = [a & ~b for a, b in zip(wanted, found.bordered(before))]
+                hashes, times = np.unique(np.concatenate([h[w] for h, w in zip(found.hashes, wanted)]), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(times)], names=["hash", "n"])
+
+    return rows.mapInArrow(count, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
+
+
+def _count_spelled(rows: DataFrame, marked: Marked) -> DataFrame:
+    """(lang, words, phrase, n) for the ``marked`` phrases; the empty phrase counts all words."""
+    shared = rows.sparkSession.sparkContext.broadcast(marked)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for found, langs in _per_slice(batch):
+                code = langs.indices.to_numpy()[found.text]
+                total = np.bincount(code, minlength=len(langs.dictionary))
+                parts = [(langs.dictionary, 0, pa.array([""] * len(total)), total)]
+                for words, wanted in enumerate(found.marked(shared.value), 1):
+                    at = np.flatnonzero(wanted)
+                    if len(at):
+                        _, first, times = np.unique(found.hashes[words - 1][at], return_index=True, return_counts=True)
+                        at = at[first]
+                        parts.append((langs.dictionary.take(pa.array(code[at])), words, found.spell(at, words), times))
+                for lang, words, phrase, times in parts:
+                    yield pa.RecordBatch.from_arrays([lang, pa.array(np.full(len(times), words, np.int32)), phrase, pa.array(times)], names=["lang", "words", "phrase", "n"])
+
+    counted = rows.mapInArrow(count, "lang string, words int, phrase string, n bigint")
+    return counted.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(rows: DataFrame, min_count: int, sample_texts: int) -> DataFrame:
     """(lang, words, phrase, n): every phrase of ``rows`` (lang, text) that occurs ``min_count``
     times or more, and per language the empty phrase, which counts all words."""
     rate = min(1.0, sample_texts / max(1, rows.count()))
-    # A lower bound for the sample makes it unlikely to miss what is frequent.
-    proposed = _count(rows.sample(rate, seed=0) if rate < 1 else rows, Marked.everything())
-    now = Marked.of(proposed.where(F.col("n") >= max(2, min_count * rate / 2)))
     often = F.col("n") >= min_count
-    found = materialize(_count(rows, now).where(often | (F.col("words") == 0)))
+    proposed = _count_hashes(rows.sample(rate, seed=0) if rate < 1 else rows, Marked.everything())
+    now = Marked.of(proposed.where(F.col("n") >= min(min_count, max(3, min_count * rate))))
+    found = materialize(_count_hashes(rows, now).where(often))
     while True:
         grown = Marked(now.tables | Marked.of(found).tables)
-        if (grown.tables == now.tables).all():
-            return found.drop("hash")
-        found = found.union(materialize(_count(rows, grown, now).where(often)))
+        # Phrases of most words have no longer ones to open.
+        if (grown.tables[:-1] == now.tables[:-1]).all():
+            return materialize(_count_spelled(rows, Marked.of(found)).where(often | (F.col("words") == 0)))
+        found = found.union(materialize(_count_hashes(rows, grown, now).where(often)))
         now = grown
 
 
