@@ -4,23 +4,41 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-# A dimension is broadcast only when it has at most this many rows. A few hundred bytes per
-# row keeps the broadcast well under the executors' memory.
-DIMENSION_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows of ``df``. Beyond the bound the frame is
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, MapType, NumericType, StringType, StructType
+
+# A side is broadcast only when it has at most so many rows and bytes.
+BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64 << 20
+
+
+def row_bytes(df: DataFrame) -> Column:
+    """About how many bytes a row of ``df`` takes; values of variable length count by their length."""
+    total = F.lit(16)
+    for field in df.schema.fields:
+        value, kind = F.col(f"`{field.name}`"), field.dataType
+        if isinstance(kind, (StringType, BinaryType)):
+            size = F.octet_length(value)
+        elif isinstance(kind, ArrayType) and isinstance(kind.elementType, (NumericType, BooleanType)):
+            size = F.size(value) * 8
+        elif isinstance(kind, (ArrayType, MapType, StructType)):
+            size = F.octet_length(F.to_json(F.struct(value)))
+        else:
+            size = F.lit(8)
+        total = total + 8 + F.coalesce(F.greatest(size, F.lit(0)), F.lit(0))
+    return total
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking its rows and bytes.
+
+    The check reads at most ``max_rows + 1`` rows of ``df``. Beyond a bound the frame is
     returned unmarked, and Spark plans a shuffle join (which adaptive execution may still
     turn into a broadcast once it has measured the real size).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    n, size = df.limit(max_rows + 1).agg(F.count("*"), F.coalesce(F.sum(row_bytes(df)), F.lit(0))).first()
+    return F.broadcast(df) if n <= max_rows and size <= max_bytes else df
 
 
 def join_on_key(left: DataFrame, right: DataFrame, key: str | list[str]) -> DataFrame:

@@ -22,18 +22,32 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(sql)
 
 
+def _can_move(spark: SparkSession, table: str, columns: list[tuple[str, str]], fmt: str) -> bool:
+    """Whether ``table`` is a plain table of these columns and format, so that it can point to
+    another folder and stay the same table."""
+    if not spark.catalog.tableExists(table) or spark.read.table(table).dtypes != columns:
+        return False
+    about = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    return about.get("Provider", "").lower() == fmt.lower() and not about.keys() & {"# Partition Information", "Num Buckets"}
+
+
 def table_overwrite(df: DataFrame, table: str, path: str, fmt: str = "parquet") -> None:
     """Replace the rows of catalog table ``table`` with ``df``, creating it if missing.
 
     The rows are first written to a new folder under ``path``; only then does the table point
-    there. A failed write leaves the old table readable, and readers never wait for a long one.
-    Earlier folders stay until someone removes them, as a running reader may still use them.
+    there. A table of the same columns and format exists throughout, with either the old or the
+    new rows; one with others is created anew. Earlier folders stay until someone removes them, as
+    a running reader may still use them.
     """
     folder = f"{path.rstrip('/')}/{uuid.uuid4().hex}"
     df.write.format(fmt).save(folder)
-    spark = df.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} USING {fmt} LOCATION '" + folder.replace("'", "\\'") + "'")
+    spark, place = df.sparkSession, "'" + folder.replace("'", "\\'") + "'"
+    if _can_move(spark, table, df.dtypes, fmt):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {place}")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"CREATE TABLE {table} USING {fmt} LOCATION {place}")
 
 
 def parquet_load_tables(

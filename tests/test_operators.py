@@ -57,6 +57,13 @@ def test_bounded_broadcast_falls_back(spark):
     assert "broadcast" not in joins.bounded_broadcast(small, 3)._jdf.queryExecution().analyzed().toString().lower()
 
 
+def test_few_wide_rows_are_not_broadcast(spark):
+    wide = spark.range(3).withColumn("text", F.repeat(F.lit("x"), 1000)).withColumn("list", F.sequence(F.lit(1), F.lit(100)))
+    assert 3 * 1800 <= wide.agg(F.sum(joins.row_bytes(wide))).first()[0] <= 3 * 2000
+    assert "broadcast" in joins.bounded_broadcast(wide, max_bytes=10_000)._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" not in joins.bounded_broadcast(wide, max_bytes=5_000)._jdf.queryExecution().analyzed().toString().lower()
+
+
 def test_text_functions(spark):
     df = spark.createDataFrame(
         [("TH / THA", "  Ann-Marie  Lee", "\\N"), (" EE / EEB", "\t陈 伟", "x"), ("?", "   ", None), (None, None, "\\N ")],

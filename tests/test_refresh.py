@@ -93,3 +93,18 @@ def test_a_failed_overwrite_keeps_the_old_rows(spark, tmp_path):
     assert spark.read.table("kept_db.numbers").count() == 3
     table_overwrite(spark.range(5), "kept_db.numbers", str(tmp_path / "numbers"))
     assert spark.read.table("kept_db.numbers").count() == 5
+
+
+def test_an_overwritten_table_exists_throughout(spark, tmp_path, monkeypatch):
+    spark.sql("CREATE DATABASE IF NOT EXISTS kept_db")
+    ran = []
+    run = type(spark).sql
+    monkeypatch.setattr(type(spark), "sql", lambda self, query, *args, **named: ran.append(query) or run(self, query, *args, **named))
+    for n in (3, 5, 0):
+        table_overwrite(spark.range(n), "kept_db.lasting", str(tmp_path / "it's"))
+        assert spark.read.table("kept_db.lasting").count() == n
+    assert sum("DROP" in query for query in ran) == 1
+    # Other columns or another format need a new table.
+    table_overwrite(spark.range(2).withColumnRenamed("id", "other"), "kept_db.lasting", str(tmp_path / "it's"))
+    table_overwrite(spark.range(2).withColumnRenamed("id", "other"), "kept_db.lasting", str(tmp_path / "it's"), "json")
+    assert spark.read.table("kept_db.lasting").columns == ["other"] and sum("DROP" in query for query in ran) == 3
