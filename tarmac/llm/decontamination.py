@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tarmac.llm.columns import with_new
+from tarmac.llm.columns import sets_apart, with_new
 from tarmac.llm.words import word_slices
 from tarmac.workspace import materialize
 
@@ -147,6 +147,7 @@ def _is_contaminated(found: Column) -> Column:
     return (found["n_hit"] > 0) & (found["n_hit"] * CONTAMINATED_ONE_IN >= found["n_words"])
 
 
+@sets_apart
 def measure_overlap(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """``docs`` with the share of each text that also occurs in the test ``items``.
 
@@ -167,6 +168,7 @@ def measure_overlap(docs: DataFrame, items: DataFrame, text: str = "text", item_
     }).drop("_found")
 
 
+@sets_apart
 def remove_contaminated(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """``docs`` without its contaminated rows; all others stay as they are."""
     out = _with_hits(docs, items, text, item_id, item_text)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.columns import with_new
+from tarmac.llm.columns import free_name, with_new, with_row_key
 from tarmac.operators.joins import bounded_broadcast
 from tarmac.workspace import materialize
 
@@ -127,15 +127,16 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
 def drop_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and ``n_lines`` and ``n_removed`` added.
 
-    Null texts stay null with no lines; a text may become empty. Rows without an id stay as they
-    are, and rows that repeat an id count as one document.
+    Null texts stay null with no lines; a text may become empty. Rows whose id is missing or
+    repeated are documents of their own, in the order in which they are stored.
     """
-    places = materialize(repeated_lines(docs, id, text))
-    gone = bounded_broadcast(places.select(F.col("doc_id").alias("_id"), F.col("places").alias("_places")))
-    joined = docs.join(gone, docs[id] == gone["_id"], "left")
-    kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("_places", i)), "\n")
+    keyed, row = with_row_key(docs, id)
+    found = free_name(keyed, "_places")
+    gone = materialize(repeated_lines(keyed, row, text)).select(F.col("doc_id").alias(row), F.col("places").alias(found))
+    joined = keyed.join(bounded_broadcast(gone), row, "left")
+    kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains(found, i)), "\n")
     return with_new(joined, {
-        text: F.when(F.col("_places").isNull(), F.col(text)).otherwise(kept),
+        text: F.when(F.col(found).isNull(), F.col(text)).otherwise(kept),
         "n_lines": F.coalesce(F.size(F.split(text, "\n")), F.lit(0)),
-        "n_removed": F.coalesce(F.size("_places"), F.lit(0)),
-    }).drop("_id", "_places")
+        "n_removed": F.coalesce(F.size(found), F.lit(0)),
+    }).drop(row, found)

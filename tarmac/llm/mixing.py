@@ -3,7 +3,8 @@
 Each source gets a word budget. It first gives all its documents as often as whole epochs fit
 into the budget; the rest is drawn from it once more by Efraimidis-Spirakis sampling: every
 document gets an exponential key divided by its quality weight, and documents are taken in key
-order until their summed sizes fill what is left. Keys come from a hash, so reruns agree.
+order until their summed sizes fill what is left. Where the next document is too long, the ones
+after it that still fit are taken instead. Keys come from a hash, so reruns agree.
 
 The prefix sums run over ranges of keys, each summed in a task of its own, so a source that
 holds most of the data is spread out like any other.
@@ -14,13 +15,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.columns import with_new, with_row_key
+from tarmac.llm.columns import free_name, with_row_key
 from tarmac.operators.joins import bounded_broadcast
 from tarmac.workspace import materialize
 
 MAX_EPOCHS = 3
 # Documents whose keys are sorted and summed together by one task, about.
 RANGE_ROWS = 2_000
+# How often what is left of a budget is filled with documents that fit.
+FILLS = 4
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -58,13 +61,33 @@ def source_targets(sizes: DataFrame, source: str = "source", size: str = "size",
     return levels.select("number", "source", "source_size", "rows", target.alias("target"))
 
 
+def _take_fitting(rows: DataFrame) -> DataFrame:
+    """Take documents of ``rows`` in the order of their draws while they fit into ``room``.
+
+    Documents larger than the whole room are passed over. What is taken leaves ``room``.
+    """
+    fits = ~F.col("drawn") & (F.col("size") > 0) & (F.col("size") <= F.col("room"))
+    rows = rows.withColumn("fitting", F.when(fits, F.col("size")).otherwise(0))
+    earlier = Window.partitionBy("number").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.groupBy("number", "range").agg(F.sum("fitting").alias("n"))
+    offsets = materialize(sums.select("number", "range", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")))
+    inside = Window.partitionBy("number", "range").orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    placed = rows.withColumn("upto", F.sum("fitting").over(inside)).join(bounded_broadcast(offsets), ["number", "range"])
+    now = (F.col("fitting") > 0) & (F.col("offset") + F.col("upto") <= F.col("room"))
+    placed = materialize(placed.withColumn("now", now).drop("fitting", "upto", "offset"))
+    used = materialize(placed.where("now").groupBy("number").agg(F.sum("size").alias("used")))
+    left = placed.join(bounded_broadcast(used), "number", "left")
+    return left.select(*rows.drop("fitting", "drawn", "room").columns, (F.col("drawn") | F.col("now")).alias("drawn"), (F.col("room") - F.coalesce("used", F.lit(0))).alias("room"))
+
+
 def plan_mix(docs: DataFrame, id: str = "doc_id", source: str = "source", size: str = "size", quality: str | None = None) -> DataFrame:
     """(doc_id, source, size, source_size, target, copies) for every row of ``docs``.
 
-    ``copies`` says how often the mix takes the document. A source's taken words differ from its
-    target by at most half of one document. ``quality`` names a column of positive weights; a
-    document of twice the weight is drawn earlier. Null or non-positive weights count as 1.
-    Rows that are alike in every respect are drawn one by one. A null source is a source.
+    ``copies`` says how often the mix takes the document. A source never takes more words than its
+    target; it takes fewer by less than the shortest documents that it could still take, as a rule.
+    ``quality`` names a column of positive weights; a document of twice the weight is drawn
+    earlier. Null or non-positive weights count as 1. Rows that are alike in every respect are
+    drawn one by one. A null source is a source.
     """
     weight = F.col(quality).cast("double") if quality else F.lit(1.0)
     weight = F.when((weight > 0) & (weight < float("inf")), weight).otherwise(1.0)
@@ -73,20 +96,14 @@ def plan_mix(docs: DataFrame, id: str = "doc_id", source: str = "source", size:
     targets = materialize(source_targets(rows))
     # 1 - exp(-draw) lies between 0 and 1 and rises with the key, which makes it a range number.
     known = bounded_broadcast(targets.withColumnRenamed("source", "_source"))
-    numbered = rows.join(known, F.col("source").eqNullSafe(F.col("_source")))
+    numbered = rows.join(known, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     ranges = F.ceil(F.col("rows") / RANGE_ROWS)
-    ranged = numbered.withColumn("range", F.floor((1 - F.exp(-F.col("draw"))) * ranges))
-    sums = ranged.groupBy("number", "range").agg(F.sum("size").alias("n"))
-    earlier = Window.partitionBy("number").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = materialize(sums.select("number", "range", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")))
-    inside = Window.partitionBy("number", "range").orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    placed = ranged.withColumn("upto", F.sum("size").over(inside)).join(offsets, ["number", "range"])
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    budget = F.col("target") - epochs * F.col("source_size")
-    # Taken if at least half of the document fits.
-    drawn = (F.col("offset") + F.col("upto") - F.col("size") / 2 < budget) & (F.col("size") > 0)
-    copies = (epochs + drawn.cast("int")).cast("int")
-    return placed.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
+    open_ = numbered.select("*", F.floor((1 - F.exp(-F.col("draw"))) * ranges).alias("range"), epochs.alias("epochs"), F.lit(False).alias("drawn"))
+    open_ = open_.withColumn("room", F.col("target") - F.col("epochs") * F.col("source_size"))
+    for _ in range(FILLS):
+        open_ = _take_fitting(open_)
+    return open_.select("doc_id", "source", "size", "source_size", "target", (F.col("epochs") + F.col("drawn").cast("int")).cast("int").alias("copies"))
 
 
 def mix_sources(docs: DataFrame, id: str = "doc_id", source: str = "source", text: str = "text", quality: str | None = None) -> DataFrame:
@@ -94,8 +111,9 @@ def mix_sources(docs: DataFrame, id: str = "doc_id", source: str = "source", tex
 
     Rows whose id is missing or repeated are drawn one by one like all others.
     """
-    keyed = with_row_key(docs, id)
-    plan = plan_mix(with_new(keyed, {"_size": word_count(F.col(text))}), "_row", source, "_size", quality)
-    taken = materialize(plan.where("copies > 0").select(F.col("doc_id").alias("_row"), F.col("copies").alias("_copies")))
-    found = keyed.join(taken, "_row")
-    return found.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    keyed, row = with_row_key(docs, id)
+    size, copies, copy = (free_name(keyed, name) for name in ("_size", "_copies", "_copy"))
+    plan = plan_mix(keyed.withColumn(size, word_count(F.col(text))), row, source, size, quality)
+    taken = materialize(plan.where("copies > 0").select(F.col("doc_id").alias(row), F.col("copies").alias(copies)))
+    found = keyed.join(taken, row)
+    return found.withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*docs.columns)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import byte_pairs, collocations, decontamination, language, line_dedup, main_text, mixing, near_duplicates, nearest, quality, sharding
+from tarmac.llm.columns import limit_batches
 
 SHARDS = 40
 NEIGHBOURS = 20
@@ -16,16 +17,16 @@ LABELLED_QUALITY = {1: 2.0, 0: 0.5}
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    limit_batches(spark)
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
-def with_quality_weight(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with ``quality_weight``: documents labelled good are drawn earlier, bad ones later."""
-    known = labels.groupBy("doc_id").agg(F.max("quality").alias("quality"))
+def with_quality_weight(docs: DataFrame, labels: DataFrame, name: str = "quality_weight") -> DataFrame:
+    """``docs`` with a weight column: documents labelled good are drawn earlier, bad ones later."""
     weight = F.lit(1.0)
     for value, w in LABELLED_QUALITY.items():
-        weight = F.when(F.col("quality") == value, w).otherwise(weight)
-    return docs.join(known, "doc_id", "left").withColumn("quality_weight", weight).drop("quality")
+        weight = F.when(F.max("quality") == value, w).otherwise(weight)
+    return docs.join(labels.groupBy("doc_id").agg(weight.alias(name)), "doc_id", "left")
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.columns import with_new
+from tarmac.llm.columns import sets_apart, with_new
 from tarmac.workspace import materialize
 
 # Each row costs this many bytes besides its text.
@@ -44,6 +44,7 @@ def _range_of(df: DataFrame, splitters: np.ndarray) -> Column:
     return find
 
 
+@sets_apart
 def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", size: str = "size") -> DataFrame:
     """``docs`` with ``shard`` (0 to ``shards`` - 1) and ``slot``, the row's place in its shard.
 

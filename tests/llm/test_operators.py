@@ -1,11 +1,13 @@
 """Each operator against a brute-force version or an exact round trip, on small made-up rows."""
 
 import random
+from difflib import SequenceMatcher
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.llm import chat, decontamination, line_dedup, main_text, mixing, near_duplicates, nearest, sharding
+from tarmac.llm import chat, decontamination, line_dedup, main_text, mixing, near_duplicates, nearest, queries, sharding
 
 DOCS = "doc_id long, text string, lang string, source string"
 
@@ -73,6 +75,25 @@ def test_near_duplicates_among_documents_with_a_common_passage(spark):
     assert {r.doc_id: r.class_id for r in found.collect()} == brute_force_classes(texts)
 
 
+def test_edited_copies_at_a_lower_similarity(spark, data_root):
+    """Of the pairs that share nine words in ten in the same order, nearly all are in one class."""
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text")
+    texts = {r.doc_id: r.text.split() for r in docs.collect() if r.text}
+    classes = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs, similarity=0.5).collect()}
+    shingles = {i: {tuple(w[k : k + 3]) for k in range(len(w) - 2)} for i, w in texts.items() if len(w) >= 20}
+    near = strangers = found = 0
+    by_shingle = {}
+    for i, own in shingles.items():
+        for x in own:
+            by_shingle.setdefault(x, []).append(i)
+    for a, b in {(a, b) for ids in by_shingle.values() if len(ids) < 50 for a in ids for b in ids if a < b}:
+        shared = len(shingles[a] & shingles[b]) / max(len(shingles[a]), len(shingles[b]))
+        if texts[a] != texts[b] and shared > 0.5 and SequenceMatcher(None, texts[a], texts[b], autojunk=False).ratio() >= 0.9:
+            near, found = near + 1, found + (classes[a] == classes[b])
+        strangers += shared < 0.1 and classes[a] == classes[b]
+    assert near >= 50 and found >= 0.9 * near and not strangers
+
+
 def test_decontamination(spark, docs):
     item = " ".join(words(1, 200)[10:30]).upper()
     items = spark.createDataFrame([(9, item), (10, "!!!"), (11, None)], "item_id long, text string")
@@ -88,10 +109,21 @@ def test_mix_meets_targets(spark):
     rows = [(i, f"s{i % 4}" if i % 4 else None, 5 + i % 7) for i in range(2000)]
     plan = mixing.plan_mix(spark.createDataFrame(rows, "doc_id long, source string, size long"))
     by_source = plan.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target"), F.max("copies").alias("most"))
-    assert all(abs(r.taken - r.target) <= 12 and r.most <= 3 for r in by_source.collect())
+    assert all(0 <= r.target - r.taken <= 12 and r.most <= 3 for r in by_source.collect())
     assert plan.count() == 2000
 
 
+def test_mix_of_the_stored_documents(spark, data_root):
+    plan = queries.source_mix(spark, f"{data_root}/sf0.01").groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()
+    assert all(0.98 * r.target <= r.taken <= r.target for r in plan)
+
+
+def test_lines_of_rows_that_share_an_id(spark):
+    docs = spark.createDataFrame([(7, "first own line\nshared line"), (7, "shared line\nsecond own line"), (None, "shared line\nthird")], "doc_id long, text string").coalesce(1)
+    out = line_dedup.drop_repeated_lines(docs).collect()
+    assert [(r.text, r.n_removed) for r in out] == [("first own line\nshared line", 0), ("second own line", 1), ("third", 1)]
+
+
 def test_rows_without_an_own_id_stay(spark):
     # Made-up rows: ids are null or repeated, texts differ.
     rows = [(None if i % 2 else 7, " ".join(words(50 + i, 20)), "en", "a") for i in range(40)]
@@ -154,14 +186,20 @@ def test_main_text_without_article_element():
     assert main_text.extract(page) == "A title One two"
 
 
-def test_nearest_recall(spark):
-    rng = random.Random(5)
-    rows = [(i, [rng.gauss(0, 1) for _ in range(16)]) for i in range(1000)] + [(1000, None), (1001, [0.0] * 16)]
+def clustered(rng):
+    centres = rng.normal(size=(60, 32))
+    return np.repeat(centres, 50, axis=0) + 0.2 * rng.normal(size=(3000, 32))
+
+
+@pytest.mark.parametrize("make", [lambda rng: rng.normal(size=(3000, 64)), clustered], ids=["random", "ids follow clusters"])
+def test_nearest_recall(spark, monkeypatch, make):
+    monkeypatch.setattr(nearest, "QUERY_COMPONENTS", 2_000)
+    stored = make(np.random.default_rng(5)).astype(np.float32)
+    rows = [(i, v.tolist()) for i, v in enumerate(stored)] + [(5000, None), (5050, [0.0] * stored.shape[1])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
-    stored = {r.vec_id: r.embedding for r in vectors.where("vec_id < 1000").collect()}
     out = nearest.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), 10).collect()
-    hits = 0
-    for q in range(0, 1000, 50):
-        best = sorted((-sum(a * b for a, b in zip(stored[q], v)), i) for i, v in stored.items() if i != q)[:10]
-        hits += len({i for _, i in best} & {r.vec_id for r in out if r.query_id == q})
-    assert hits >= 0.9 * 200
+    found = {q: {r.vec_id for r in out if r.query_id == q} for q in range(0, 3000, 50)}
+    scores = stored.astype(float) @ stored.astype(float).T
+    np.fill_diagonal(scores, -np.inf)
+    assert len(out) == 600 and all(abs(r.score - scores[r.query_id, r.vec_id]) < 1e-9 for r in out)
+    assert sum(len(found[q] & set(np.argsort(-scores[q])[:10].tolist())) for q in found) >= 0.9 * 600
