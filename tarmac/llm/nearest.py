@@ -2,8 +2,8 @@
 
 Distinct vectors are dealt to shards of bounded size. Each shard becomes a hierarchical navigable
 small-world graph, stored in one row as flat arrays: layer by layer, every node's neighbours.
-Queries visit every shard in blocks, descending from the sparse top layer to the full bottom one,
-and the shards' best results are merged.
+Queries are sent to all shards, a bounded number at a time, descend from the sparse top layer to
+the full bottom one, and the shards' best results are merged.
 
 Inner products are turned into distances by giving every vector one more component that brings
 all of them to the same length, so long vectors do not distort the graph.
@@ -12,19 +12,22 @@ all of them to the same length, so long vectors do not distort the graph.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.llm.words import mix
 from tarmac.workspace import materialize
 
-SHARD_VECTORS = 10_000
-QUERY_BLOCK = 2_000
+SHARD_VECTORS = 5_000
+# Queries sent to the shards at a time, in components of their vectors.
+QUERY_COMPONENTS = 16_000_000
 # Neighbours kept per node, and candidates kept while building and while searching.
-LINKS = 24
-BUILD_WIDTH, SEARCH_WIDTH = 64, 96
+LINKS = 32
+BUILD_WIDTH, SEARCH_WIDTH = 96, 256
 # Each layer holds one node in so many of the layer below.
 THINNING = 16
 _STEP = 4
@@ -163,7 +166,9 @@ def search_graph(vectors: np.ndarray, layers: list[np.ndarray], queries: np.ndar
 
 def _index_shard(shard: pa.Table) -> pa.Table:
     members = shard.column("id").to_numpy()
-    order = np.argsort(members)
+    # The first nodes make up the upper layers. They must not depend on the ids, which may follow
+    # the vectors' clusters.
+    order = np.argsort(mix(members.astype(np.int64).view(np.uint64)))
     vectors = np.array(shard.column("vector").to_pylist(), np.float32)[order]
     layers = [links.astype(np.int32).reshape(-1) for links in build_graph(vectors)]
     return pa.table({
@@ -197,22 +202,35 @@ def build_index(vectors: DataFrame, id: str = "vec_id", vector: str = "embedding
     return materialize(dealt.groupBy("size", "shard").applyInArrow(_index_shard, schema)), nodes.select("id", "ids")
 
 
-def _search_shards(k: int):
+def _search_shards(index: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """(query_id, id, score): the best ``k`` nodes of every shard for the queries ``asked``
+    (query_id, query), which must be few enough to send to every task."""
+    found = asked.toArrow()
+    queries: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    if len(found):
+        ids, vectors = found.column("query_id").to_numpy(), found.column("query").combine_chunks()
+        sizes, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
+        for size in np.unique(sizes):
+            queries[int(size)] = ids[sizes == size], values[np.repeat(sizes == size, sizes)].reshape(-1, size)
+    shared = index.sparkSession.sparkContext.broadcast(queries)
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                row = {name: batch.column(name)[i].values for name in ("members", "vectors", "layers", "query_ids", "queries")}
-                members = row["members"].to_numpy()
-                vectors = row["vectors"].to_numpy().reshape(len(members), -1)
-                layers = [x.values.to_numpy().reshape(-1, LINKS).astype(np.int64) for x in row["layers"]]
-                queries = row["queries"].flatten().to_numpy().reshape(len(row["query_ids"]), -1)
-                found, _ = search_graph(vectors, layers, queries, k)
+                size = batch.column("size")[i].as_py()
+                if size not in shared.value:
+                    continue
+                members, vectors, layers = (batch.column(name)[i].values for name in ("members", "vectors", "layers"))
+                members, vectors = members.to_numpy(), vectors.to_numpy().reshape(len(members), -1)
+                layers = [x.values.to_numpy().reshape(-1, LINKS).astype(np.int64) for x in layers]
+                ids, asked = shared.value[size]
+                found, _ = search_graph(vectors, layers, asked, k)
                 query, place = np.nonzero(found >= 0)
                 node = found[query, place]
-                score = np.einsum("nd,nd->n", vectors[node].astype(np.float64), queries[query].astype(np.float64))
-                yield pa.RecordBatch.from_arrays([pa.array(row["query_ids"].to_numpy()[query]), pa.array(members[node]), pa.array(score)], names=["query_id", "id", "score"])
+                score = np.einsum("nd,nd->n", vectors[node].astype(np.float64), asked[query].astype(np.float64))
+                yield pa.RecordBatch.from_arrays([pa.array(ids[query]), pa.array(members[node]), pa.array(score)], names=["query_id", "id", "score"])
 
-    return search
+    return index.mapInArrow(search, "query_id bigint, id bigint, score double")
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -223,11 +241,17 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id:
     """
     index, nodes = build_index(vectors, id, vector, k)
     asked = queries.where(_usable(F.col(vector)) & F.col(id).isNotNull()).select(F.col(id).alias("query_id"), F.col(vector).cast("array<float>").alias("query"))
-    blocks = max(1, -(-asked.count() // QUERY_BLOCK))
-    grouped = asked.groupBy(F.size("query").alias("size"), F.pmod(F.xxhash64("query_id"), F.lit(blocks)).alias("block")).agg(F.collect_list(F.struct("query_id", "query")).alias("q"))
-    pairs = grouped.select("size", "block", F.col("q.query_id").alias("query_ids"), F.col("q.query").alias("queries")).join(index, "size")
-    tasks = pairs.repartition(max(1, min(10_000, blocks * index.count())), "shard", "block", "size")
-    found = tasks.mapInArrow(_search_shards(k + 1), "query_id bigint, id bigint, score double")
-    rows = found.join(nodes, "id").select("query_id", F.explode("ids").alias("vec_id"), "score").where("vec_id <> query_id")
+    asked = materialize(asked)
+    components = asked.agg(F.coalesce(F.sum(F.size("query")), F.lit(0))).first()[0]
+    blocks = max(1, -(-components // QUERY_COMPONENTS))
+    index = index.repartition(max(1, index.count()), "shard", "size")
+    if blocks > 1:
+        index = materialize(index)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    out = []
+    for block in range(blocks):
+        own = asked.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block)
+        rows = _search_shards(index, own, k + 1).join(nodes, "id").select("query_id", F.explode("ids").alias("vec_id"), "score").where("vec_id <> query_id")
+        best = rows.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        out.append(materialize(best) if blocks > 1 else best)
+    return reduce(DataFrame.union, out)
