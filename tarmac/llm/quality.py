@@ -2,20 +2,22 @@
 
 One view is the text's content, as hashed runs of three bytes. The other is what is known about
 the page: its source and language, its size and the make-up of its characters. Both start from
-the labelled rows. In every round each classifier labels the unlabelled rows it is surest of,
-and those join the other's training rows. At the end both are calibrated on labelled rows that
-neither was trained on, and the calibrated views are combined into one score.
-
-Training uses about ``SAMPLE_ROWS`` labelled and as many unlabelled rows, chosen by a hash, with
-about ``VALUE_ROWS`` rows of either label at least, or all there are; every document is scored on
-its whole text. Quality and toxicity are learned separately, each from its own label. A few words
-make a long text toxic, so there the content view is which of the most telling words occur.
+the labelled rows. In every round each classifier scores all unlabelled documents of the corpus,
+and those it is surest of join the other's training rows. At the end both are calibrated on
+labelled rows that neither was trained on, and the calibrated views are combined into one score.
+
+Training starts from about ``SAMPLE_ROWS`` labelled rows, chosen by a hash, with about
+``VALUE_ROWS`` rows of either label at least, or all there are; in round r, ``EXCHANGED`` * r
+documents go either way. Every document is scored on its whole text. Quality and toxicity are
+learned separately, each from its own label. A few words make a long text toxic, so there the
+content view is which of the most telling words occur.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import reduce
 from itertools import islice
 from zlib import crc32
 
@@ -25,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.words import slices, word_slices
+from tarmac.workspace import materialize
 
 SAMPLE_ROWS = 4_000
 VALUE_ROWS = 500
@@ -32,9 +35,10 @@ VALUE_ROWS = 500
 TELLING_WORDS, TELLING_FROM = 256, 5.0
 CONTENT = 2_048
 PLACES = 64
-ROUNDS = 4
-# Share of the unlabelled rows that a classifier may label in one round.
-CONFIDENT = 0.05
+ROUNDS = 2
+# Documents that a classifier labels for the other, times the round, and at most which share of
+# all unlabelled documents.
+EXCHANGED, CONFIDENT = 200, 0.1
 STEPS = 150
 
 
@@ -84,7 +88,15 @@ def _word_sets(texts: pa.Array) -> Iterator[np.ndarray]:
 
 def _occurring(sets: Iterable[np.ndarray], telling: np.ndarray) -> np.ndarray:
     """One row per word set: 1 for each of the ``telling`` words that it has."""
-    return np.array([np.isin(telling, own) for own in sets], np.float32).reshape(-1, len(telling))
+    rows = [np.isin(telling, own) for own in sets]
+    return np.array(rows, np.float32).reshape(len(rows), len(telling))
+
+
+def _views(texts: pa.Array, sources: pa.Array, langs: pa.Array, telling: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Slice by slice, both views; with ``telling`` words, the content view is which of them occur."""
+    sets = iter(()) if telling is None else _word_sets(texts)
+    for content, page in _features(texts, sources, langs):
+        yield content if telling is None else _occurring(islice(sets, len(page)), telling), page
 
 
 def _telling_words(sets: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
@@ -101,18 +113,24 @@ def _telling_words(sets: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     return words[best[score[best] >= TELLING_FROM]]
 
 
-def _sample_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        pages = [row.tobytes() for _, page in _features(batch.column(1), batch.column(2), batch.column(3)) for row in page]
-        words = [own.tobytes() for own in _word_sets(batch.column(1))]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.binary()), pa.array(pages, pa.binary())], names=["label", "content", "page"])
+_FEATURES = "view int, label int, content binary, page binary"
+
+
+def _sampled(telling: np.ndarray | None, as_sets: bool = False):
+    """Turn rows (view, label, text, source, lang) into both views, or the content into word sets."""
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            views = list(_views(*batch.columns[2:], telling))
+            content = [own.tobytes() for own in _word_sets(batch.column(2))] if as_sets else [row.tobytes() for view in views for row in view[0]]
+            page = [row.tobytes() for view in views for row in view[1]]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(content, pa.binary()), pa.array(page, pa.binary())], names=["view", "label", "content", "page"])
 
+    return sample
 
-def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        views = list(_features(batch.column(1), batch.column(2), batch.column(3)))
-        rows = [[row.tobytes() for view in views for row in view[side]] for side in (0, 1)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows[0], pa.binary()), pa.array(rows[1], pa.binary())], names=["label", "content", "page"])
+
+def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.float32).reshape(len(column), -1 if len(column) else 0)
 
 
 def _sigmoid(z: np.ndarray) -> np.ndarray:
@@ -155,58 +173,73 @@ def _split(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (known[::4], np.delete(known, np.s_[::4])) if len(known) >= 40 else (known, known)
 
 
-def _co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray) -> QualityModel:
-    """``labels`` are 0, 1 or, where unknown, -1."""
-    pool = np.flatnonzero(labels < 0)
-    held_out, train = _split(labels)
-    good = labels[train].mean()
-    own = [labels.copy(), labels.copy()]
-    rows = [train, train]
-    for round_ in range(ROUNDS + 1):
-        weights = [_logistic(views[i][rows[i]], own[i][rows[i]]) for i in (0, 1)]
-        if round_ == ROUNDS or not len(pool):
-            break
-        for i in (0, 1):
-            other = 1 - i
-            left = np.setdiff1d(pool, rows[other])
-            order = left[np.argsort(_apply(views[i][left], weights[i]))]
-            n = int(CONFIDENT * len(pool))
-            bad_n, good_n = min(int(n * (1 - good)), len(order)), min(int(n * good), len(order))
-            worst, best = order[:bad_n], order[len(order) - good_n :]
-            own[other][worst], own[other][best] = 0, 1
-            rows[other] = np.union1d(rows[other], np.concatenate([worst, best]))
-    logits = np.column_stack([_apply(views[i][held_out], weights[i]) for i in (0, 1)])
-    return QualityModel(weights[0], weights[1], _logistic(logits / 10, labels[held_out]) / np.array([10, 10, 1]))
+def _described(docs: DataFrame, *columns: str) -> DataFrame:
+    return docs.select(*columns, *[F.col(c).cast("string") for c in ("text", "source", "lang")])
+
+
+def _surest(docs: DataFrame, labels: DataFrame, id: str, weights: list[np.ndarray], telling: np.ndarray | None, most: int, good: float) -> DataFrame:
+    """(id, view, label): the unlabelled documents that each view is surest of, for the other view.
+
+    Only their scores are compared across the corpus, not their features.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((weights, telling))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, telling = shared.value
+        for batch in batches:
+            done = 0
+            for views in _views(*batch.columns[1:], telling):
+                n = len(views[1])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, n), *[pa.array(_apply(x, w).astype(np.float64)) for x, w in zip(views, weights)]], names=["id", "content", "page"])
+                done += n
+
+    rows = _described(docs.where(F.col(id).isNotNull()).withColumnRenamed(id, "id"), "id")
+    scored = rows.mapInArrow(score, f"id {rows.schema['id'].dataType.simpleString()}, content double, page double")
+    open_ = materialize(scored.join(labels.select(F.col(id).alias("id")), "id", "left_anti"))
+    n = min(most, int(CONFIDENT * open_.count()))
+    sides = [(0, F.asc, n - round(n * good)), (1, F.desc, round(n * good))]
+    best = [open_.orderBy(order(view), "id").limit(count).select("id", F.lit(1 - i).alias("view"), F.lit(label).alias("label")) for i, view in enumerate(("content", "page")) for label, order, count in sides]
+    return materialize(reduce(DataFrame.union, best))
 
 
 def train(docs: DataFrame, labels: DataFrame, id: str = "doc_id", label: str = "quality", by_words: bool = False) -> QualityModel | None:
     """Fit on ``docs`` (text, source, lang) with the 0/1 ``label`` of some; None if none has one.
 
-    ``by_words`` takes the most telling words for the content view.
+    ``by_words`` takes the most telling words for the content view. Without any telling word, the
+    page view decides.
     """
     labels = labels.where(F.col(id).isNotNull() & F.col(label).isin(0, 1)).groupBy(id).agg(F.max(label).cast("int").alias("label"))
     draw = F.pmod(F.xxhash64(F.col(id), F.lit("quality sample")), F.lit(1_000_000)) / 1_000_000
     # The sample is bounded, which makes it safe to broadcast.
     sizes = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
     rates = [max(SAMPLE_ROWS / sum(sizes.values()), VALUE_ROWS / sizes[v]) if v in sizes else 0.0 for v in (0, 1)]
-    chosen = F.broadcast(labels.where(draw < F.when(F.col("label") == 1, rates[1]).otherwise(rates[0])))
-    pool = F.pmod(F.xxhash64(F.col(id), F.lit("quality pool")), F.lit(1_000_000)) / 1_000_000 < SAMPLE_ROWS / max(1, docs.count())
-    rows = docs.select(id, "text", "source", "lang").join(chosen, id, "left").where(F.col("label").isNotNull() | pool)
-    rows = rows.select(F.coalesce("label", F.lit(-1)).alias("label"), F.col("text").cast("string"), F.col("source").cast("string"), F.col("lang").cast("string"))
-    found = rows.mapInArrow(_sample_words if by_words else _sample_features, "label int, content binary, page binary").toArrow()
-    known = found.column("label").to_numpy()
-    if not (known >= 0).any():
+    chosen = F.broadcast(labels.where(draw < F.when(F.col("label") == 1, rates[1]).otherwise(rates[0])).withColumn("view", F.lit(-1)))
+    docs = docs.select(id, "text", "source", "lang")
+    found = _described(docs.join(chosen, id), "view", "label").mapInArrow(_sampled(None, by_words), _FEATURES).toArrow()
+    if not len(found):
         return None
-    order = np.random.default_rng(0).permutation(len(known))
-    page = np.frombuffer(b"".join(found.column("page").to_pylist()), np.float32).reshape(len(known), -1)[order]
-    if not by_words:
-        content = np.frombuffer(b"".join(found.column("content").to_pylist()), np.float32).reshape(len(known), -1)[order]
-        return _co_train((content, page), known[order])
-    sets = [np.frombuffer(own, np.uint64) for own in found.column("content").to_pylist()]
-    sets, known = [sets[i] for i in order], known[order]
-    train = _split(known)[1]
-    telling = _telling_words([sets[i] for i in train], known[train])
-    return replace(_co_train((_occurring(sets, telling), page), known), telling=telling)
+    order = np.random.default_rng(0).permutation(len(found))
+    known, page, telling = found.column("label").to_numpy()[order], _matrix(found.column("page"))[order], None
+    held_out, own = _split(known)
+    if by_words:
+        sets = [np.frombuffer(found.column("content")[i].as_py(), np.uint64) for i in order]
+        telling = _telling_words([sets[i] for i in own], known[own])
+        views = _occurring(sets, telling), page
+    else:
+        views = _matrix(found.column("content"))[order], page
+    taught = [(views[i][:0], known[:0]) for i in (0, 1)]
+    for round_ in range(ROUNDS + 1):
+        weights = [_logistic(np.vstack([views[i][own], taught[i][0]]), np.append(known[own], taught[i][1])) for i in (0, 1)]
+        if round_ < ROUNDS:
+            most = EXCHANGED * (round_ + 1)
+            picked = _surest(docs, labels, id, weights, telling, most, float(known[own].mean()))
+            rows = docs.join(F.broadcast(picked.withColumnRenamed("id", id)), id).limit(4 * most)
+            more = _described(rows, "view", "label").mapInArrow(_sampled(telling), _FEATURES).toArrow()
+            if len(more):
+                for_ = more.column("view").to_numpy()
+                taught = [(_matrix(more.column(name)).reshape(len(more), views[i].shape[1])[for_ == i], more.column("label").to_numpy()[for_ == i]) for i, name in enumerate(("content", "page"))]
+    logits = np.column_stack([_apply(views[i][held_out], weights[i]) for i in (0, 1)])
+    return QualityModel(*weights, _logistic(logits / 10, known[held_out]) / np.array([10, 10, 1]), telling)
 
 
 def scorer(df: DataFrame, models: list[QualityModel | None]) -> Column:

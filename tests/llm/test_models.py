@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tarmac.llm import language, queries
+from tarmac.llm import language, quality, queries
 
 
 def test_language_accuracy(spark, data_root):
@@ -29,11 +29,22 @@ def test_language_without_labels(spark):
     assert {r.p.lang for r in docs.select(language.predictor(docs, model)("text").alias("p")).collect()} == {"und"}
 
 
-def test_quality_separates_labels(spark, data_root):
+def test_quality_of_documents_not_trained_on(spark, data_root):
     folder = f"{data_root}/sf0.01"
-    scored = queries.document_quality(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
-    right = scored.where("quality is not null").agg(F.avg((F.col("keep").cast("int") == F.col("quality")).cast("int"))).first()[0]
-    assert right >= 0.95
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 0
+    scored = quality.score_quality(docs, labels.where(~held_out)).join(labels.where(held_out), "doc_id").where("quality is not null")
+    right, n = scored.agg(F.avg((F.col("keep").cast("int") == F.col("quality")).cast("int")), F.count("*")).first()
+    assert n >= 50 and right >= 0.9
+
+
+def test_quality_without_telling_words_or_labels(spark, small_dir):
+    assert queries.document_quality(spark, small_dir).where("toxic_score is not null").count() > 0
+    docs = spark.createDataFrame([(1, "some text", "en", "a"), (2, None, None, None)], "doc_id long, text string, lang string, source string")
+    labels = "doc_id long, quality int, toxic int"
+    found = quality.score_quality(docs, spark.createDataFrame([], labels)).collect()
+    assert [(r.score, r.keep, r.toxic) for r in found] == [(None, True, False)] * 2
+    assert quality.score_quality(docs, spark.createDataFrame([(1, 1, 0)], labels)).where("score is not null").count() == 2
 
 
 def test_toxic_documents_are_flagged(spark, data_root):
