@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import decontamination, language, mixing, near_duplicates, queries, sharding
+from tarmac.llm.columns import free_name, limit_batches
 from tarmac.workspace import job_dir
 
 # Documents whose best language is less likely than this are rejected.
@@ -23,16 +24,19 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Without any labelled document no language is known and all documents with a text stay.
     """
+    limit_batches(spark)
     model = language.train(docs)
     if not model.languages:
         return docs.where(F.col("text").isNotNull())
-    found = docs.withColumn("_found", language.predictor(docs, model)("text"))
-    sure = (F.col("_found.lang") != language.UNDETERMINED) & (F.col("_found.score") >= MIN_LANGUAGE_SCORE)
+    name = free_name(docs, "_found")
+    found = docs.withColumn(name, language.predictor(docs, model)("text"))
+    sure = (found[name]["lang"] != language.UNDETERMINED) & (found[name]["score"] >= MIN_LANGUAGE_SCORE)
     return found.where(sure).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
+    limit_batches(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
@@ -43,14 +47,16 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring sources to their target shares; a document taken several times is several rows."""
-    weighted = queries.with_quality_weight(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return mixing.mix_sources(weighted, quality="quality_weight").select(*docs.columns)
+    weight = free_name(docs, "quality_weight")
+    weighted = queries.with_quality_weight(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), weight)
+    return mixing.mix_sources(weighted, quality=weight).select(*docs.columns)
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its ``shard`` and its ``slot`` in it."""
-    sized = docs.withColumn("_bytes", sharding.record_size(F.col("text")))
-    return sharding.assign_shards(sized, queries.SHARDS, size="_bytes").drop("_bytes")
+    size = free_name(docs, "_bytes")
+    sized = docs.withColumn(size, sharding.record_size(F.col("text")))
+    return sharding.assign_shards(sized, queries.SHARDS, size=size).drop(size)
 
 
 STAGES = [
