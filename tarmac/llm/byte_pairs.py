@@ -19,6 +19,7 @@ import base64
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ LEAF_BYTES = 6
 # Texts are encoded about this many characters at a time.
 SLICE_CHARS = 1 << 20
 # Each Python worker remembers the encodings of so many short pieces.
-KNOWN_PIECES, KNOWN_CHARS = 600_000, 40
+KNOWN_PIECES, KNOWN_CHARS = 300_000, 40
 
 _NO_MERGE = 1 << 62
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
@@ -91,13 +92,16 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class BytePairs:
-    """Encodes texts by ``ranks``."""
+    """Encodes texts by ``ranks``. A copy sent elsewhere knows the ranks only."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.known: dict[str, list[int]] = {}
-        self.merge = lru_cache(maxsize=1 << 17)(self._merge)
-        self.stays = lru_cache(maxsize=1 << 17)(lambda a, b: self.merge(a + b) == (a, b))
+        self.known: dict[str, tuple[int, ...]] = {}
+        self.merge = lru_cache(maxsize=1 << 16)(self._merge)
+        self.stays = lru_cache(maxsize=1 << 16)(lambda a, b: self.merge(a + b) == (a, b))
+
+    def __reduce__(self) -> tuple:
+        return BytePairs, (self.ranks,)
 
     def _merge(self, data: bytes) -> tuple[bytes, ...]:
         """The tokens of a short string: join the two neighbours of lowest rank, leftmost first,
@@ -115,32 +119,34 @@ class BytePairs:
                 pairs[i] = rank(parts[i] + parts[i + 1], _NO_MERGE)
         return tuple(parts)
 
-    def join(self, left: list[bytes], right: list[bytes]) -> list[bytes]:
+    def join(self, left: tuple[bytes, ...], right: tuple[bytes, ...]) -> tuple[bytes, ...]:
         """The tokens of two neighbouring strings together, from the tokens of each."""
-        left = left.copy()
+        if self.stays(left[-1], right[0]):
+            return left + right
+        out = list(left)
         for i, token in enumerate(right):
-            if not left or self.stays(left[-1], token):
-                return left + right[i:]
-            window = self.merge(left.pop() + token)
-            while left and not self.stays(left[-1], window[0]):
-                window = self.merge(left.pop() + b"".join(window))
-            left += window
-        return left
-
-    def tokens(self, data: bytes) -> list[bytes]:
-        """The tokens of a string of any length."""
+            if out and self.stays(out[-1], token):
+                return (*out, *right[i:])
+            window = self.merge(out.pop() + token)
+            while out and not self.stays(out[-1], window[0]):
+                window = self.merge(out.pop() + b"".join(window))
+            out += window
+        return tuple(out)
+
+    def tokens(self, data: bytes) -> tuple[bytes, ...]:
+        """The tokens of a string of any length above 0."""
         if len(data) <= LEAF_BYTES:
-            return list(self.merge(data))
+            return self.merge(data)
         half = len(data) // 2
         return self.join(self.tokens(data[:half]), self.tokens(data[half:]))
 
-    def piece(self, text: str) -> list[int]:
+    def piece(self, text: str) -> tuple[int, ...]:
         """The ids of one piece; a piece that is a token is never taken apart."""
         ids = self.known.get(text)
         if ids is None:
             data = text.encode()
             own = self.ranks.get(data)
-            ids = [own] if own is not None else [self.ranks[token] for token in self.tokens(data)]
+            ids = (own,) if own is not None else tuple(map(self.ranks.__getitem__, self.tokens(data)))
             if len(text) <= KNOWN_CHARS:
                 if len(self.known) >= KNOWN_PIECES:
                     self.known.clear()
@@ -157,7 +163,7 @@ class BytePairs:
         # Every different piece is encoded once.
         _, first, which = np.unique(hash_runs(codes + np.uint64(1), starts, ends), return_index=True, return_inverse=True)
         found = [self.piece(joined[a:b]) for a, b in zip(starts[first].tolist(), ends[first].tolist())]
-        flat = np.fromiter((i for ids in found for i in ids), np.int32)
+        flat = np.fromiter(chain.from_iterable(found), np.int32)
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         begins = (np.cumsum(sizes) - sizes)[which]
         sizes = sizes[which]
@@ -192,11 +198,11 @@ def encoder(spark: SparkSession, ranks: dict[bytes, int]) -> Column:
 
     Control strings such as end-of-text markers are encoded like any other text.
     """
-    shared = spark.sparkContext.broadcast(ranks)
+    shared = spark.sparkContext.broadcast(BytePairs(ranks))  # a worker keeps it from task to task
 
     @F.arrow_udf("array<int>")
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = BytePairs(shared.value)
+        codec = shared.value
         for texts in columns:
             ids, counts = codec.encode(texts.fill_null("").to_pylist())
             yield pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), pa.array(ids))
