@@ -80,7 +80,7 @@ def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every stored page."""
-    pages = _table(spark, sf_dir, "pages").select("page_id", "url", main_text.main_text("html").alias("text"))
+    pages = _table(spark, sf_dir, "pages").select("page_id", "url", main_text.extractor()("html").alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
 
 
