@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tarmac.llm.words import hash_runs
 
 # Strings of up to this many bytes are encoded in one go.
-LEAF_BYTES = 6
+LEAF_BYTES = 12
 # Texts are encoded about this many characters at a time.
 SLICE_CHARS = 1 << 20
 # Each Python worker remembers the encodings of so many short pieces.
