@@ -11,6 +11,9 @@ So one look at the pair on either side of the window settles all tokens beyond.
 
 A text is first split into pieces by a pattern, and no token reaches from one piece into another.
 There, and in decoding, joining is plain concatenation.
+
+The leaves of all trees are encoded together: each step merges one pair in every string that still
+has one to merge.
 """
 
 from __future__ import annotations
@@ -18,11 +21,12 @@ from __future__ import annotations
 import base64
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import chain
+from dataclasses import dataclass, field
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -30,13 +34,13 @@ from pyspark.sql import functions as F
 from tarmac.llm.words import hash_runs
 
 # Strings of up to this many bytes are encoded in one go.
-LEAF_BYTES = 12
+LEAF_BYTES = 16
 # Texts are encoded about this many characters at a time.
 SLICE_CHARS = 1 << 20
-# Each Python worker remembers the encodings of so many short pieces.
-KNOWN_PIECES, KNOWN_CHARS = 300_000, 40
+# Each Python worker remembers pieces until their encodings have so many ids.
+KNOWN_IDS = 3_000_000
 
-_NO_MERGE = 1 << 62
+_NO_MERGE = (1 << 31) - 1
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 # A piece always ends where white space follows something else.
@@ -46,7 +50,9 @@ _CUT = regex.compile(r"(?<=\P{White_Space})(?=\p{White_Space})")
 @lru_cache(maxsize=1)
 def _kinds() -> np.ndarray:
     """For each code point: letter, number, white space or other."""
-    kinds = np.fromiter(({"L": _LETTER, "N": _NUMBER}.get(unicodedata.category(chr(i))[0], _OTHER) for i in range(0x110000)), np.uint8, 0x110000)
+    kinds = np.full(0x110000, _OTHER, np.uint8)
+    # No letters or numbers are assigned beyond.
+    kinds[:0x40000] = [{"L": _LETTER, "N": _NUMBER}.get(unicodedata.category(chr(i))[0], _OTHER) for i in range(0x40000)]
     kinds[[ord(c) for c in _WHITE_SPACE]] = _SPACE
     return kinds
 
@@ -91,12 +97,44 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
 
 
+def _hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return hash_runs(codes + np.uint64(1), starts, ends)
+
+
+def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places in all runs that begin at ``starts``, run after run."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
+
+
+@dataclass(frozen=True)
+class _Known:
+    """Pieces by their sorted hashes, with the places of their ids in one array."""
+
+    hashes: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint64))
+    starts: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
+    sizes: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
+    ids: np.ndarray = field(default_factory=lambda: np.empty(0, np.int32))
+
+    def has(self, hashes: np.ndarray) -> np.ndarray:
+        place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return self.hashes[place] == hashes
+
+    def with_more(self, hashes: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> _Known:
+        order = np.argsort(hashes)
+        hashes, sizes, starts = hashes[order], sizes[order], (len(self.ids) + np.cumsum(sizes) - sizes)[order]
+        at = np.searchsorted(self.hashes, hashes)
+        return _Known(
+            np.insert(self.hashes, at, hashes), np.insert(self.starts, at, starts), np.insert(self.sizes, at, sizes), np.concatenate([self.ids, ids])
+        )
+
+
 class BytePairs:
     """Encodes texts by ``ranks``. A copy sent elsewhere knows the ranks only."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: _Known | None = None
         self.merge = lru_cache(maxsize=1 << 16)(self._merge)
         self.stays = lru_cache(maxsize=1 << 16)(lambda a, b: self.merge(a + b) == (a, b))
 
@@ -119,6 +157,56 @@ class BytePairs:
                 pairs[i] = rank(parts[i] + parts[i + 1], _NO_MERGE)
         return tuple(parts)
 
+    @cached_property
+    def _pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of tokens that make up a token, as sorted numbers, and what they make up."""
+        rank = self.ranks.get
+        found = sorted(
+            (a << 32 | b, whole)
+            for token, whole in self.ranks.items()
+            for i in range(1, len(token))
+            if (a := rank(token[:i])) is not None and (b := rank(token[i:])) is not None
+        )
+        keys, made = np.array([*found, (np.iinfo(np.int64).max, _NO_MERGE)], np.int64).T
+        return np.ascontiguousarray(keys), made.astype(np.int32)
+
+    def _made(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The token that each pair makes up, which is also the rank of its merge."""
+        keys, made = self._pairs
+        pair = (left.astype(np.int64) << 32) + right
+        place = np.searchsorted(keys, pair)
+        return np.where(keys[place] == pair, made[place], _NO_MERGE).astype(np.int32)
+
+    def leaves(self, data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of many short strings, each merged as :meth:`_merge` does it, and how many each
+        has. ``data`` has the bytes of all strings one after another."""
+        if not len(sizes):
+            return np.empty(0, np.int32), np.empty(0, np.int64)
+        width = int(sizes.max())
+        single = np.array([self.ranks.get(bytes([i]), -1) for i in range(256)], np.int32)
+        # A last column without a token stands before the first and after the last one.
+        tokens = np.full((len(sizes), width + 1), -1, np.int32)
+        tokens[np.arange(width + 1) < sizes[:, None]] = single[data]
+        ranks = np.full(tokens.shape, _NO_MERGE, np.int32)
+        ranks[:, :-1] = self._made(tokens[:, :-1], tokens[:, 1:])
+        following = np.tile(np.arange(1, width + 2, dtype=np.int8), (len(sizes), 1))
+        before = following - np.int8(2)
+        rows = np.arange(len(sizes))
+        while len(rows):
+            open_ranks = ranks[rows]
+            at = open_ranks.argmin(1)
+            made = open_ranks[np.arange(len(rows)), at]
+            more = made != _NO_MERGE
+            rows, at, made = rows[more], at[more], made[more]
+            gone = following[rows, at]
+            right, left = following[rows, gone], before[rows, at]
+            tokens[rows, at], tokens[rows, gone], ranks[rows, gone] = made, -1, _NO_MERGE
+            following[rows, at], before[rows, right] = right, at
+            ranks[rows, at] = self._made(made, tokens[rows, right])
+            ranks[rows, left] = self._made(tokens[rows, left], made)
+        kept = tokens >= 0
+        return tokens[kept], kept.sum(1)
+
     def join(self, left: tuple[bytes, ...], right: tuple[bytes, ...]) -> tuple[bytes, ...]:
         """The tokens of two neighbouring strings together, from the tokens of each."""
         if self.stays(left[-1], right[0]):
@@ -140,18 +228,30 @@ class BytePairs:
         half = len(data) // 2
         return self.join(self.tokens(data[:half]), self.tokens(data[half:]))
 
-    def piece(self, text: str) -> tuple[int, ...]:
-        """The ids of one piece; a piece that is a token is never taken apart."""
-        ids = self.known.get(text)
-        if ids is None:
-            data = text.encode()
-            own = self.ranks.get(data)
-            ids = (own,) if own is not None else tuple(map(self.ranks.__getitem__, self.tokens(data)))
-            if len(text) <= KNOWN_CHARS:
-                if len(self.known) >= KNOWN_PIECES:
-                    self.known.clear()
-                self.known[text] = ids
-        return ids
+    def _whole_tokens(self) -> _Known:
+        """The pieces known from the start: a piece that is a token is never taken apart."""
+        texts = {}
+        for token, rank in self.ranks.items():
+            try:
+                texts[token.decode()] = rank
+            except UnicodeDecodeError:
+                pass  # part of a character, which no piece is
+        ends = np.cumsum([0, *map(len, texts)])
+        hashes = _hashes(np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32), ends[:-1], ends[1:])
+        return _Known().with_more(hashes, np.fromiter(texts.values(), np.int32), np.ones(len(texts), np.int64))
+
+    def _new_pieces(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the pieces at some places of ``data``, and how many each has."""
+        short = sizes <= LEAF_BYTES
+        ids, counts = self.leaves(data[_spread(starts[short], sizes[short])], sizes[short])
+        if short.all():
+            return ids, counts
+        found = iter(np.split(ids, np.cumsum(counts)[:-1]))
+        parts = [
+            next(found) if leaf else np.fromiter(map(self.ranks.__getitem__, self.tokens(data[a : a + n].tobytes())), np.int32)
+            for leaf, a, n in zip(short.tolist(), starts.tolist(), sizes.tolist())
+        ]
+        return np.concatenate(parts), np.fromiter(map(len, parts), np.int64, len(parts))
 
     def _slice(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some texts one after another, and how many each has."""
@@ -161,15 +261,19 @@ class BytePairs:
         starts = piece_starts(codes, edges[:-1])
         ends = np.append(starts[1:], len(codes))[: len(starts)]
         # Every different piece is encoded once.
-        _, first, which = np.unique(hash_runs(codes + np.uint64(1), starts, ends), return_index=True, return_inverse=True)
-        found = [self.piece(joined[a:b]) for a, b in zip(starts[first].tolist(), ends[first].tolist())]
-        flat = np.fromiter(chain.from_iterable(found), np.int32)
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        begins = (np.cumsum(sizes) - sizes)[which]
-        sizes = sizes[which]
+        hashes, first, which = np.unique(_hashes(codes, starts, ends), return_index=True, return_inverse=True)
+        if self.known is None or len(self.known.ids) > KNOWN_IDS:
+            self.known = self._whole_tokens()
+        new = ~self.known.has(hashes)
+        if new.any():
+            places = np.append(0, np.cumsum(1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF)))
+            begin = places[starts[first[new]]]
+            found = self._new_pieces(np.frombuffer(joined.encode(), np.uint8), begin, places[ends[first[new]]] - begin)
+            self.known = self.known.with_more(hashes[new], *found)
+        at = np.searchsorted(self.known.hashes, hashes)[which]
+        sizes = self.known.sizes[at]
         upto = np.append(0, np.cumsum(sizes))
-        ids = flat[np.arange(upto[-1]) + np.repeat(begins - upto[:-1], sizes)]
-        return ids, np.diff(upto[np.searchsorted(starts, edges)])
+        return self.known.ids[_spread(self.known.starts[at], sizes)], np.diff(upto[np.searchsorted(starts, edges)])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and how many each has."""
@@ -219,14 +323,16 @@ def decoder(spark: SparkSession, ranks: dict[bytes, int]) -> Column:
 
     @F.arrow_udf("binary")
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        spelled = {rank: token for token, rank in shared.value.items()}
+        spelled: list[bytes | None] = [None] * (max(shared.value.values(), default=-1) + 2)
+        for token, rank in shared.value.items():
+            spelled[rank] = token
+        table = pa.array(spelled, pa.binary())  # the last entry is null and stands for all that is no token
         for rows in columns:
-            out = []
-            for ids in rows:
-                try:
-                    out.append(b"".join(map(spelled.__getitem__, ids.values.to_pylist())) if ids.is_valid else None)
-                except KeyError:
-                    out.append(None)
-            yield pa.array(out, pa.binary())
+            ids = rows.flatten()
+            known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(spelled)))
+            parts = table.take(pc.if_else(known, ids, len(spelled) - 1))
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False))
+            joined = pc.binary_join(pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), parts), b"")
+            yield pc.if_else(rows.is_valid(), joined, pa.scalar(None, pa.binary()))
 
     return decode

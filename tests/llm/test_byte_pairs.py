@@ -26,9 +26,10 @@ def texts():
     return ["", *long, *("".join(rng.choices(parts, k=rng.randrange(1, 60))) for _ in range(3000))]
 
 
-@pytest.mark.parametrize("slice_chars", [50, 1 << 20])
-def test_equals_the_library(monkeypatch, ranks, texts, slice_chars):
+@pytest.mark.parametrize(("slice_chars", "leaf_bytes"), [(50, 16), (1 << 20, 16), (1 << 20, 2)])
+def test_equals_the_library(monkeypatch, ranks, texts, slice_chars, leaf_bytes):
     monkeypatch.setattr(byte_pairs, "SLICE_CHARS", slice_chars)
+    monkeypatch.setattr(byte_pairs, "LEAF_BYTES", leaf_bytes)
     library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     ids, counts = byte_pairs.BytePairs(ranks).encode(texts)
     assert ids.tolist() == [i for text in texts for i in library.encode_ordinary(text)]
