@@ -206,6 +206,11 @@ def onward_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.onward_connections(flights(spark, data_dir))
 
 
+def destination_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each destination, the ten others that share most of its customers."""
+    return network.destination_affinity(fact(spark, data_dir))
+
+
 def seat_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seats expected per departure airport in the next twelve months, with a test on the last twelve."""
     return network.seat_forecast(fact(spark, data_dir))

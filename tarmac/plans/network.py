@@ -105,3 +105,50 @@ def seat_forecast(fact: DataFrame, horizon: int = 12) -> DataFrame:
             )
         )
     return parts[0].unionByName(parts[1])
+
+
+# Of each set of destinations, so many at a time are paired with the others in one row.
+PAIRED_AT_ONCE = 100
+_DIGITS = 18
+
+
+def _pair_counts(fact: DataFrame) -> DataFrame:
+    """``customers`` who belong to both ``a`` and ``b``, for ``a`` up to ``b`` in code point order.
+
+    Customers with the same destinations are counted together first. An account with very many
+    destinations is cut into blocks that go to different tasks, so none makes all its pairs.
+    """
+    belongs = fact.where(F.col("customer_id").isNotNull() & F.col("destination_airport").isNotNull())
+    sets = belongs.select("customer_id", "destination_airport").distinct().groupBy("customer_id")
+    sets = sets.agg(F.array_sort(F.collect_list("destination_airport")).alias("all")).groupBy("all").agg(F.count("*").alias("n"))
+    starts = F.explode(F.sequence(F.lit(1), F.size("all"), F.lit(PAIRED_AT_ONCE)))
+    blocks = sets.select("all", "n", starts.alias("start")).select(
+        "n", "start", F.slice("all", F.col("start"), F.lit(PAIRED_AT_ONCE)).alias("firsts"), F.slice("all", F.col("start"), F.size("all")).alias("others")
+    )
+    # A fixed number of partitions: blocks are small, but what is made of them is not.
+    tasks = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = blocks.repartition(tasks, "start", "firsts", "n").select("n", "others", F.explode("firsts").alias("a")).select("n", "a", F.explode("others").alias("b"))
+    return pairs.where("a <= b").groupBy("a", "b").agg(F.sum("n").alias("customers"))
+
+
+def destination_affinity(fact: DataFrame, top: int = 10) -> DataFrame:
+    """For each destination, the ``top`` others that share most of its customers.
+
+    Similarity is the number of customers of both over the number of customers of either. Equal
+    ones go by airport code. Fractions are compared by 36 digits, which tells apart any two whose
+    denominators are below 10**18. Rows without a customer do not count.
+    """
+    counts = materialize(_pair_counts(fact))
+    sizes = counts.where("a = b").select("a", "customers")
+    shared = counts.where("a < b").join(sizes.toDF("a", "of_a"), "a").join(sizes.toDF("b", "of_b"), "b")
+    shared = shared.withColumn("either", F.expr("of_a + of_b - customers"))
+    sides = F.explode(F.array(F.struct(F.col("a").alias("from"), F.col("b").alias("to")), F.struct(F.col("b").alias("from"), F.col("a").alias("to"))))
+    scale = f"cast(1e{_DIGITS} as decimal({_DIGITS + 1},0))"
+    both = shared.select(
+        sides.alias("side"), "customers", (F.col("customers") / F.col("either")).alias("similarity"),
+        F.expr(f"(customers * {scale}) div either").alias("digits"),
+        F.expr(f"(((customers * {scale}) % either) * {scale}) div either").alias("more_digits"),
+    )
+    best = Window.partitionBy("side.from").orderBy(F.desc("digits"), F.desc("more_digits"), "side.to")
+    ranked = both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    return ranked.select(F.col("side.from").alias("destination_airport"), "rank", F.col("side.to").alias("also_airport"), "customers", "similarity")

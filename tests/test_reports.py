@@ -1,6 +1,8 @@
 """Reports over a few rows made up for the test, with results worked out by hand."""
 
 import datetime as dt
+import random
+from fractions import Fraction
 
 from pyspark.sql import functions as F
 
@@ -135,3 +137,20 @@ def test_backtest_ignores_the_months_it_predicts(spark):
     assert [r.seats for r in found] == list(range(34, 46)) + [None] * 12
     changed = network.seat_forecast(later).where("part = 'backtest'").orderBy("month").collect()
     assert [round(r.predicted_seats, 6) for r in changed] == [float(n) for n in range(34, 46)]
+
+
+def test_destination_affinity(spark, monkeypatch):
+    monkeypatch.setattr(network, "PAIRED_AT_ONCE", 3)
+    rng = random.Random(8)
+    places = [f"A{i:02}" for i in range(24)] + ["a00", "Lone"]
+    visited = {(c, p) for c in range(60) for p in rng.sample(places[:25], rng.randint(1, 5))}
+    # One account has been everywhere but at one airport, which has a customer of its own.
+    visited |= {(1000, p) for p in places[:25]} | {(1001, "Lone")}
+    rows = [*visited, *visited, (None, "A00"), (5, None)]
+    fact = spark.createDataFrame(rows, "customer_id bigint, destination_airport string")
+    of = {p: {c for c, q in visited if q == p} for p in places}
+    expected = []
+    for p in places:
+        others = [(-Fraction(len(of[p] & of[q]), len(of[p] | of[q])), q) for q in places if q != p and of[p] & of[q]]
+        expected += [(p, i, q, len(of[p] & of[q]), float(-s)) for i, (s, q) in enumerate(sorted(others)[:10], 1)]
+    _same(network.destination_affinity(fact), *expected)
