@@ -431,8 +431,13 @@ def _stream_table(spark: SparkSession, state: str, table: str, path: str) -> Dat
 
 
 def _static_side(spark: SparkSession, state: str, df: DataFrame, table: str, key: str) -> DataFrame:
-    """A static side of the booking streams, stored once as a table bucketed on ``key``."""
+    """A static side of the booking streams, stored once as a table bucketed on ``key``.
+
+    Later runs of the stream read the stored table, so they see the same rows as the first.
+    """
     name = f"{quote_ident(_stream_database(spark, state))}.{quote_ident(table)}"
+    if spark.catalog.tableExists(name):
+        return spark.read.table(name)
     return bucketed_overwrite(df, name, f"{state}/{table}", key)
 
 

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+from tarmac import jobs
 from tarmac.plans import cleaning, dashboards, facts
 from tarmac.sources.parquet import read_table
 from tarmac.streaming import jobs as streams
@@ -76,8 +77,6 @@ def test_jobs_continue_after_new_files(spark, small_dir, tmp_path):
     """A second run in one session adds exactly what landed in between."""
     from pyspark.sql import functions as F
 
-    from tarmac import jobs
-
     landing = str(tmp_path / "landing")
     for name in ("raw_flight", "raw_customer", "raw_airport", "raw_country"):
         spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{landing}/{name}.parquet")
@@ -92,3 +91,12 @@ def test_jobs_continue_after_new_files(spark, small_dir, tmp_path):
         streamed = getattr(jobs, name)(spark, landing)
         expected = getattr(jobs, batch)(spark, small_dir)
         assert streamed.exceptAll(expected).isEmpty() and expected.exceptAll(streamed).isEmpty(), name
+
+
+def test_static_sides_are_written_once(spark, small_dir, tmp_path, monkeypatch):
+    data = f"{tmp_path}/data"
+    for table in ("raw_flight", "raw_booking"):
+        read_table(spark, small_dir, table).write.parquet(f"{data}/{table}.parquet")
+    first = _rows(jobs.booking_fact_stream(spark, data))
+    monkeypatch.setattr(jobs, "bucketed_overwrite", None)  # a second write would fail
+    assert first and _rows(jobs.booking_fact_stream(spark, data)) == first
