@@ -7,7 +7,8 @@ it was not trained on, so that scores can be read as probabilities.
 
 Document frequencies cover every training row. The classifier itself is fitted on a sample of
 about ``SAMPLE_ROWS`` rows, chosen by a hash, in which every language has about
-``LANGUAGE_ROWS`` rows at least, or all it has; whole texts are read throughout.
+``LANGUAGE_ROWS`` rows at least, or all it has; whole texts are read throughout. Of more than
+``MAX_LANGUAGES`` labels the most frequent are learned, so a column full of stray labels does no harm.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 SAMPLE_ROWS = 5_000
 LANGUAGE_ROWS = 200
+MAX_LANGUAGES = 300
 FEATURES = 1 << 15
 EPOCHS = 2
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.05, 0.05
@@ -163,6 +165,7 @@ def train(rows: DataFrame, text: str = "text", label: str = "lang", order: str =
     idf = np.log((1.0 + total) / (1.0 + known)) + 1.0
     draw = F.pmod(F.xxhash64(F.col(order), F.lit("language sample")), F.lit(1_000_000)) / 1_000_000
     sizes = rows.groupBy(F.col(label).alias("_label")).agg(F.count("*").alias("_rows"))
+    sizes = sizes.orderBy(F.desc("_rows"), "_label").limit(MAX_LANGUAGES)
     rate = F.greatest(F.lit(SAMPLE_ROWS / max(total, 1)), LANGUAGE_ROWS / F.col("_rows"))
     sample = rows.join(F.broadcast(sizes), F.col(label) == F.col("_label")).where(draw < rate).select(F.col(label).cast("string"), text)
     found = sample.mapInArrow(_count_features, "label string, ids array<int>, shares array<float>").toArrow()

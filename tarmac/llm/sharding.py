@@ -1,9 +1,9 @@
 """Cut a corpus into shards of nearly equal bytes by ranges of a key.
 
 A sample of keys, drawn in proportion to row sizes, gives splitters that cut the key order into
-many small ranges. Their exact sizes are then summed and laid end to end, and shard boundaries
-fall where the running total passes each shard's share. A range never holds much more than its
-fair part: where one key repeats a lot, the splitters cut through it by a hash of the row.
+many small ranges. Ranges that turn out overfull are subdivided by splitters of their own. The exact
+sizes are then summed and laid end to end, and shard boundaries fall where the running total passes
+each shard's share. Where one key repeats a lot, the splitters cut through it by a hash of the row.
 """
 
 from __future__ import annotations
@@ -24,6 +24,9 @@ ROW_BYTES = 16
 RANGE_BYTES = 64 << 20
 RANGES_PER_SHARD = 4
 SAMPLES_PER_RANGE = 32
+# So many ranges are cut from a sample on the driver, and so many there may be after subdividing.
+FIRST_RANGES = 4_096
+MAX_RANGES = 1 << 20
 
 
 def record_size(text: Column) -> Column:
@@ -44,6 +47,43 @@ def _range_of(df: DataFrame, splitters: np.ndarray) -> Column:
     return find
 
 
+def _drawn(light: DataFrame, step: int) -> DataFrame:
+    """Rows drawn in proportion to their sizes: one of s bytes is drawn s / ``step`` ``times``, the fraction by chance."""
+    chance = F.pmod(F.xxhash64("_spread", F.lit("sample")), F.lit(step))
+    return light.withColumn("times", F.floor((F.col("_size") + chance) / step).cast("int")).where("times > 0")
+
+
+def _pairs(rows: DataFrame, *more: str) -> tuple[np.ndarray, ...]:
+    """(key, spread) of ``rows``, and the columns ``more``, on the driver."""
+    found = rows.select("_key", "_spread", *more).toArrow()
+    key, spread, *others = (found.column(c).to_numpy() for c in found.column_names)
+    return np.rec.fromarrays([key, spread], names="key,spread"), *others
+
+
+def _splitters(light: DataFrame, total: int, ranges: int) -> np.ndarray:
+    """Sorted (key, spread) pairs that cut ``light`` into about ``ranges`` ranges of equal bytes.
+
+    The driver sees a sample for the first ``FIRST_RANGES`` ranges only. A range of more than twice
+    the wanted bytes is cut again where its own sample is sorted, each range in one task.
+    """
+    first = min(ranges, FIRST_RANGES)
+    found, times = _pairs(_drawn(light, max(1, total // (first * SAMPLES_PER_RANGE))), "times")
+    sample = np.repeat(found, times)
+    sample.sort()
+    splitters = np.unique(sample[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE])
+
+    ranged = light.withColumn("range", _range_of(light, splitters)("_key", "_spread"))
+    sizes = ranged.groupBy("range").agg(F.sum("_size").alias("bytes"), F.count("*").alias("rows"))
+    overfull = [r.range for r in sizes.where((F.col("bytes") > 2 * total // ranges) & (F.col("rows") > 1)).collect()]
+    if not overfull:
+        return splitters
+    so_far = F.sum("times").over(Window.partitionBy("range").orderBy("_key", "_spread").rowsBetween(Window.unboundedPreceding, 0))
+    own = _drawn(ranged.where(F.col("range").isin(overfull)), max(1, total // (ranges * SAMPLES_PER_RANGE))).withColumn("upto", so_far)
+    passes = F.floor(F.col("upto") / SAMPLES_PER_RANGE) > F.floor((F.col("upto") - F.col("times")) / SAMPLES_PER_RANGE)
+    (more,) = _pairs(own.where(passes))
+    return np.unique(np.concatenate([splitters, more]))
+
+
 @sets_apart
 def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", size: str = "size") -> DataFrame:
     """``docs`` with ``shard`` (0 to ``shards`` - 1) and ``slot``, the row's place in its shard.
@@ -63,18 +103,8 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", size: str =
     total, n = light.agg(F.coalesce(F.sum("_size"), F.lit(0)), F.count("*")).first()
     if not n:
         return with_new(docs, {"shard": F.lit(0), "slot": F.lit(0).cast("long")}).drop(*position)
-    ranges = max(shards * RANGES_PER_SHARD, total // RANGE_BYTES)
-    step = max(1, total // (ranges * SAMPLES_PER_RANGE))
-    # A row of s bytes is drawn s / step times, the fraction by chance.
-    chance = F.pmod(F.xxhash64("_spread", F.lit("sample")), F.lit(step))
-    times = F.floor((F.col("_size") + chance) / step).cast("int")
-    sample = light.select("_key", "_spread", times.alias("times")).where("times > 0").toArrow()
-    found = np.rec.fromarrays([sample.column(c).to_numpy() for c in ("_key", "_spread")], names="key,spread")
-    drawn = np.repeat(found, sample.column("times").to_numpy())
-    drawn.sort()
-    splitters = np.unique(drawn[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE])
-
-    find = _range_of(docs, splitters)
+    ranges = min(max(shards * RANGES_PER_SHARD, total // RANGE_BYTES), MAX_RANGES)
+    find = _range_of(docs, _splitters(light, total, ranges))
     before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     sums = light.withColumn("range", find("_key", "_spread")).groupBy("range").agg(F.sum("_size").alias("bytes"), F.count("*").alias("rows"))
     starts = materialize(sums.select(

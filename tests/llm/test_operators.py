@@ -134,6 +134,18 @@ def test_rows_without_an_own_id_stay(spark):
     assert len(mixed) == 40 and {r.text for r in mixed} == texts
 
 
+def test_overfull_ranges_are_subdivided(spark, monkeypatch):
+    """A sample for two ranges only still ends in ranges of about the wanted size."""
+    monkeypatch.setattr(sharding, "FIRST_RANGES", 2)
+    rows = spark.range(20_000).selectExpr("if(id % 3 = 0, 5, id) as _key", "xxhash64(id) as _spread", "100 as _size")
+    cuts = sharding._splitters(rows, 2_000_000, 40)
+    held = np.rec.fromrecords([(r._key, r._spread) for r in rows.collect()], names="key,spread")
+    sizes = np.bincount(np.searchsorted(cuts, held, "right"))
+    assert 30 <= len(cuts) <= 45 and sizes.max() <= 1_200
+    out = sharding.assign_shards(rows.selectExpr("_key as doc_id", "_spread as row", "_size as size"), 10)
+    assert {r["count"] for r in out.groupBy("shard").count().collect()} == {2_000}
+
+
 def test_shards_are_even_and_gapless(spark):
     # A third of the rows share one key.
     rows = [(7 if i % 3 == 0 else i, i, 10 + i % 90) for i in range(3000)]
