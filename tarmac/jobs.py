@@ -206,6 +206,21 @@ def onward_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.onward_connections(flights(spark, data_dir))
 
 
+def customer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids that share an email or phone, directly or through others, as one person."""
+    return customer_reports.customer_identities(read_table(spark, data_dir, "raw_customer"))
+
+
+def repeat_booking_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each customer is to book again within twelve months, with a test on the last twelve."""
+    return customer_reports.repeat_booking_forecast(fact(spark, data_dir))
+
+
+def aircraft_needed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest aircraft that must stand at each airport at first for every clean flight to be flown."""
+    return network.aircraft_needed(flights(spark, data_dir))
+
+
 def destination_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each destination, the ten others that share most of its customers."""
     return network.destination_affinity(fact(spark, data_dir))

@@ -152,3 +152,32 @@ def destination_affinity(fact: DataFrame, top: int = 10) -> DataFrame:
     best = Window.partitionBy("side.from").orderBy(F.desc("digits"), F.desc("more_digits"), "side.to")
     ranked = both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
     return ranked.select(F.col("side.from").alias("destination_airport"), "rank", F.col("side.to").alias("also_airport"), "customers", "similarity")
+
+
+def aircraft_needed(flights: DataFrame) -> DataFrame:
+    """The fewest aircraft that must stand at each airport at first, so that every flight can be flown.
+
+    That is the most by which departures ever exceed arrivals; ``peak_timestamp`` is the first moment
+    at which they do. An aircraft can leave again at the moment it arrives. Running totals are made
+    within one airport's day, and over its days, so no task holds all flights of an airport.
+    """
+    flown = flights.select("flight_id", "departure_airport", "destination_airport", "departing_timestamp", "duration_hours")
+    flown = flown.dropna(subset=["departing_timestamp", "duration_hours"]).distinct()
+    arrival = F.col("departing_timestamp") + F.make_dt_interval(F.lit(0), F.col("duration_hours").cast("int"))
+    ends = F.inline(F.array(
+        F.struct(F.col("departure_airport").alias("airport_code"), F.col("departing_timestamp").alias("at"), F.lit(1).alias("leaves")),
+        F.struct(F.col("destination_airport").alias("airport_code"), arrival.alias("at"), F.lit(0).alias("leaves")),
+    ))
+    moments = materialize(flown.select(ends).groupBy("airport_code", "at").agg(F.sum("leaves").alias("departures"), F.sum(1 - F.col("leaves")).alias("arrivals")))
+    missing = F.sum(F.col("departures") - F.col("arrivals"))
+    earlier = Window.partitionBy("airport_code").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = moments.groupBy("airport_code", F.to_date("at").alias("day")).agg(missing.alias("net"))
+    days = days.select("airport_code", "day", F.coalesce(F.sum("net").over(earlier), F.lit(0)).alias("before"))
+    so_far = Window.partitionBy("airport_code", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    running = moments.withColumn("day", F.to_date("at")).withColumn("today", missing.over(so_far)).join(days, ["airport_code", "day"])
+    peak = F.min(F.struct((-F.col("before") - F.col("today")).alias("spare"), "at"))
+    totals = running.groupBy("airport_code").agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"), peak.alias("peak"))
+    return totals.select(
+        "airport_code", "departures", "arrivals", F.greatest(-F.col("peak.spare"), F.lit(0)).alias("aircraft"),
+        F.when(F.col("peak.spare") < 0, F.col("peak.at")).alias("peak_timestamp"),
+    )

@@ -6,7 +6,7 @@ from fractions import Fraction
 
 from pyspark.sql import functions as F
 
-from tarmac import schemas
+from tarmac import jobs, schemas
 from tarmac.operators.skew import salted_join
 from tarmac.plans import cleaning, customers, dashboards, network, quality
 
@@ -154,3 +154,54 @@ def test_destination_affinity(spark, monkeypatch):
         others = [(-Fraction(len(of[p] & of[q]), len(of[p] | of[q])), q) for q in places if q != p and of[p] & of[q]]
         expected += [(p, i, q, len(of[p] & of[q]), float(-s)) for i, (s, q) in enumerate(sorted(others)[:10], 1)]
     _same(network.destination_affinity(fact), *expected)
+
+
+def test_aircraft_needed(spark):
+    flights = _flights(
+        spark,
+        (1, "A", "B", "2020-01-01 10:00", 2), (1, "A", "B", "2020-01-01 10:00", 2),  # one flight, listed twice
+        (2, "B", "A", "2020-01-01 12:00", 1),  # takes the aircraft that lands at noon
+        (3, "A", "C", "2020-01-01 12:59", 30),
+        (4, "A", "C", "2020-01-02 09:00", 1),  # flown by the aircraft of flight 2
+        (5, "A", "B", None, 1), (6, "A", "B", "2020-01-01 10:00", None),
+    )
+    _same(network.aircraft_needed(flights), ("A", 3, 1, 2, _at("2020-01-01 12:59")), ("B", 1, 1, 0, None), ("C", 0, 2, 0, None))
+
+
+def test_customer_identities(spark):
+    rows = [
+        (1, "Ann@x.org", None), (5, " ann@X.org\n", "+1 (23)"), (9, None, "123"), (9, "nine@x.org", "-"),  # one person
+        (2, "123", ""), (3, "", "---"), (4, None, None), (4, None, None),  # share nothing
+    ]
+    # A made-up chain of customers, each sharing a phone with the next one, in shuffled order of ids.
+    ids = random.Random(4).sample(range(100, 160), 60)
+    rows += [(i, None, f"7{n:03}") for k, i in enumerate(ids) for n in (k, k + 1)]
+    # A phone that very many customers gave.
+    rows += [(i, None, "000") for i in range(1000, 3000)]
+    found = customers.customer_identities(spark.createDataFrame(rows, "customer_id bigint, email string, phone string"))
+    expected = [(i, 1, 3) for i in (1, 5, 9)] + [(i, i, 1) for i in (2, 3, 4)] + [(i, 100, 60) for i in ids]
+    _same(found, *expected, *[(i, 1000, 2000) for i in range(1000, 3000)])
+
+
+def test_repeat_booking_forecast(spark, small_dir):
+    fact = jobs.fact(spark, small_dir).where("customer_id is not null")
+    found = {part: {r.customer_id: r for r in customers.repeat_booking_forecast(fact).where(F.col("part") == part).collect()} for part in ("backtest", "forecast")}
+    times = {}
+    for r in fact.select("customer_id", "booking_timestamp").collect():
+        times.setdefault(r.customer_id, []).append(r.booking_timestamp)
+    last = max(t for own in times.values() for t in own)
+    test, learn = last.replace(year=last.year - 1), last.replace(year=last.year - 2)
+
+    def upto(own, end):
+        return min(10, sum(t <= end for t in own))
+
+    rebooked = {c: int(max(own) > test) for c, own in times.items() if upto(own, test)}
+    assert {c: r.rebooked for c, r in found["backtest"].items()} == rebooked
+    assert found["forecast"].keys() == times.keys() and all(r.rebooked is None for r in found["forecast"].values())
+    # The plain rule that it has to keep up with: the share of returns among customers with as many bookings.
+    share = {}
+    for own in times.values():
+        share.setdefault(upto(own, learn), []).append(any(learn < t <= test for t in own))
+    plain = [(sum(share[n]) / len(share[n]) if (n := upto(times[c], test)) in share else 0.5) - y for c, y in rebooked.items()]
+    error = [r.probability - r.rebooked for r in found["backtest"].values()]
+    assert sum(e * e for e in error) <= 1.01 * sum(e * e for e in plain)
