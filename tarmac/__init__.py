@@ -13,4 +13,4 @@ The package is layered:
 * ``tarmac.jobs`` - runnable entry points taking ``(spark, data_dir)``.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -15,11 +15,11 @@ from tarmac import schemas, workspace
 from tarmac.functions import first_token as first_word_of
 from tarmac.functions import string_prefix as prefix_of
 from tarmac.operators.joins import bounded_broadcast
-from tarmac.plans import cleaning, customers as customer_reports, dashboards, facts, generate, network, quality, refresh
+from tarmac.plans import cleaning, customers as customer_reports, dashboards, facts, generate, incremental, network, quality, refresh
 from tarmac.plans.refresh import RawInputs
 from tarmac.sources.csv import csv_scan_declared, csv_write
 from tarmac.sources.parquet import parquet_scan, parquet_write, read_table
-from tarmac.sources.tables import bucketed_overwrite, ensure_database, quote_ident, register_table, table_overwrite
+from tarmac.sources.tables import bucketed_overwrite, ensure_database, quote_ident, register_table, table_move, table_overwrite
 from tarmac.streaming import jobs as streams
 
 
@@ -357,6 +357,12 @@ def refresh_from_files(spark: SparkSession, data_dir: str, database: str = works
     return refresh.refresh_from_files(spark, data_dir, workspace.database(spark, database), f"{root}/tables_{database}")
 
 
+def refresh_incremental(spark: SparkSession, data_dir: str, database: str = "airline_deliveries") -> DataFrame:
+    """Load the deliveries of ``data_dir`` that are not loaded yet; returns the mart read from the four tables."""
+    root = workspace.job_dir(spark, "refresh_incremental")
+    return incremental.refresh_incremental(spark, data_dir, workspace.database(spark, database), f"{root}/tables_{database}")
+
+
 def publish_staged_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the datasets from the raw tables, then replace the four tables; rows per table."""
     root = workspace.job_dir(spark, "publish_staged_tables")
@@ -505,4 +511,6 @@ def revenue_by_route_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running bookings, seats and revenue per airport pair, fed by the mart stream."""
     state, mart_path = _mart_stream(spark, data_dir, "revenue_by_route_stream")
     streams.revenue_by_route_stream(spark, mart_path, f"{state}/routes", f"{state}/routes_checkpoint")
-    return _stream_table(spark, state, "revenue_by_route", f"{state}/routes")
+    table = f"{quote_ident(_stream_database(spark, state))}.`revenue_by_route`"
+    table_move(spark, table, streams.latest_batch(spark, f"{state}/routes"))
+    return spark.read.table(table)

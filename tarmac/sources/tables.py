@@ -41,8 +41,13 @@ def table_overwrite(df: DataFrame, table: str, path: str, fmt: str = "parquet")
     """
     folder = f"{path.rstrip('/')}/{uuid.uuid4().hex}"
     df.write.format(fmt).save(folder)
-    spark, place = df.sparkSession, "'" + folder.replace("'", "\\'") + "'"
-    if _can_move(spark, table, df.dtypes, fmt):
+    table_move(df.sparkSession, table, folder, fmt)
+
+
+def table_move(spark: SparkSession, table: str, folder: str, fmt: str = "parquet") -> None:
+    """Let catalog table ``table`` show the dataset at ``folder``, creating it if missing."""
+    place = "'" + folder.replace("'", "\\'") + "'"
+    if _can_move(spark, table, spark.read.format(fmt).load(folder).dtypes, fmt):
         spark.sql(f"ALTER TABLE {table} SET LOCATION {place}")
         spark.catalog.refreshTable(table)
     else:

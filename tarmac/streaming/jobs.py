@@ -9,6 +9,7 @@ rows into the buckets, and the static side is read in place.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -100,6 +101,11 @@ def booking_mart_stream(
     return spark.read.parquet(out_path)
 
 
+def latest_batch(spark: SparkSession, out_path: str) -> str:
+    """The folder with the totals of the last batch that :func:`revenue_by_route_stream` wrote."""
+    return f"{out_path}/batch={spark.read.parquet(out_path).agg(F.max('batch')).first()[0]}"
+
+
 def revenue_by_route_stream(
     spark: SparkSession, mart_path: str, out_path: str, checkpoint: str,
     max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, once: bool = False,
@@ -108,15 +114,16 @@ def revenue_by_route_stream(
 
     The mart dataset written by :func:`booking_mart_stream` is read as a stream (only
     committed files are seen). The running totals live in the checkpointed state store;
-    after each batch the complete table, one row per pair, replaces the previous one, so
-    a batch replayed after a restart rewrites the same totals instead of adding twice.
+    each batch writes the complete table, one row per pair, to a folder of its own under
+    ``out_path``. Readers of an earlier batch are not disturbed, and a batch replayed after a
+    restart writes the same totals again instead of adding twice. Returns the latest totals.
     """
     mart = read_landed(spark, mart_path, schemas.MART, max_files_per_trigger)
     totals = mart.groupBy("departure_airport", "destination_airport").agg(*booking_metrics())
 
-    def replace_table(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+    def write_totals(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
 
-    writer = totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(replace_table)
+    writer = totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write_totals)
     run(writer, once=once)
-    return spark.read.parquet(out_path)
+    return spark.read.parquet(latest_batch(spark, out_path))

@@ -1,8 +1,8 @@
 """Where jobs keep their staged datasets, published tables and stream checkpoints.
 
 On a cluster this is the shared folder named by ``spark.checkpoint.dir``. When that is
-unset the session's warehouse folder is used instead, which is shared storage on a cluster
-as well. Nothing is ever placed in a machine-local temporary folder.
+unset, a local session uses its warehouse folder instead; on a cluster that could be a folder
+of one machine, so jobs fail there. Nothing is ever placed in a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ DEFAULT_DATABASE = "airline"
 def work_root(spark: SparkSession) -> str:
     """The shared folder for this session's job outputs (see module docstring)."""
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tarmac"
     root = root.rstrip("/")
