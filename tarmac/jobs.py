@@ -216,6 +216,11 @@ def repeat_booking_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_reports.repeat_booking_forecast(fact(spark, data_dir))
 
 
+def cheapest_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lowest fare per airport pair, class and month of departure, direct or with one change."""
+    return network.cheapest_fares(flights(spark, data_dir))
+
+
 def aircraft_needed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest aircraft that must stand at each airport at first for every clean flight to be flown."""
     return network.aircraft_needed(flights(spark, data_dir))

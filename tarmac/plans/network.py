@@ -181,3 +181,51 @@ def aircraft_needed(flights: DataFrame) -> DataFrame:
         "airport_code", "departures", "arrivals", F.greatest(-F.col("peak.spare"), F.lit(0)).alias("aircraft"),
         F.when(F.col("peak.spare") < 0, F.col("peak.at")).alias("peak_timestamp"),
     )
+
+
+LONGEST_CHANGE_HOURS = 24
+
+
+def cheapest_fares(flights: DataFrame) -> DataFrame:
+    """For every airport pair, class and month of departure, the lowest fare, direct or with one change.
+
+    The second flight leaves at most a day after the first one lands, so on the same or the next
+    day. A first flight is never paired with every flight that could follow: for each place that can be
+    reached, windows over one route's day tell it the lowest fare from its arrival on, and the lowest
+    one of the next day up to the same hour. Equal fares: direct first, then by the airport of change.
+    """
+    timed = flights.where("departing_timestamp is not null")
+    month = F.trunc(F.to_date("departing_timestamp"), "month").cast("date").alias("month")
+    arrival = F.col("departing_timestamp") + F.make_dt_interval(F.lit(0), F.col("duration_hours").cast("int"))
+    firsts = timed.where("duration_hours is not null").groupBy(
+        F.col("departure_airport").alias("start"), F.col("destination_airport").alias("via"), "flight_class", month, arrival.alias("lands")
+    ).agg(F.min("price_baht").alias("paid"))
+    seconds = timed.groupBy(
+        F.col("departure_airport").alias("via"), F.col("destination_airport").alias("end"), "flight_class",
+        F.to_date("departing_timestamp").alias("day"), F.col("departing_timestamp").alias("at"),
+    ).agg(F.min("price_baht").alias("fare"))
+
+    latest = F.col("lands") + F.make_dt_interval(F.lit(0), F.lit(LONGEST_CHANGE_HOURS))
+    sides = F.inline(F.array(
+        F.struct(F.to_date("lands").alias("day"), F.col("lands").alias("at"), F.lit(True).alias("same_day")),
+        F.struct(F.to_date(latest).alias("day"), latest.alias("at"), F.lit(False).alias("same_day")),
+    ))
+    asked = firsts.select("start", "via", "flight_class", "month", "paid", sides)
+    reached = seconds.select("via", "flight_class", "day", "end").distinct()
+    asked = asked.join(reached, ["via", "flight_class", "day"]).where(F.col("end") != F.col("start"))
+
+    route_day = Window.partitionBy("via", "end", "flight_class", "day")
+    # Flights come before those who ask at the same moment.
+    from_then = route_day.orderBy(F.desc("at"), F.col("start").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    until_then = route_day.orderBy("at", F.col("start").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    both = asked.unionByName(seconds, allowMissingColumns=True)
+    onward = F.when(F.col("same_day"), F.min("fare").over(from_then)).otherwise(F.min("fare").over(until_then))
+    changed = both.withColumn("onward", onward).where("start is not null and onward is not null")
+
+    direct = timed.select("departure_airport", "destination_airport", "flight_class", month, F.struct("price_baht", F.lit(0).alias("stops"), F.lit(None).cast("string").alias("via_airport")).alias("best"))
+    changed = changed.select(
+        F.col("start").alias("departure_airport"), F.col("end").alias("destination_airport"), "flight_class", "month",
+        F.struct((F.col("paid") + F.col("onward")).alias("price_baht"), F.lit(1).alias("stops"), F.col("via").alias("via_airport")).alias("best"),
+    )
+    keys = ["departure_airport", "destination_airport", "flight_class", "month"]
+    return direct.union(changed).groupBy(*keys).agg(F.min("best").alias("best")).select(*keys, "best.*")

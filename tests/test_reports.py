@@ -205,3 +205,27 @@ def test_repeat_booking_forecast(spark, small_dir):
     plain = [(sum(share[n]) / len(share[n]) if (n := upto(times[c], test)) in share else 0.5) - y for c, y in rebooked.items()]
     error = [r.probability - r.rebooked for r in found["backtest"].values()]
     assert sum(e * e for e in error) <= 1.01 * sum(e * e for e in plain)
+
+
+def test_cheapest_fares_against_all_pairs(spark):
+    """Few airports, many flights: most connections leave at the very limits or lead back."""
+    rng, day = random.Random(12), dt.timedelta(days=1)
+    rows = []
+    for i in range(300):
+        a, b = rng.sample("ABCDE", 2)
+        at = _at("2020-01-28 00:00") + dt.timedelta(hours=rng.choice((0, 6, 12, 18, 23)), days=rng.randrange(9))
+        rows.append((i, a, b, at if i % 50 else None, rng.choice((1, 6, 12, 25, None)), rng.randrange(1000, 1020), rng.choice(("Economy", "First"))))
+    best = {}
+
+    def offer(first, end, price, stops, via):
+        key = (first[1], end, first[6], first[3].date().replace(day=1))
+        best[key] = min(best.get(key, (price, stops, via)), (price, stops, via))
+
+    known = [r for r in rows if r[3]]
+    for f in known:
+        offer(f, f[2], f[5], 0, "")
+        for s in known:
+            if f[4] and s[1] == f[2] and s[6] == f[6] and s[2] != f[1]:
+                if dt.timedelta(0) <= s[3] - f[3] - dt.timedelta(hours=f[4]) <= day:
+                    offer(f, s[2], f[5] + s[5], 1, f[2])
+    _same(network.cheapest_fares(spark.createDataFrame(rows + rows[:40], schemas.FLIGHT)), *[(*k, p, n, via or None) for k, (p, n, via) in best.items()])
