@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import hours_between
@@ -184,48 +184,66 @@ def aircraft_needed(flights: DataFrame) -> DataFrame:
 
 
 LONGEST_CHANGE_HOURS = 24
+# One task makes and compares about so many journeys.
+JOURNEYS_PER_TASK = 500_000
+
+
+def _journey_tasks(timed: DataFrame) -> int:
+    """How many tasks share the journeys: those through a busy airport grow with the square of its flights."""
+    airports = timed.select("destination_airport").distinct().count()
+    ends = F.inline(F.array(
+        F.struct(F.col("departure_airport").alias("airport"), F.to_date("departing_timestamp").alias("day"), F.lit(1).alias("leaves")),
+        F.struct(F.col("destination_airport").alias("airport"), F.to_date("lands").alias("day"), F.lit(0).alias("leaves")),
+    ))
+    days = timed.select("flight_class", ends).groupBy("airport", "flight_class", "day").agg(F.sum("leaves").alias("leave"), F.sum(1 - F.col("leaves")).alias("land"))
+    direct, changed = days.agg(F.sum("leave"), F.sum(F.col("land") * F.least("leave", F.lit(airports)))).first()
+    least = int(timed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(least, ((direct or 0) + (changed or 0)) // JOURNEYS_PER_TASK + 1)
 
 
 def cheapest_fares(flights: DataFrame) -> DataFrame:
     """For every airport pair, class and month of departure, the lowest fare, direct or with one change.
 
-    The second flight leaves at most a day after the first one lands, so on the same or the next
-    day. A first flight is never paired with every flight that could follow: for each place that can be
-    reached, windows over one route's day tell it the lowest fare from its arrival on, and the lowest
-    one of the next day up to the same hour. Equal fares: direct first, then by the airport of change.
+    The second flight leaves at most a day after the first one lands: on the same day from then on, or
+    on the next day up to the same hour. If the same day's clock runs backwards, both mean the flights
+    up to an hour. Of one route's day only those cheaper than all before them can be the answer, each
+    until the next one. So a first flight meets one flight per day and place that can be reached, and
+    the journeys are only sorted once. Equal fares: direct first, then by the airport of change.
     """
-    timed = flights.where("departing_timestamp is not null")
+    lands = F.col("departing_timestamp") + F.make_dt_interval(F.lit(0), F.col("duration_hours").cast("int"))
+    timed = flights.where("departing_timestamp is not null").groupBy(
+        "departure_airport", "destination_airport", "flight_class", "departing_timestamp", lands.alias("lands")
+    ).agg(F.min("price_baht").alias("price_baht"))
+    timed = materialize(timed)
+    tasks = _journey_tasks(timed)
     month = F.trunc(F.to_date("departing_timestamp"), "month").cast("date").alias("month")
-    arrival = F.col("departing_timestamp") + F.make_dt_interval(F.lit(0), F.col("duration_hours").cast("int"))
-    firsts = timed.where("duration_hours is not null").groupBy(
-        F.col("departure_airport").alias("start"), F.col("destination_airport").alias("via"), "flight_class", month, arrival.alias("lands")
-    ).agg(F.min("price_baht").alias("paid"))
-    seconds = timed.groupBy(
-        F.col("departure_airport").alias("via"), F.col("destination_airport").alias("end"), "flight_class",
-        F.to_date("departing_timestamp").alias("day"), F.col("departing_timestamp").alias("at"),
-    ).agg(F.min("price_baht").alias("fare"))
 
-    latest = F.col("lands") + F.make_dt_interval(F.lit(0), F.lit(LONGEST_CHANGE_HOURS))
-    sides = F.inline(F.array(
-        F.struct(F.to_date("lands").alias("day"), F.col("lands").alias("at"), F.lit(True).alias("same_day")),
-        F.struct(F.to_date(latest).alias("day"), latest.alias("at"), F.lit(False).alias("same_day")),
-    ))
-    asked = firsts.select("start", "via", "flight_class", "month", "paid", sides)
-    reached = seconds.select("via", "flight_class", "day", "end").distinct()
-    asked = asked.join(reached, ["via", "flight_class", "day"]).where(F.col("end") != F.col("start"))
-
-    route_day = Window.partitionBy("via", "end", "flight_class", "day")
-    # Flights come before those who ask at the same moment.
-    from_then = route_day.orderBy(F.desc("at"), F.col("start").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
-    until_then = route_day.orderBy("at", F.col("start").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
-    both = asked.unionByName(seconds, allowMissingColumns=True)
-    onward = F.when(F.col("same_day"), F.min("fare").over(from_then)).otherwise(F.min("fare").over(until_then))
-    changed = both.withColumn("onward", onward).where("start is not null and onward is not null")
+    def on_both_days(same: Column, following: Column) -> Column:
+        """Rows of ``day``, ``same_day`` and ``clock`` for a moment on the day of landing and one on the next."""
+        day, next_day = F.to_date(same), F.to_date(following)
+        return F.inline(F.array(
+            F.struct(day.alias("day"), F.lit(True).alias("same_day"), (day.cast("timestamp_ntz") - same).alias("clock")),
+            F.struct(next_day.alias("day"), F.lit(False).alias("same_day"), (following - next_day.cast("timestamp_ntz")).alias("clock")),
+        ))
+
+    change = ["via", "flight_class", "day", "same_day"]
+    leaves, latest = F.col("departing_timestamp"), F.col("lands") + F.make_dt_interval(F.lit(0), F.lit(LONGEST_CHANGE_HOURS))
+    firsts = timed.where("lands is not null").select(
+        F.col("departure_airport").alias("start"), F.col("destination_airport").alias("via"), "flight_class", month,
+        F.col("price_baht").alias("paid"), on_both_days(F.col("lands"), latest),
+    ).repartition(tasks, *change)
+    seconds = timed.select(
+        F.col("departure_airport").alias("via"), F.col("destination_airport").alias("end"), "flight_class",
+        F.col("price_baht").alias("fare"), on_both_days(leaves, leaves),
+    ).withColumnRenamed("clock", "since").repartition(tasks, *change)
+    in_turn = Window.partitionBy(*change, "end").orderBy("since", "fare")
+    lowest = F.min("fare").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
+    seconds = seconds.withColumn("lowest", lowest).where("lowest is null or fare < lowest").withColumn("until", F.lead("since").over(in_turn))
 
-    direct = timed.select("departure_airport", "destination_airport", "flight_class", month, F.struct("price_baht", F.lit(0).alias("stops"), F.lit(None).cast("string").alias("via_airport")).alias("best"))
-    changed = changed.select(
+    changed = firsts.join(seconds, change).where("end != start and since <= clock and (until is null or clock < until)").select(
         F.col("start").alias("departure_airport"), F.col("end").alias("destination_airport"), "flight_class", "month",
-        F.struct((F.col("paid") + F.col("onward")).alias("price_baht"), F.lit(1).alias("stops"), F.col("via").alias("via_airport")).alias("best"),
+        F.struct((F.col("paid") + F.col("fare")).alias("price_baht"), F.lit(1).alias("stops"), F.col("via").alias("via_airport")).alias("best"),
     )
+    direct = timed.select("departure_airport", "destination_airport", "flight_class", month, F.struct("price_baht", F.lit(0).alias("stops"), F.lit(None).cast("string").alias("via_airport")).alias("best"))
     keys = ["departure_airport", "destination_airport", "flight_class", "month"]
-    return direct.union(changed).groupBy(*keys).agg(F.min("best").alias("best")).select(*keys, "best.*")
+    return direct.union(changed).repartition(tasks, *keys).groupBy(*keys).agg(F.min("best").alias("best")).select(*keys, "best.*")

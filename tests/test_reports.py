@@ -229,3 +229,13 @@ def test_cheapest_fares_against_all_pairs(spark):
                 if dt.timedelta(0) <= s[3] - f[3] - dt.timedelta(hours=f[4]) <= day:
                     offer(f, s[2], f[5] + s[5], 1, f[2])
     _same(network.cheapest_fares(spark.createDataFrame(rows + rows[:40], schemas.FLIGHT)), *[(*k, p, n, via or None) for k, (p, n, via) in best.items()])
+
+
+def test_cheapest_fares_deal_out_the_journeys_through_a_hub(spark, monkeypatch):
+    """200 flights into a hub and 200 out of it make 40,000 journeys, which no task holds alone."""
+    monkeypatch.setattr(network, "JOURNEYS_PER_TASK", 1000, raising=False)
+    into = [(i, f"A{i}", "HUB", _at("2020-01-01 06:00"), 2, 1000 + i, "Economy") for i in range(200)]
+    out = [(i, "HUB", f"B{i}", _at("2020-01-01 12:00"), 2, 1000 + i, "Economy") for i in range(200)]
+    fares = network.cheapest_fares(spark.createDataFrame(into + out, schemas.FLIGHT))
+    sizes = [r["count"] for r in fares.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40_400 and max(sizes) < 3000
