@@ -100,28 +100,30 @@ def mart_sides(fact: DataFrame, airports: DataFrame, countries: DataFrame, custo
     is attached on the customer side, so the fact is shuffled only once more.
     """
     countries = bounded_broadcast(countries.select("country", "iso_code_2_digits"))
-    geo = bounded_broadcast(airports_with_country(airports, countries))
-    routed = join_dimension(
-        fact, geo, "departure_airport", "airport_code",
-        {"airport_name": "dep_airport_name", "city_name": "dep_city_name",
-         "country_code": "dep_country_code", "country": "dep_country"},
-    )
-    routed = join_dimension(
-        routed, geo, "destination_airport", "airport_code",
-        {"airport_name": "des_airport_name", "city_name": "des_city_name",
-         "country_code": "des_country_code", "country": "des_country"},
-    )
+    routed = _with_airports(fact, bounded_broadcast(airports_with_country(airports, countries)))
     return MartSides(routed, customers_with_country(customers, countries))
 
 
+def _with_airports(rows: DataFrame, geo: DataFrame) -> DataFrame:
+    """``rows`` with the names and countries of both airports."""
+    columns = ("airport_name", "city_name", "country_code", "country")
+    for airport, prefix in (("departure_airport", "dep_"), ("destination_airport", "des_")):
+        rows = join_dimension(rows, geo, airport, "airport_code", {c: prefix + c for c in columns})
+    return rows
+
+
 def booking_mart(fact: DataFrame, airports: DataFrame, countries: DataFrame, customers: DataFrame) -> DataFrame:
     """Denormalise fact rows with both airports, their countries, the customer and its country.
 
     Every lookup is an exact, case-sensitive inner equi-join where nulls never match, so a
     fact row with any failed lookup disappears and duplicate dimension keys multiply rows.
 
-    Plan: both airport roles are broadcast lookups (a bounded, size-checked dimension) and
-    the customer lookup is one shuffle join on ``customer_id`` (see :meth:`MartSides.rows`
-    for how a customer holding a large share of the bookings is handled).
+    Plan: the customer lookup is one shuffle join on ``customer_id``, which adaptive execution
+    splits for a customer holding a large share of the bookings. Both airport roles are broadcast
+    lookups (a bounded, size-checked dimension) after it, so that the fact is shuffled without
+    the eight text columns they add.
     """
-    return mart_sides(fact, airports, countries, customers).rows()
+    countries = bounded_broadcast(countries.select("country", "iso_code_2_digits"))
+    geo = bounded_broadcast(airports_with_country(airports, countries))
+    booked = fact.join(customers_with_country(customers, countries), "customer_id", "inner")
+    return _with_airports(booked, geo).select(*schemas.MART_COLUMNS)

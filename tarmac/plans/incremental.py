@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac import schemas
-from tarmac.operators.joins import bounded_broadcast
+from tarmac.operators.joins import BROADCAST_ROWS, bounded_broadcast
 from tarmac.plans import cleaning, facts
 from tarmac.plans.refresh import mart_from_tables
 from tarmac.sources.tables import ensure_database, quote_ident
@@ -72,6 +72,22 @@ class _Parts:
         self.spark.sql(f"ALTER TABLE {self.name} ADD PARTITION (delivery = {_quote(delivery)}) LOCATION {_quote(folder)}")
 
 
+def _perhaps_on(bookings: DataFrame, flights: DataFrame) -> DataFrame:
+    """The ``bookings`` on one of ``flights``, and few others, found without a shuffle of bookings.
+
+    Each flight id sets one of about 16 bits per flight, fewer for very many flights. The bits
+    are broadcast, 64 in a row, and a booking stays if the bit of its flight id is set.
+    """
+    words = min(flights.count() // 4 + 1, BROADCAST_ROWS)
+
+    def place(df: DataFrame) -> DataFrame:
+        bit = F.pmod(F.xxhash64("flight_id"), F.lit(64 * words))
+        return df.withColumn("_word", F.floor(bit / 64)).withColumn("_bit", (bit % 64).cast("int"))
+
+    seen = place(flights).groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_seen"))
+    return place(bookings).join(F.broadcast(seen), "_word").where("getbit(_seen, _bit) = 1").select(*bookings.columns)
+
+
 def refresh_incremental(spark: SparkSession, deliveries: str, database: str, table_dir: str) -> DataFrame:
     """Load every delivery not loaded before, and return the mart read from the published tables.
 
@@ -96,9 +112,13 @@ def refresh_incremental(spark: SparkSession, deliveries: str, database: str, tab
         load(KEPT)
         if delivery not in loaded[FACT]:
             flights, bookings, earlier = parts["clean_flight"], parts["clean_booking"], loaded[FACT]
-            share = facts.booking_with_flight(bounded_broadcast(bookings.rows({delivery})), flights.rows(earlier | {delivery}))
+            new, so_far = bookings.rows({delivery}), flights.rows(earlier | {delivery})
+            few = bounded_broadcast(new)
+            share = facts.booking_with_flight(_perhaps_on(new, so_far) if few is new else few, so_far)
             if earlier:
-                share = share.unionByName(facts.booking_with_flight(bookings.rows(earlier), bounded_broadcast(flights.rows({delivery}))))
+                known, added = bookings.rows(earlier), flights.rows({delivery})
+                few = bounded_broadcast(added)
+                share = share.unionByName(facts.booking_with_flight(_perhaps_on(known, added) if few is added else known, few))
             parts[FACT].add(delivery, share)
             loaded[FACT].add(delivery)
         load(DIMENSIONS)

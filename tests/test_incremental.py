@@ -58,3 +58,26 @@ def test_deliveries_add_up_to_a_full_refresh(spark, odd_dir, tmp_path, monkeypat
     assert _rows(mart) == _rows(whole) and mart.count() > 0
     monkeypatch.setattr(incremental._Parts, "add", None)  # loading anything again would fail
     assert _rows(run()) == _rows(whole)
+
+
+def test_only_bookings_that_may_have_a_flight_are_shuffled(spark, tmp_path, monkeypatch):
+    """Deliveries too large to broadcast: bookings without a flight so far mostly stay where they are."""
+    joined = []
+    join = facts.booking_with_flight
+    monkeypatch.setattr(incremental, "bounded_broadcast", lambda df: df)
+    monkeypatch.setattr(facts, "booking_with_flight", lambda bookings, flights: joined.append(bookings.count()) or join(bookings, flights))
+    # Made up for the test: flights 0 to 299 come first, the others after all bookings.
+    flights = spark.range(3000).selectExpr(
+        "id as flight_id", "'AAA' as departure_airport", "'BBB' as destination_airport", "'2021-01-01 00:00:00' as departing_timestamp",
+        "2L as duration_hours", "5000L as price_baht", "'Economy' as flight_class",
+    )
+    bookings = spark.range(6000).selectExpr(
+        "id as booking_id", "'2020-01-01 00:00:00' as booking_timestamp", "if(id % 100 = 0, null, id % 3000) as flight_id", "1L as customer_id", "2L as quantity"
+    )
+    folder = str(tmp_path / "landed")
+    bookings.write.parquet(f"{folder}/delivery=a/table=raw_booking")
+    flights.where("flight_id < 300").write.parquet(f"{folder}/delivery=a/table=raw_flight")
+    flights.where("flight_id >= 300 and flight_id < 600").write.parquet(f"{folder}/delivery=b/table=raw_flight")
+    incremental.refresh_incremental(spark, folder, "large_deliveries_db", str(tmp_path / "tables"))
+    assert _rows(spark.read.table("large_deliveries_db.booking_with_flight")) == _rows(join(clean_bookings(bookings), clean_flights(flights.where("flight_id < 600"))))
+    assert len(joined) == 3 and joined[0] < 1200 and joined[2] < 1200

@@ -46,3 +46,14 @@ def test_fare_bands_reach_the_scan(spark, small_dir):
 def test_airport_scan_reads_only_needed_columns(spark, small_dir):
     plan = _plan(jobs.mart(spark, small_dir))
     assert "ReadSchema: struct<airport_code:string,airport_name:string,city_name:string,country_code:string>" in plan
+
+
+def test_mart_shuffles_the_fact_without_airport_names(spark, small_dir):
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(jobs.mart(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+    # A plan lists the last step first.
+    assert 0 < plan.index("BroadcastHashJoin [departure_airport") < plan.index("SortMergeJoin [customer_id")
